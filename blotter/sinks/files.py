@@ -71,7 +71,7 @@ def overwrite_directory(spark: SparkSession, df: DataFrame, path: str,
     """
     view = "_blotter_overwrite_source"
     df.createOrReplaceTempView(view)
-    sep_sql = sep.encode("unicode_escape").decode("ascii")
+    sep_sql = "".join(c if c.isalnum() else f"\\u{ord(c):04x}" for c in sep)
     null_sql = null_text.replace("\\", "\\\\")
     spark.sql(f"INSERT OVERWRITE DIRECTORY '{path}' USING csv "
               f"OPTIONS ('sep' '{sep_sql}', 'nullValue' '{null_sql}', 'quote' '', "
