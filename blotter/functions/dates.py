@@ -21,7 +21,7 @@ code generation and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Month abbreviations, January first.
@@ -141,3 +141,111 @@ def moment_key(text) -> Column:
               .when(meridiem == "PM", hour % 12 + 12)
               .otherwise(hour))
     return F.unix_date(day).cast("bigint") * 1440 + hour24 * 60 + minute
+
+
+# -- staged transforms ---------------------------------------------------------
+#
+# The column functions above are exact but nest deeply when combined: every
+# token re-runs the pattern, and a derived field repeats its tokens.  One
+# such expression compiles to a single large generated method, too large for
+# the JVM to compile to machine code, so it runs interpreted.  The transforms
+# below compute the same fields in stages: the pattern runs once per token in
+# a first projection, plain arithmetic on those tokens follows in later
+# projections.  Catalyst keeps the stages apart because merging them would
+# repeat the costly token expressions, so each generated method stays small.
+
+_TOKEN_NAMES = ["month", "day", "year", "hour", "minute", "meridiem"]
+
+
+def _tmp(out: str, name: str) -> str:
+    return f"__{out}__{name}"
+
+
+def with_date_time_fields(df: DataFrame, text: str, *, month: str | None = None,
+                          full_year: str | None = None, hour_bucket: str | None = None,
+                          moment: str | None = None) -> DataFrame:
+    """Add the fields of the first date-time match of ``text`` as columns.
+
+    ``month``, ``full_year``, ``hour_bucket`` and ``moment`` name the output
+    columns wanted (same values as :func:`month_name`, :func:`full_year`,
+    :func:`hour_bucket` and :func:`moment_key`); all are null without a match.
+    """
+    key = f"{text}_dt"
+    wanted = {"month": month, "full_year": full_year, "hour_bucket": hour_bucket, "moment": moment}
+    needs = set()
+    if month:
+        needs |= {1}
+    if full_year:
+        needs |= {3}
+    if hour_bucket:
+        needs |= {4, 6}
+    if moment:
+        needs |= {1, 2, 3, 4, 5, 6}
+    needs |= {1}  # token 1 is non-empty exactly when the pattern matched
+    tok = {i: _tmp(key, _TOKEN_NAMES[i - 1]) for i in needs}
+    staged = df.withColumns({tok[i]: F.regexp_extract(F.col(text), DATE_TIME_PATTERN, i) for i in sorted(needs)})
+    matched = F.col(tok[1]).isNotNull() & (F.col(tok[1]) != "")
+    numbers = {}
+    if hour_bucket or moment:
+        hour = F.col(tok[4]).try_cast("int")
+        meridiem = F.upper(F.col(tok[6]))
+        numbers[_tmp(key, "hour24")] = F.when(
+            matched, F.when(meridiem == "AM", hour % 12).when(meridiem == "PM", hour % 12 + 12).otherwise(hour))
+    if moment:
+        numbers[_tmp(key, "m")] = F.col(tok[1]).try_cast("int")
+        numbers[_tmp(key, "d")] = F.col(tok[2]).try_cast("int")
+        numbers[_tmp(key, "y")] = F.when(F.length(F.col(tok[3])) == 2, F.col(tok[3]).try_cast("int") + 2000) \
+            .otherwise(F.col(tok[3]).try_cast("int"))
+        numbers[_tmp(key, "min")] = F.col(tok[5]).try_cast("bigint")
+    if numbers:
+        staged = staged.withColumns(numbers)
+    outputs = {}
+    if month:
+        months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+        t = F.col(tok[1])
+        outputs[month] = (F.when(~matched, F.lit(None).cast("string"))
+                          .when(t.rlike(MONTH_TOKEN_PATTERN), F.element_at(months, t.cast("int")))
+                          .otherwise(F.lit(INVALID_MONTH)))
+    if full_year:
+        t = F.col(tok[3])
+        outputs[full_year] = F.when(matched, F.when(F.length(t) == 2, F.concat(F.lit("20"), t)).otherwise(t))
+    if hour_bucket:
+        h24 = F.col(_tmp(key, "hour24"))
+        plain = F.concat(F.col(tok[4]), F.lit("-"), (F.col(tok[4]).try_cast("int") + 1).cast("string"))
+        converted = F.concat(h24.cast("string"), F.lit("-"), (h24 + 1).cast("string"))
+        outputs[hour_bucket] = F.when(matched, F.when(F.col(tok[6]) == "", plain).otherwise(converted))
+    if moment:
+        y, m, d = (F.col(_tmp(key, k)) for k in ("y", "m", "d"))
+        usable = matched & y.between(MIN_YEAR, MAX_YEAR) & (m <= MAX_MONTH_TOKEN) & (d <= MAX_DAY_TOKEN)
+        day = F.when(usable, F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1))
+        outputs[moment] = (F.unix_date(day).cast("bigint") * 1440 + F.col(_tmp(key, "hour24")) * 60
+                           + F.col(_tmp(key, "min")))
+    staged = staged.withColumns(outputs)
+    drop = [c for c in staged.columns if c.startswith(f"__{key}__")]
+    return staged.drop(*drop)
+
+
+def with_incident_day(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``, the incident day of ``text`` (same value as :func:`incident_day`)."""
+    parts = _tmp(out, "parts")
+    head = F.substring_index(F.col(text), " ", 1)
+    staged = df.withColumn(parts, F.when(head.rlike(DAY_PATTERN), F.split(head, "/")))
+    p = F.col(parts)
+    # The pattern admits at most nine digits per part, so the casts always fit an int.
+    staged = staged.withColumns({
+        _tmp(out, "m"): p[0].cast("int"),
+        _tmp(out, "d"): p[1].cast("int"),
+        _tmp(out, "y"): F.when(F.length(p[2]) == 2, p[2].cast("int") + 2000).otherwise(p[2].cast("int")),
+    })
+    y, m, d = (F.col(_tmp(out, k)) for k in ("y", "m", "d"))
+    usable = y.between(MIN_YEAR, MAX_YEAR) & (m <= MAX_MONTH_TOKEN) & (d <= MAX_DAY_TOKEN)
+    staged = staged.withColumn(out, F.when(usable, F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)),
+                                                                            m - 1), d - 1)))
+    return staged.drop(parts, _tmp(out, "m"), _tmp(out, "d"), _tmp(out, "y"))
+
+
+def with_processing_days(df: DataFrame, start_text: str, end_text: str, out: str) -> DataFrame:
+    """Add ``out``: signed days from the incident day of ``start_text`` to that of ``end_text``."""
+    a, b = _tmp(out, "start"), _tmp(out, "end")
+    staged = with_incident_day(with_incident_day(df, start_text, a), end_text, b)
+    return staged.withColumn(out, F.datediff(F.col(b), F.col(a))).drop(a, b)

@@ -10,6 +10,7 @@ plans as a single top-k (``TakeOrderedAndProject``) instead of a full sort.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,8 @@ def _c(c) -> Column:
 
 def where_equal(df: DataFrame, **values) -> DataFrame:
     """Rows whose columns equal the given texts exactly (case-sensitive); an AND of equalities."""
-    cond = F.lit(True)
-    for column, value in values.items():
-        cond = cond & (F.col(column) == F.lit(value))
-    return df.filter(cond)
+    conditions = [F.col(column) == F.lit(value) for column, value in values.items()]
+    return df.filter(reduce(lambda a, b: a & b, conditions)) if conditions else df
 
 
 def where_in(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
@@ -58,6 +57,20 @@ def count_by(df: DataFrame, *keys, name: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def count_present_by(df: DataFrame, keys: list[str], required: list[str], name: str = "n") -> DataFrame:
+    """Rows per key, leaving out the groups in which a ``required`` key is null.
+
+    The null groups are dropped after aggregating, by a count of rows whose
+    required keys are present.  Filtering before the aggregate would be
+    pushed down by the optimizer and re-evaluate the (derived) key
+    expressions in the filter; this way each is computed once.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
+    return (df.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias(name), F.count(F.when(present, 1)).alias("_present"))
+            .filter(F.col("_present") > 0).drop("_present"))
+
+
 def count_non_null_by(df: DataFrame, keys, column: str, name: str = "n") -> DataFrame:
     """Per key, the number of rows whose ``column`` is not null (a null-key group counts 0 when keyed on it)."""
     keys = [keys] if isinstance(keys, (str, Column)) else list(keys)

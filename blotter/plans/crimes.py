@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import dates
 from blotter.functions.text import composite_key
-from blotter.operators.aggregate import (bottom_k, count_by, count_non_null_by, int_mean,
+from blotter.operators.aggregate import (bottom_k, count_by, count_non_null_by, count_present_by, int_mean,
                                          sort_by, top_k, where_equal, where_numeric_equal)
 from blotter.plans import sql_parts as S
 
@@ -242,12 +242,19 @@ ARREST_RATE_BY_TYPE_SQL = ARREST_RATE_BY_YEAR_SQL.replace("year", "primary_type"
 
 
 # -- date-derived counts -----------------------------------------------------
+#
+# Date fields are derived in staged projections (see blotter.functions.dates)
+# and rows whose field is null are dropped after aggregating, so each regex
+# runs once per row and every generated method stays small.
+
+def _dt(crimes: DataFrame, **fields) -> DataFrame:
+    return dates.with_date_time_fields(crimes, "crime_date", **fields)
+
 
 def crimes_by_month_year(crimes: DataFrame) -> DataFrame:
     """Per month name and full year, both from the date-time match."""
-    keyed = crimes.select(dates.month_name("crime_date").alias("month"),
-                          dates.full_year("crime_date").alias("year"))
-    return count_by(keyed.filter(F.col("month").isNotNull()), "month", "year")
+    keyed = _dt(crimes.select("crime_date"), month="month", full_year="year")
+    return count_present_by(keyed, ["month", "year"], ["month"])
 
 
 CRIMES_BY_MONTH_YEAR_SQL = (
@@ -257,8 +264,8 @@ CRIMES_BY_MONTH_YEAR_SQL = (
 
 def crimes_by_month(crimes: DataFrame) -> DataFrame:
     """Per month name across years."""
-    keyed = crimes.select(dates.month_name("crime_date").alias("month"))
-    return count_by(keyed.filter(F.col("month").isNotNull()), "month")
+    keyed = _dt(crimes.select("crime_date"), month="month")
+    return count_present_by(keyed, ["month"], ["month"])
 
 
 CRIMES_BY_MONTH_SQL = (f"SELECT {S.month_name('crime_date')} AS month, count(*) AS n FROM crimes "
@@ -267,9 +274,8 @@ CRIMES_BY_MONTH_SQL = (f"SELECT {S.month_name('crime_date')} AS month, count(*)
 
 def monthly_type_trend(crimes: DataFrame) -> DataFrame:
     """Per (type, full year, month name)."""
-    keyed = crimes.select("primary_type", dates.full_year("crime_date").alias("year"),
-                          dates.month_name("crime_date").alias("month"))
-    return count_by(keyed.filter(F.col("month").isNotNull()), "primary_type", "year", "month")
+    keyed = _dt(crimes.select("primary_type", "crime_date"), month="month", full_year="year")
+    return count_present_by(keyed, ["primary_type", "year", "month"], ["month"])
 
 
 MONTHLY_TYPE_TREND_SQL = (
@@ -280,9 +286,8 @@ MONTHLY_TYPE_TREND_SQL = (
 def type_by_month_in_year(crimes: DataFrame, primary_type: str = "CRIMINAL DAMAGE",
                           year: str = DEFAULT_YEAR) -> DataFrame:
     """Monthly counts for one type within one year of the year column."""
-    rows = where_equal(crimes, primary_type=primary_type, year=year)
-    keyed = rows.select(dates.month_name("crime_date").alias("month"))
-    return count_by(keyed.filter(F.col("month").isNotNull()), "month")
+    rows = where_equal(crimes, primary_type=primary_type, year=year).select("crime_date")
+    return count_present_by(_dt(rows, month="month"), ["month"], ["month"])
 
 
 TYPE_BY_MONTH_IN_YEAR_SQL = (
@@ -293,9 +298,8 @@ TYPE_BY_MONTH_IN_YEAR_SQL = (
 
 def block_by_month(crimes: DataFrame, block: str = DEFAULT_BLOCK) -> DataFrame:
     """Monthly counts for one block, year and month from the date-time match."""
-    keyed = where_equal(crimes, block=block).select(
-        dates.full_year("crime_date").alias("year"), dates.month_name("crime_date").alias("month"))
-    return count_by(keyed.filter(F.col("month").isNotNull()), "year", "month")
+    rows = where_equal(crimes, block=block).select("crime_date")
+    return count_present_by(_dt(rows, month="month", full_year="year"), ["year", "month"], ["month"])
 
 
 BLOCK_BY_MONTH_SQL = (
@@ -305,8 +309,8 @@ BLOCK_BY_MONTH_SQL = (
 
 def crimes_by_hour(crimes: DataFrame) -> DataFrame:
     """Per hour label (``9-10`` and ``09-10`` stay apart)."""
-    keyed = crimes.select(dates.hour_bucket("crime_date").alias("hour_bucket"))
-    return count_by(keyed.filter(F.col("hour_bucket").isNotNull()), "hour_bucket")
+    keyed = _dt(crimes.select("crime_date"), hour_bucket="hour_bucket")
+    return count_present_by(keyed, ["hour_bucket"], ["hour_bucket"])
 
 
 CRIMES_BY_HOUR_SQL = (f"SELECT {S.hour_bucket('crime_date')} AS hour_bucket, count(*) AS n FROM crimes "
@@ -323,10 +327,15 @@ TYPE_BY_HOUR_SQL = (f"SELECT {S.hour_bucket('crime_date')} AS hour_bucket, count
                     "GROUP BY 1")
 
 
+def _with_weekday(df: DataFrame) -> DataFrame:
+    return (dates.with_incident_day(df, "crime_date", "_day")
+            .withColumn("weekday", dates.weekday_name(F.col("_day"))).drop("_day"))
+
+
 def crimes_by_weekday(crimes: DataFrame) -> DataFrame:
     """Per weekday of the (leniently read) incident day."""
-    keyed = crimes.select(dates.weekday_name(dates.incident_day("crime_date")).alias("weekday"))
-    return count_by(keyed.filter(F.col("weekday").isNotNull()), "weekday")
+    keyed = _with_weekday(crimes.select("crime_date"))
+    return count_present_by(keyed, ["weekday"], ["weekday"])
 
 
 CRIMES_BY_WEEKDAY_SQL = (
@@ -336,8 +345,8 @@ CRIMES_BY_WEEKDAY_SQL = (
 
 def crimes_by_weekday_year(crimes: DataFrame) -> DataFrame:
     """Per weekday of the incident day and the year column as written."""
-    keyed = crimes.select(dates.weekday_name(dates.incident_day("crime_date")).alias("weekday"), "year")
-    return count_by(keyed.filter(F.col("weekday").isNotNull()), "weekday", "year")
+    keyed = _with_weekday(crimes.select("crime_date", "year"))
+    return count_present_by(keyed, ["weekday", "year"], ["weekday"])
 
 
 CRIMES_BY_WEEKDAY_YEAR_SQL = (
@@ -347,10 +356,8 @@ CRIMES_BY_WEEKDAY_YEAR_SQL = (
 
 def weekday_hour_matrix(crimes: DataFrame) -> DataFrame:
     """Per (weekday, hour label); rows lacking either drop out."""
-    keyed = crimes.select(dates.weekday_name(dates.incident_day("crime_date")).alias("weekday"),
-                          dates.hour_bucket("crime_date").alias("hour_bucket"))
-    usable = keyed.filter(F.col("weekday").isNotNull() & F.col("hour_bucket").isNotNull())
-    return count_by(usable, "weekday", "hour_bucket")
+    keyed = _dt(_with_weekday(crimes.select("crime_date")), hour_bucket="hour_bucket")
+    return count_present_by(keyed, ["weekday", "hour_bucket"], ["weekday", "hour_bucket"])
 
 
 WEEKDAY_HOUR_MATRIX_SQL = (
@@ -361,16 +368,21 @@ WEEKDAY_HOUR_MATRIX_SQL = (
 
 
 # -- processing times --------------------------------------------------------
+#
+# Unusable rows (either date unreadable) carry a null ``days``; sum and count
+# skip nulls, and groups without a usable row are dropped after aggregating.
 
 def _with_days(crimes: DataFrame, *keep: str) -> DataFrame:
-    days = dates.days_between("crime_date", "last_update").alias("days")
-    return crimes.select(*keep, days).filter(F.col("days").isNotNull())
+    return dates.with_processing_days(crimes.select(*keep, "crime_date", "last_update"),
+                                      "crime_date", "last_update", "days").select(*keep, "days")
 
 
 def processing_days_by_case(crimes: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     """Days from incident to last update, summed per case number, for one year."""
-    usable = _with_days(where_equal(crimes, year=year), "case_number")
-    return usable.groupBy("case_number").agg(F.sum(F.col("days").cast("bigint")).alias("days"))
+    rows = _with_days(where_equal(crimes, year=year), "case_number")
+    return (rows.groupBy("case_number")
+            .agg(F.sum(F.col("days").cast("bigint")).alias("days"), F.count("days").alias("_usable"))
+            .filter(F.col("_usable") > 0).drop("_usable"))
 
 
 _DAYS = S.days_between("crime_date", "last_update")
@@ -381,8 +393,9 @@ PROCESSING_DAYS_BY_CASE_SQL = (
 
 def avg_processing_days_by_type(crimes: DataFrame) -> DataFrame:
     """Truncated mean processing days per type, all years."""
-    usable = _with_days(crimes, "primary_type")
-    return usable.groupBy("primary_type").agg(int_mean("days").alias("avg_days"))
+    rows = _with_days(crimes, "primary_type")
+    return (rows.groupBy("primary_type").agg(int_mean("days").alias("avg_days"), F.count("days").alias("_usable"))
+            .filter(F.col("_usable") > 0).drop("_usable"))
 
 
 AVG_PROCESSING_DAYS_BY_TYPE_SQL = (
@@ -392,11 +405,12 @@ AVG_PROCESSING_DAYS_BY_TYPE_SQL = (
 
 def processing_days_by_year_type(crimes: DataFrame) -> DataFrame:
     """Usable rows, total and truncated mean processing days per (year, type)."""
-    usable = _with_days(crimes, "year", "primary_type")
-    return (usable.groupBy("year", "primary_type")
-            .agg(F.count(F.lit(1)).alias("rows"),
+    rows = _with_days(crimes, "year", "primary_type")
+    return (rows.groupBy("year", "primary_type")
+            .agg(F.count("days").alias("rows"),
                  F.sum(F.col("days").cast("bigint")).alias("total_days"),
-                 int_mean("days").alias("avg_days")))
+                 int_mean("days").alias("avg_days"))
+            .filter(F.col("rows") > 0))
 
 
 PROCESSING_DAYS_BY_YEAR_TYPE_SQL = (

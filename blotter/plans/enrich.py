@@ -16,16 +16,14 @@ def enrich_crime_dates(crimes: DataFrame) -> DataFrame:
     One output row per input row, repeats kept.  A narrow projection: no
     shuffle, so it streams through the scan at full parallelism.
     """
-    day = dates.incident_day("crime_date")
-    return crimes.select(
-        "id",
-        dates.month_name("crime_date").alias("month"),
-        dates.full_year("crime_date").alias("full_year"),
-        day.alias("incident_date"),
-        dates.weekday_name(day).alias("weekday"),
-        dates.hour_bucket("crime_date").alias("hour_bucket"),
-        dates.days_between("crime_date", "last_update").alias("processing_days"),
-    )
+    rows = crimes.select("id", "crime_date", "last_update")
+    rows = dates.with_date_time_fields(rows, "crime_date", month="month", full_year="full_year",
+                                       hour_bucket="hour_bucket")
+    rows = dates.with_incident_day(rows, "crime_date", "incident_date")
+    rows = dates.with_incident_day(rows, "last_update", "_updated")
+    return rows.select("id", "month", "full_year", "incident_date",
+                       dates.weekday_name(F.col("incident_date")).alias("weekday"), "hour_bucket",
+                       F.datediff(F.col("_updated"), F.col("incident_date")).alias("processing_days"))
 
 
 ENRICH_CRIME_DATES_SQL = (

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import moment_key
+from blotter.functions.dates import with_date_time_fields
 from blotter.operators.aggregate import latest_by_key
 from blotter.plans import sql_parts as S
 from blotter.sources.tables import ORDER_COLUMN
@@ -25,8 +25,9 @@ def keyed_crimes(crimes: DataFrame) -> DataFrame:
     The latest revision has the latest ``last_update`` moment (text without
     one sorts lowest); ties go to the greatest ``(primary_type, year)``.
     """
-    return latest_by_key(crimes, ["id"], [moment_key("last_update"), "primary_type", "year"],
-                         ["primary_type", "year"])
+    staged = with_date_time_fields(crimes.select("id", "primary_type", "year", "last_update"),
+                                   "last_update", moment="_moment")
+    return latest_by_key(staged, ["id"], ["_moment", "primary_type", "year"], ["primary_type", "year"])
 
 
 KEYED_CRIMES_SQL = f"""

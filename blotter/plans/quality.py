@@ -20,10 +20,14 @@ def crime_quality_by_year(crimes: DataFrame) -> DataFrame:
     (each id holds at most one row per year after that), and a last small
     aggregate rolls everything up per year.
     """
-    flags = crimes.select(
+    staged = dates.with_date_time_fields(
+        dates.with_incident_day(crimes.select("id", "year", "crime_date", "community", "location_desc", "arrest"),
+                                "crime_date", "_day"),
+        "crime_date", month="_month")
+    flags = staged.select(
         "id", "year",
-        dates.incident_day("crime_date").isNull().cast("int").alias("bad_date"),
-        (~F.coalesce(dates.has_date_time("crime_date"), F.lit(False))).cast("int").alias("no_time"),
+        F.col("_day").isNull().cast("int").alias("bad_date"),
+        F.col("_month").isNull().cast("int").alias("no_time"),
         F.col("community").isNull().cast("int").alias("null_community"),
         F.col("location_desc").isNull().cast("int").alias("null_location"),
         (~F.coalesce(F.col("arrest").isin("TRUE", "FALSE"), F.lit(False))).cast("int").alias("odd_arrest"),

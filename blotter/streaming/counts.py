@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.fs import stream_source_path
-from blotter.functions.dates import incident_day
+from blotter.functions.dates import with_incident_day
 from blotter.functions.text import client_address
 from blotter.sources.crime_lines import good_rows, parse_crime_lines
 from blotter.sources.tables import ACCESS_LOG_SCHEMA, CRIME_LINES_SCHEMA, CRIMES_SCHEMA
@@ -67,7 +67,7 @@ def run_requests_by_ip(spark: SparkSession, log_path: str, checkpoint: str, out_
 
 
 def daily_counts_stream(crimes: DataFrame) -> DataFrame:
-    days = crimes.select(incident_day("crime_date").alias("incident_date"))
+    days = with_incident_day(crimes.select("crime_date"), "crime_date", "incident_date")
     return days.filter(F.col("incident_date").isNotNull()).groupBy("incident_date").agg(
         F.count(F.lit(1)).alias("n"))
 
