@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.session import work_dir
+from blotter.sinks.runs import current_run, mark_current, new_run
 
 
 @dataclass
@@ -112,15 +113,41 @@ def cluster_summary(vectors: DataFrame, model: KMeansModel) -> DataFrame:
                     F.coalesce("radius", zeros).alias("radius")))
 
 
-def save_clustering(vectors: DataFrame, model: KMeansModel, assignments: DataFrame, path: str) -> None:
-    """Store vectors, centres and assignments under ``path``, replacing the previous run's."""
+def save_clustering(vectors: DataFrame, model: KMeansModel, assignments: DataFrame, path: str) -> str:
+    """Store vectors, centres and assignments as the current run under ``path``.
+
+    A new run folder is written and then made current (``blotter.sinks.runs``),
+    replacing the previous run's outputs for every reader without deleting
+    them.  Returns the run folder.
+    """
     spark = vectors.sparkSession
-    vectors.write.mode("overwrite").parquet(f"{path}/vectors")
-    centers_frame(spark, model).write.mode("overwrite").parquet(f"{path}/centers")
-    assignments.write.mode("overwrite").parquet(f"{path}/assignments")
+    run_path = new_run(path)
+    vectors.write.mode("errorifexists").parquet(f"{run_path}/vectors")
+    centers_frame(spark, model).write.mode("errorifexists").parquet(f"{run_path}/centers")
+    assignments.write.mode("errorifexists").parquet(f"{run_path}/assignments")
+    mark_current(spark, path, run_path)
+    return run_path
+
+
+def load_clustering(spark: SparkSession, path: str) -> tuple[DataFrame, KMeansModel, DataFrame]:
+    """Read back the current vectors, model and assignments saved under ``path``."""
+    run_path = current_run(spark, path)
+    if run_path is None:
+        raise FileNotFoundError(f"no clustering saved under {path}")
+    return (spark.read.parquet(f"{run_path}/vectors"), load_centers(spark, f"{run_path}/centers"),
+            spark.read.parquet(f"{run_path}/assignments"))
+
+
+def save_centers(spark: SparkSession, model: KMeansModel, path: str) -> str:
+    """Store the model's centres as the current run under ``path``; returns the run folder."""
+    run_path = new_run(path)
+    centers_frame(spark, model).write.mode("errorifexists").parquet(run_path)
+    mark_current(spark, path, run_path)
+    return run_path
 
 
 def load_centers(spark: SparkSession, path: str) -> KMeansModel:
-    """Read back centres written by :func:`save_clustering` or ``centers_frame`` (``k`` rows)."""
-    rows = spark.read.parquet(path).orderBy("cluster").collect()
+    """Read back centres (``k`` rows) from a centres folder or a folder of saved runs."""
+    current = current_run(spark, path)
+    rows = spark.read.parquet(current or path).orderBy("cluster").collect()
     return KMeansModel([list(r["center"]) for r in rows], rows[0]["rounds"] if rows else 0)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from blotter.operators.aggregate import pivot_counts
 from blotter.operators.kmeans import (KMeansModel, centers_frame, cluster_summary, kmeans_assign,
-                                      kmeans_fit, load_centers, save_clustering, seed_centers)
+                                      kmeans_fit, load_centers, load_clustering, save_centers,
+                                      save_clustering, seed_centers)
 from blotter.plans.crimes import VIOLENT_TYPES, violent_crimes_by_community
+from blotter.session import work_dir
 from blotter.sinks.files import write_excel_csv
 
 VECTOR_PREFIX = "Community "
@@ -68,9 +70,8 @@ def fit_communities(crimes: DataFrame, k: int = 5, max_iter: int = 50, tol: floa
 def kmeans_fit_communities(spark: SparkSession, crimes: DataFrame, centers_path: str, k: int = 5) -> DataFrame:
     """Fit seeded k-means on the community vectors; save the centres; return them with the round count."""
     _, model = fit_communities(crimes, k=k)
-    centers_frame(spark, model).write.mode("overwrite").parquet(centers_path)
-    saved = load_centers(spark, centers_path)
-    return centers_frame(spark, saved)
+    save_centers(spark, model, centers_path)
+    return centers_frame(spark, load_centers(spark, centers_path))
 
 
 def kmeans_assign_seeds(crimes: DataFrame, k: int = 5) -> DataFrame:
@@ -86,16 +87,15 @@ def community_cluster_summary(crimes: DataFrame, k: int = 5) -> DataFrame:
 
 
 def community_clusters(spark: SparkSession, crimes: DataFrame, out_dir: str, k: int = 5) -> DataFrame:
-    """Cluster communities; write vectors, centres and assignments (replacing the last run's).
+    """Cluster communities; write vectors, centres and assignments, replacing the last run's.
 
     Returns each community's cluster and distance to its centre, as written.
     """
-    vectors = named_vectors(crimes)
-    vectors.write.mode("overwrite").parquet(f"{out_dir}/_vectors_stage")
-    stored = spark.read.parquet(f"{out_dir}/_vectors_stage")
-    model = kmeans_fit(stored, k=k)
-    save_clustering(stored, model, kmeans_assign(stored, model.centers), out_dir)
-    return spark.read.parquet(f"{out_dir}/assignments")
+    work_dir(spark)
+    vectors = named_vectors(crimes).checkpoint(eager=True)
+    model = kmeans_fit(vectors, k=k)
+    save_clustering(vectors, model, kmeans_assign(vectors, model.centers), out_dir)
+    return load_clustering(spark, out_dir)[2]
 
 
 def _seed_distance_sql(seed: int) -> str:

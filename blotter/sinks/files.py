@@ -8,10 +8,14 @@ text as ``""``, so the two stay distinct when the report is read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.sinks.runs import mark_current, new_run
+
 _EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
           "quote": '"', "escape": '"', "nullValue": "\\N"}
 
@@ -63,18 +67,24 @@ def write_single_file(df: DataFrame, path: str, *order, style: str = "tsv",
 
 
 def overwrite_directory(spark: SparkSession, df: DataFrame, path: str,
-                        sep: str = "\u0001", null_text: str = "\\N") -> None:
-    """Replace a folder with the rows of ``df``, fields split by Ctrl-A and nulls written ``\\N``.
-
-    Expressed as SQL ``INSERT OVERWRITE DIRECTORY``, the statement a
-    warehouse user would write for the same export.
+                        sep: str = "\u0001", null_text: str = "\\N") -> str:
+    """Replace the contents of folder ``path`` with the rows of ``df``.
+
+    Fields are split by Ctrl-A and nulls written ``\\N``, through SQL
+    ``INSERT OVERWRITE DIRECTORY``.  The statement targets a fresh run folder
+    under ``path`` and ``path/_CURRENT`` is then pointed at it (see
+    ``blotter.sinks.runs``), so readers switch to the new rows at once and
+    nothing already under ``path`` is deleted.  Returns the run folder.
     """
-    view = "_blotter_overwrite_source"
+    run_path = new_run(path)
+    view = f"_blotter_export_{uuid.uuid4().hex[:8]}"
     df.createOrReplaceTempView(view)
     sep_sql = "".join(c if c.isalnum() else f"\\u{ord(c):04x}" for c in sep)
     null_sql = null_text.replace("\\", "\\\\")
-    spark.sql(f"INSERT OVERWRITE DIRECTORY '{path}' USING csv "
+    spark.sql(f"INSERT OVERWRITE DIRECTORY '{run_path}' USING csv "
               f"OPTIONS ('sep' '{sep_sql}', 'nullValue' '{null_sql}', 'quote' '', "
               f"'ignoreLeadingWhiteSpace' 'false', 'ignoreTrailingWhiteSpace' 'false') "
               f"SELECT * FROM {view}")
     spark.catalog.dropTempView(view)
+    mark_current(spark, path, run_path)
+    return run_path

@@ -32,14 +32,13 @@ def create_external_table(spark: SparkSession, name: str, schema: T.StructType,
                           fmt: str = "csv", **options: str) -> None:
     """Declare files as an SQL table where they lie, so ``spark.sql`` can query them.
 
-    The table is a catalog entry over the files: nothing is copied, and
-    dropping it leaves the files alone.
+    The table is a session view over the files (``CREATE TEMPORARY VIEW ...
+    USING``): nothing is copied, nothing is registered in a metastore, and
+    replacing or dropping it never touches the files.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
-    opt_clause = f" OPTIONS ({opts})" if opts else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt}{opt_clause} LOCATION '{path}'")
+    opts = ", ".join(f"'{k}' '{v}'" for k, v in {**options, "path": path}.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({columns}) USING {fmt} OPTIONS ({opts})")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "::") -> DataFrame:

@@ -1,11 +1,12 @@
 """Seeded k-means against a brute-force NumPy Lloyd loop, and the hand-worked five-point case."""
 
 import math
+import os
 
 import numpy as np
 import pytest
 
-from blotter.operators.kmeans import cluster_summary, kmeans_assign, kmeans_fit, seed_centers
+from blotter.operators.kmeans import cluster_summary, kmeans_assign, kmeans_fit, load_clustering, seed_centers
 from blotter.plans.clustering import community_clusters, named_vectors
 from blotter.sources.tables import read_table
 from tests.conftest import data_root
@@ -66,5 +67,7 @@ def test_community_clusters_writes_and_replaces(spark, scratch, sf01):
     first = sorted(tuple(r) for r in community_clusters(spark, crimes, scratch).collect())
     second = sorted(tuple(r) for r in community_clusters(spark, crimes, scratch).collect())
     assert first == second
-    assert spark.read.parquet(f"{scratch}/vectors").count() == len(first)
-    assert spark.read.parquet(f"{scratch}/centers").count() == 5
+    vectors, model, assignments = load_clustering(spark, scratch)
+    assert vectors.count() == len(first) and len(model.centers) == 5 and assignments.count() == len(first)
+    # Both runs stay on disk; the pointer names the second.
+    assert len([n for n in os.listdir(scratch) if n.startswith("run-")]) == 2
