@@ -34,6 +34,7 @@ WEEKDAY_ABBREVIATIONS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 DATE_TIME_PATTERN = r"(\d+)/(\d+)/(\d+)\s*(\d+):(\d+)(?::\d+)?\s*([AaPp][Mm])?"
 DAY_PATTERN = r"^\d{1,9}/\d{1,9}/\d{1,9}$"
 MONTH_TOKEN_PATTERN = r"^(0?[1-9]|1[0-2])$"
+_TOKEN_NAMES = ["month", "day", "year", "hour", "minute", "meridiem"]
 
 # Bounds that keep lenient day arithmetic inside the calendar Spark can
 # represent; text beyond them names no real day and reads as null.
@@ -57,6 +58,17 @@ def date_time_token(text, group: int) -> Column:
     return F.when(t.rlike(DATE_TIME_PATTERN), F.regexp_extract(t, DATE_TIME_PATTERN, group))
 
 
+def date_parts(text) -> Column:
+    """Struct of the month, day, year, hour and minute tokens of the first date-time match.
+
+    Tokens stay text as written; the struct is null when the text has no match.
+    """
+    t = _col(text)
+    names = _TOKEN_NAMES[:5]
+    return F.when(t.rlike(DATE_TIME_PATTERN),
+                  F.struct(*[F.regexp_extract(t, DATE_TIME_PATTERN, i + 1).alias(n) for i, n in enumerate(names)]))
+
+
 def month_name(text) -> Column:
     """``Jan``..``Dec`` for a month token 1-12 (one leading zero allowed), else ``Invalid month``."""
     token = date_time_token(text, 1)
@@ -154,9 +166,6 @@ def moment_key(text) -> Column:
 # projections.  Catalyst keeps the stages apart because merging them would
 # repeat the costly token expressions, so each generated method stays small.
 
-_TOKEN_NAMES = ["month", "day", "year", "hour", "minute", "meridiem"]
-
-
 def _tmp(out: str, name: str) -> str:
     return f"__{out}__{name}"
 

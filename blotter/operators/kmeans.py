@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.text import double_or_zero
 from blotter.session import work_dir
 from blotter.sinks.runs import current_run, mark_current, new_run
 
@@ -33,6 +34,13 @@ class KMeansModel:
     rounds: int
 
 
+def named_vectors(df: DataFrame, label: str, features: list[str], prefix: str = "") -> DataFrame:
+    """One unscaled ``(name, features)`` vector per row: ``prefix`` plus the label, and the
+    feature columns read as doubles (anything unparsable is 0)."""
+    return df.select(F.concat(F.lit(prefix), F.col(label).cast("string")).alias("name"),
+                     F.array(*[double_or_zero(F.col(c)) for c in features]).alias("features"))
+
+
 def seed_centers(k: int, dim: int) -> list[list[float]]:
     """Centre ``i`` has every coordinate equal to ``i + 1``."""
     return [[float(i + 1)] * dim for i in range(k)]

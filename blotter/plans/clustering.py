@@ -9,6 +9,7 @@ from blotter.operators.aggregate import pivot_counts
 from blotter.operators.kmeans import (KMeansModel, centers_frame, cluster_summary, kmeans_assign,
                                       kmeans_fit, load_centers, load_clustering, save_centers,
                                       save_clustering, seed_centers)
+from blotter.operators.kmeans import named_vectors as vectors_from_columns
 from blotter.plans.crimes import VIOLENT_TYPES, violent_crimes_by_community
 from blotter.session import work_dir
 from blotter.sinks.files import write_excel_csv
@@ -22,10 +23,10 @@ def named_vectors(crimes: DataFrame, types: list[str] = VIOLENT_TYPES, prefix: s
 
     A single grouped pass with one conditional count per type.
     """
-    counts = [F.count(F.when(F.col("primary_type") == t, 1)).cast("double") for t in types]
-    return (crimes.filter(F.col("community").isNotNull()).groupBy("community")
-            .agg(F.array(*counts).alias("features"))
-            .select(F.concat(F.lit(prefix), "community").alias("name"), "features"))
+    names = [t.lower().replace(" ", "_") for t in types]
+    counts = (crimes.filter(F.col("community").isNotNull()).groupBy("community")
+              .agg(*[F.count(F.when(F.col("primary_type") == t, 1)).alias(n) for t, n in zip(types, names)]))
+    return vectors_from_columns(counts, "community", names, prefix)
 
 
 NAMED_VECTORS_SQL = """

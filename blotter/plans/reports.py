@@ -26,9 +26,16 @@ def _counts_schema(key: str) -> T.StructType:
     return T.StructType([T.StructField(key, T.StringType()), T.StructField("n", T.LongType())])
 
 
-def _ranked_reports(spark: SparkSession, counts: DataFrame, key: str, out_dir: str,
-                    ranks: dict[str, tuple[str, int]], fmt: str) -> DataFrame:
-    """Write ``all`` and each ranked report; return all of them, read back, labelled."""
+def write_reports(spark: SparkSession, counts: DataFrame, key: str, out_dir: str,
+                  ranks: dict[str, tuple[str, int]], fmt: str = "tsv") -> DataFrame:
+    """Feed several reports from one count: ``all`` plus each ranked report.
+
+    ``ranks`` maps a report name to ``("top" | "bottom", k)``.  The full
+    count is written once to ``out_dir/all`` and the ranked reports are cut
+    from that written table and written in rank order, one file each.
+    ``fmt`` is ``"tsv"`` (tab-separated) or ``"csv"`` (doubled quotes).
+    Returns every report as read back, with a ``report`` column.
+    """
     write = write_excel_csv if fmt == "csv" else write_tsv
     read = read_excel_csv if fmt == "csv" else read_tsv
     schema = _counts_schema(key)
@@ -49,7 +56,7 @@ def _ranked_reports(spark: SparkSession, counts: DataFrame, key: str, out_dir: s
 
 def block_reports(spark: SparkSession, crimes: DataFrame, out_dir: str) -> DataFrame:
     """Blocks: the full count, the 20 busiest and the 20 quietest, as CSV with doubled quotes."""
-    return _ranked_reports(spark, C.crimes_by_block(crimes), "block", out_dir,
+    return write_reports(spark, C.crimes_by_block(crimes), "block", out_dir,
                            {"top20": ("top", 20), "bottom20": ("bottom", 20)}, "csv")
 
 
@@ -61,7 +68,7 @@ BLOCK_REPORTS_SQL = (
 
 def location_reports(spark: SparkSession, crimes: DataFrame, out_dir: str) -> DataFrame:
     """Locations: the full count, the 10 most dangerous and the 11 safest, tab-separated."""
-    return _ranked_reports(spark, C.crimes_by_location(crimes), "location_desc", out_dir,
+    return write_reports(spark, C.crimes_by_location(crimes), "location_desc", out_dir,
                            {"top10": ("top", 10), "bottom11": ("bottom", 11)}, "tsv")
 
 
@@ -73,7 +80,7 @@ LOCATION_REPORTS_SQL = (
 
 def arrest_type_reports(spark: SparkSession, crimes: DataFrame, out_dir: str) -> DataFrame:
     """Arrests per type: the full count and the 15 types with most arrests, tab-separated."""
-    return _ranked_reports(spark, C.arrests_by_type(crimes), "primary_type", out_dir,
+    return write_reports(spark, C.arrests_by_type(crimes), "primary_type", out_dir,
                            {"top15": ("top", 15)}, "tsv")
 
 
@@ -85,7 +92,7 @@ ARREST_TYPE_REPORTS_SQL = (
 def year_type_reports(spark: SparkSession, crimes: DataFrame, out_dir: str,
                       year: str = C.DEFAULT_YEAR) -> DataFrame:
     """Types within one year: the full count and the 15 most common, tab-separated."""
-    return _ranked_reports(spark, C.types_in_year(crimes, year), "primary_type", out_dir,
+    return write_reports(spark, C.types_in_year(crimes, year), "primary_type", out_dir,
                            {"top15": ("top", 15)}, "tsv")
 
 

@@ -72,3 +72,12 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 def line_counts(parsed: DataFrame) -> DataFrame:
     """Lines per kind (``good``, ``rejected``, ``header``)."""
     return parsed.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+
+
+def split_bad_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(good, bad)``: incident rows of the good lines, and rejected lines with their reason.
+
+    Header lines are in neither.  Both come from one parse of the lines.
+    """
+    parsed = parse_crime_lines(lines)
+    return good_rows(parsed), rejected_rows(parsed)

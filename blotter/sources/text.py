@@ -17,7 +17,7 @@ from blotter.functions.text import client_address, double_or_zero
 from blotter.sources.tables import CRIMES_SCHEMA
 
 
-def read_crimes_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+def read_crimes(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Comma-separated incident files into the 21 string columns.
 
     Quoted fields may hold commas; a doubled quote inside quotes is one

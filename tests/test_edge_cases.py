@@ -111,3 +111,25 @@ def test_filters_reach_the_parquet_scan(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(block), EqualTo(block,100XX W OHARE ST)]" in plan
     assert "ReadSchema: struct<block:string,year:string>" in plan
+
+
+def test_date_parts_struct(spark):
+    df = spark.createDataFrame([("01/05/2014 09:15:00 PM",), ("3/5/14",), (None,)], "d string")
+    got = [r[0] for r in df.select(dates.date_parts("d")).collect()]
+    assert tuple(got[0]) == ("01", "05", "2014", "09", "15") and got[1] is None and got[2] is None
+
+
+def test_split_bad_rows(spark):
+    from blotter.sources.crime_lines import split_bad_rows
+    from tests.edge_rows import EDGE_CSV as text
+    lines = [("f", i + 1, line) for i, line in enumerate(["ID,Case Number"] + text.splitlines() + ["8,HX8", ""])]
+    good, bad = split_bad_rows(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert good.count() == 7
+    assert sorted((r["line_no"], r["reason"]) for r in bad.collect()) == [(9, "short"), (10, "empty")]
+
+
+def test_generic_named_vectors(spark):
+    from blotter.operators.kmeans import named_vectors
+    df = spark.createDataFrame([("1", "1", None, "x"), ("2", "3.5", "2", "4")], "c string, a string, b string, d string")
+    got = {r["name"]: r["features"] for r in named_vectors(df, "c", ["a", "b", "d"], "Community ").collect()}
+    assert got == {"Community 1": [1.0, 0.0, 0.0], "Community 2": [3.5, 2.0, 4.0]}

@@ -12,7 +12,7 @@ from blotter.plans.clustering import export_feature_matrix
 from blotter.sinks.runs import current_run
 from blotter.sinks.files import overwrite_directory, read_tsv, write_excel_csv, write_single_file, write_tsv
 from blotter.sources.tables import read_table
-from blotter.sources.text import read_crimes_csv, read_delimited, read_regex, read_semicolon_csv
+from blotter.sources.text import read_crimes, read_delimited, read_regex, read_semicolon_csv
 from tests.conftest import assert_same_rows, duck_over
 from tests.edge_rows import EDGE_CSV
 
@@ -107,5 +107,5 @@ def test_text_sources(spark, scratch):
     os.makedirs(f"{scratch}/c")
     with open(f"{scratch}/c/crimes.csv", "w") as f:
         f.write(EDGE_CSV)
-    crimes = read_crimes_csv(spark, f"{scratch}/c")
+    crimes = read_crimes(spark, f"{scratch}/c")
     assert crimes.filter(F.col("id") == "4").first()["description"] == "TRUCK, BUS"
