@@ -33,6 +33,7 @@ WEEKDAY_ABBREVIATIONS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 
 DATE_TIME_PATTERN = r"(\d+)/(\d+)/(\d+)\s*(\d+):(\d+)(?::\d+)?\s*([AaPp][Mm])?"
 DAY_PATTERN = r"^\d{1,9}/\d{1,9}/\d{1,9}$"
+THREE_NUMBERS_PATTERN = r"^\d+/\d+/\d+$"
 MONTH_TOKEN_PATTERN = r"^(0?[1-9]|1[0-2])$"
 _TOKEN_NAMES = ["month", "day", "year", "hour", "minute", "meridiem"]
 
@@ -111,6 +112,11 @@ def _lenient_date(month: Column, day: Column, year: Column, year_text: Column) -
     return F.when(usable, F.date_add(F.add_months(first, month - 1), day - 1))
 
 
+def has_three_numbers(text) -> Column:
+    """True where the text before the first space is three ``/``-separated numbers."""
+    return F.coalesce(F.substring_index(_col(text), " ", 1).rlike(THREE_NUMBERS_PATTERN), F.lit(False))
+
+
 def incident_day(text) -> Column:
     """The day named by the text before the first space, read leniently (see module doc)."""
     head = F.substring_index(_col(text), " ", 1)

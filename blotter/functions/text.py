@@ -42,7 +42,12 @@ def client_address(line) -> Column:
     A host name is therefore cut at its first hyphen
     (``dial-12.pool-3.example.net`` gives ``dial``).
     """
-    return F.trim(F.substring_index(_col(line), "-", 1))
+    return strip_white_space(F.substring_index(_col(line), "-", 1))
+
+
+def strip_white_space(text) -> Column:
+    """Remove leading and trailing white space of any kind (``trim`` removes only spaces)."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
 
 
 def numeric_equals(text, number: float) -> Column:

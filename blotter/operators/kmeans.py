@@ -3,11 +3,13 @@
 Spark ML's ``KMeans`` takes no initial centres, so it cannot start from fixed
 seeds.  This loop keeps the points distributed: each round assigns every
 point to its nearest centre with array expressions (the centres travel as
-literals inside the plan), then one grouped aggregate sums the members of
-each cluster.  Only ``k`` rows of sums reach the driver per round, whatever
-the number of points.  The points are checkpointed once before the loop, so
+literals inside the plan), then one aggregate sums the members of each
+cluster.  Only ``k`` sums per coordinate reach the driver per round,
+whatever the number of points.  The points are checkpointed once before the loop, so
 every round starts from stored data rather than re-running the plan that
-built them, and an executor lost mid-loop costs one round's tasks.
+built them, and an executor lost mid-loop costs one round's tasks.  Each
+round is one global aggregate of per-cluster sums (a partial row per task,
+one final row), so it needs no keyed shuffle.
 
 Rules: ties go to the lowest cluster id, an empty cluster keeps its centre,
 and the loop stops after the first round in which no centre moves more than
@@ -46,17 +48,30 @@ def seed_centers(k: int, dim: int) -> list[list[float]]:
     return [[float(i + 1)] * dim for i in range(k)]
 
 
-def _squared_distance(features: Column, center: list[float]) -> Column:
-    diffs = F.zip_with(features, F.array(*[F.lit(float(x)) for x in center]), lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+def _double(x: float) -> str:
+    return f"({float(x)!r}D)"
 
 
-def nearest_center(features, centers: list[list[float]]) -> Column:
-    """Struct ``(sq, cluster)`` of the nearest centre; ties go to the lowest cluster."""
-    features = F.col(features) if isinstance(features, str) else features
-    candidates = [F.struct(_squared_distance(features, c).alias("sq"), F.lit(i).alias("cluster"))
-                  for i, c in enumerate(centers)]
-    return F.array_min(F.array(*candidates))
+def _squared_distance_sql(features: str, center: list[float]) -> str:
+    """Sum over coordinates of the squared difference, as one SQL expression.
+
+    Coordinates past the end of a vector read as null, so a vector of the
+    wrong width gets a null distance instead of an error.
+    """
+    terms = [f"(get(`{features}`, {j}) - {_double(x)}) * (get(`{features}`, {j}) - {_double(x)})"
+             for j, x in enumerate(center)]
+    return " + ".join(terms)
+
+
+def nearest_center(features: str, centers: list[list[float]]) -> Column:
+    """Struct ``(sq, cluster)`` of the nearest centre; ties go to the lowest cluster.
+
+    The expression is written as SQL text with the centres as literals, so
+    Spark parses it once and it compiles to plain arithmetic.
+    """
+    candidates = ", ".join(f"named_struct('sq', {_squared_distance_sql(features, c)}, 'cluster', {i})"
+                           for i, c in enumerate(centers))
+    return F.expr(f"array_min(array({candidates}))")
 
 
 def kmeans_assign(vectors: DataFrame, centers: list[list[float]]) -> DataFrame:
@@ -80,15 +95,19 @@ def kmeans_fit(vectors: DataFrame, k: int = 5, max_iter: int = 50, tol: float =
     current = [list(map(float, c)) for c in centers] if centers else seed_centers(k, dim)
     rounds = 0
     for rounds in range(1, max_iter + 1):
-        best = nearest_center("features", current)
-        sums = (points.select(best["cluster"].alias("cluster"), "features")
-                .groupBy("cluster")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     *[F.sum(F.col("features")[j]).alias(f"s{j}") for j in range(dim)])
-                .collect())
-        moved = list(current)
-        for row in sums:
-            moved[row["cluster"]] = [row[f"s{j}"] / row["n"] for j in range(dim)]
+        cluster = nearest_center("features", current)["cluster"]
+        assigned = points.select(cluster.alias("cluster"), "features")
+        # One global aggregate of per-cluster counts and coordinate sums: each
+        # task emits a single row of k * (dim + 1) numbers, so the round needs
+        # no keyed shuffle and only one row reaches the driver.
+        sums = []
+        for c in range(len(current)):
+            sums.append(F.expr(f"count(CASE WHEN cluster = {c} THEN 1 END)").alias(f"n{c}"))
+            sums.extend(F.expr(f"sum(CASE WHEN cluster = {c} THEN get(features, {j}) END)").alias(f"s{c}_{j}")
+                        for j in range(dim))
+        row = assigned.agg(*sums).first()
+        moved = [[row[f"s{c}_{j}"] / row[f"n{c}"] for j in range(dim)] if row[f"n{c}"] else list(center)
+                 for c, center in enumerate(current)]
         shift = max(math.dist(a, b) for a, b in zip(current, moved))
         current = moved
         if shift <= tol:

@@ -21,12 +21,11 @@ def crime_quality_by_year(crimes: DataFrame) -> DataFrame:
     aggregate rolls everything up per year.
     """
     staged = dates.with_date_time_fields(
-        dates.with_incident_day(crimes.select("id", "year", "crime_date", "community", "location_desc", "arrest"),
-                                "crime_date", "_day"),
+        crimes.select("id", "year", "crime_date", "community", "location_desc", "arrest"),
         "crime_date", month="_month")
     flags = staged.select(
         "id", "year",
-        F.col("_day").isNull().cast("int").alias("bad_date"),
+        (~dates.has_three_numbers("crime_date")).cast("int").alias("bad_date"),
         F.col("_month").isNull().cast("int").alias("no_time"),
         F.col("community").isNull().cast("int").alias("null_community"),
         F.col("location_desc").isNull().cast("int").alias("null_location"),
@@ -46,7 +45,8 @@ CRIME_QUALITY_BY_YEAR_SQL = f"""
 WITH counted AS (SELECT *, count(*) OVER (PARTITION BY id) AS id_rows FROM crimes)
 SELECT year,
        count(*) AS rows,
-       CAST(sum(CASE WHEN {S.incident_day('crime_date')} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS bad_date,
+       CAST(sum(CASE WHEN coalesce(regexp_matches(split_part(crime_date, ' ', 1), '^\\d+/\\d+/\\d+$'), false)
+                     THEN 0 ELSE 1 END) AS BIGINT) AS bad_date,
        CAST(sum(CASE WHEN {S.has_date_time('crime_date')} THEN 0 ELSE 1 END) AS BIGINT) AS no_time,
        CAST(sum(CASE WHEN community IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_community,
        CAST(sum(CASE WHEN location_desc IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_location,

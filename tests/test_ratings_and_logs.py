@@ -72,9 +72,9 @@ def test_client_address_and_day(spark):
     lines = ["192.0.2.1 - - [01/Jan/2024:00:00:00 -0600] \"GET / HTTP/1.1\" 200 512",
              "192.0.2.1 - - [01/Jan/2024:00:00:01 -0600] \"GET /a-b HTTP/1.1\" 404 0",
              "dial-7.example.net - - [02/Jan/2024:00:00:02 -0600] \"GET / HTTP/1.1\" 200 512",
-             "", "garbage line [99/Foo/2024:"]
+             "", "garbage line [99/Foo/2024:", "\t192.0.2.1\t- - [02/Jan/2024:00:00:03 -0600] \"GET / HTTP/1.1\" 200 1"]
     log = spark.createDataFrame([(x,) for x in lines], "line string")
     counts = {r["ip_address"]: r["n"] for r in weblog.requests_by_ip(log).collect()}
-    assert counts == {"192.0.2.1": 2, "dial": 1, "": 1, "garbage line [99/Foo/2024:": 1}
+    assert counts == {"192.0.2.1": 3, "dial": 1, "": 1, "garbage line [99/Foo/2024:": 1}
     days = {str(r["day"]): r["clients"] for r in weblog.approx_distinct_clients(log).collect()}
-    assert days == {"2024-01-01": 1.0, "2024-01-02": 1.0}
+    assert days == {"2024-01-01": 1.0, "2024-01-02": 2.0}
