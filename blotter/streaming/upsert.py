@@ -15,11 +15,12 @@ old version stays readable until the new one is complete.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.aggregate import latest_by_key
-from blotter.operators.keyed import write_next_version, latest_version, table_exists, write_keyed
+from blotter.operators.keyed import latest_version, table_exists, write_keyed, write_next_version
 from blotter.plans.loads import keyed_crimes
 from blotter.sources.crime_lines import good_rows, parse_crime_lines, rejected_rows
 from blotter.sources.tables import CRIME_LINES_SCHEMA
@@ -37,8 +38,12 @@ def ensure_stream_table(spark: SparkSession, crimes: DataFrame, table: str) -> N
 
 
 def merge_batch(spark: SparkSession, lines: DataFrame, table: str, quarantine_dir: str, batch_id: int) -> None:
-    """Merge one micro-batch of raw lines into the keyed table."""
-    parsed = parse_crime_lines(lines)
+    """Merge one micro-batch of raw lines into the keyed table.
+
+    The batch is parsed once and kept (memory, spilling to disk) while its
+    quarantine and its merge are written, so the source files are read once.
+    """
+    parsed = parse_crime_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     write_batch(rejected_rows(parsed), quarantine_dir, batch_id)
     good = good_rows(parsed).withColumn("position", F.struct("file_name", "line_no"))
     updates = latest_by_key(good, ["id"], ["position"], ["primary_type", "year", "position"])
@@ -48,6 +53,7 @@ def merge_batch(spark: SparkSession, lines: DataFrame, table: str, quarantine_di
     contenders = old.join(touched_ids, "id", "left_semi").unionByName(updates)
     merged = latest_by_key(contenders, ["id"], ["position"], ["primary_type", "year", "position"])
     write_next_version(spark, untouched.unionByName(merged), table)
+    parsed.unpersist()
 
 
 def run_crime_upsert(spark: SparkSession, crimes: DataFrame, lines_path: str, table: str,
