@@ -11,13 +11,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "blotter", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session tuned for these jobs.
 
     On a cluster the master and most settings come from the launcher; locally
     ``master`` may be given (``local[8]``).  Adaptive execution re-plans joins
     and coalesces shuffle partitions from runtime sizes, and skew-join
-    splitting is left on for the skewed keys these tables carry.
+    splitting is left on for the skewed keys these tables carry.  Pass
+    ``settings=scale_settings(...)`` to size partitions for a large input.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,11 +32,34 @@ def build_session(app_name: str = "blotter", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (settings or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings sized for an input of ``input_bytes`` on ``cores`` task slots.
+
+    Scans split files into ``target_partition_bytes`` pieces.  Shuffles start
+    with enough partitions that none exceeds the target even before any
+    aggregation shrinks the data (at least one wave of tasks), and adaptive
+    execution then coalesces the small ones and splits skewed join
+    partitions.  At 100 TB on 8,000 cores this gives about 410,000 initial
+    shuffle partitions, coalesced at run time.
+    """
+    partitions = max(cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
@@ -61,4 +86,4 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "work_dir", "new_output_dir", "local_path", "CHECKPOINT_CONF"]
+__all__ = ["build_session", "scale_settings", "work_dir", "new_output_dir", "local_path", "CHECKPOINT_CONF"]
