@@ -18,7 +18,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import (approx, clustering, crimes as C, enrich, forecast, ingest, loads, quality,
-                           ratings as R, reports, weblog)
+                           ratings as R, reports, summary, weblog)
 from blotter.operators.keyed import read_keyed, write_keyed
 from blotter.session import new_output_dir
 from blotter.sources.tables import read_table
@@ -174,6 +174,10 @@ def crime_quality_by_year(spark, tables_dir):
     return quality.crime_quality_by_year(_crimes(spark, tables_dir))
 
 
+def incident_counts_by_dimension(spark, tables_dir):
+    return summary.incident_counts_by_dimension(_crimes(spark, tables_dir))
+
+
 # -- jobs that publish files -------------------------------------------------
 
 def crimes_by_year_arrest(spark, tables_dir, out_path=None):

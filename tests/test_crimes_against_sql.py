@@ -3,7 +3,7 @@
 import pytest
 
 from blotter.plans import crimes as C
-from blotter.plans import enrich, quality
+from blotter.plans import enrich, quality, summary
 from blotter.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck_over
 
@@ -47,6 +47,7 @@ CASES = [
     (C.top_blocks_per_year, C.TOP_BLOCKS_PER_YEAR_SQL),
     (quality.crime_quality_by_year, quality.CRIME_QUALITY_BY_YEAR_SQL),
     (enrich.enrich_crime_dates, enrich.ENRICH_CRIME_DATES_SQL),
+    (summary.incident_counts_by_dimension, summary.INCIDENT_COUNTS_BY_DIMENSION_SQL),
 ]
 
 
@@ -94,3 +95,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
     a = sorted(C.crimes_by_month_year(crimes).collect())
     b = sorted(C.crimes_by_month_year(crimes.repartition(7, "block")).collect())
     assert a == b
+
+
+def test_one_scan_summary_agrees_with_single_counts(spark, sf01):
+    crimes = read_table(spark, sf01, "crimes")
+    rows = summary.incident_counts_by_dimension(crimes).collect()
+    blocks = {r["key"]: r["n_with_id"] for r in rows if r["dimension"] == "block"}
+    assert blocks == {r["block"]: r["n"] for r in C.crimes_by_block(crimes).collect()}
+    locations = {r["key"]: r["n_with_location"] for r in rows if r["dimension"] == "location_desc"}
+    assert locations == {r["location_desc"]: r["n"] for r in C.crimes_by_location(crimes).collect()}
+    pairs = {(r["key"], r["arrest"]): r["n"] for r in rows if r["dimension"] == "year_arrest"}
+    assert pairs == {(r["year"], r["arrest"]): r["n"] for r in C.crimes_by_year_arrest(crimes).collect()}
+    plan = summary.incident_counts_by_dimension(crimes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Expand" in plan
