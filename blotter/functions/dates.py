@@ -16,7 +16,11 @@ used throughout:
   written.
 
 Everything is built from built-in functions, so it stays inside whole-stage
-code generation and never leaves the JVM.
+code generation and never leaves the JVM.  Two forms give the same values:
+column functions (``month_name``, ``incident_day``, ...) for ad-hoc use, and
+staged DataFrame transforms (``with_date_time_fields``, ``with_incident_day``,
+``with_processing_days``) that the jobs use because they keep the generated
+code small (see the note above the transforms).
 """
 
 from __future__ import annotations
