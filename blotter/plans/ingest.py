@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from blotter.operators.keyed import read_keyed, table_exists, upsert_keyed, writ
 from blotter.plans.loads import KEYED_CRIMES_SQL, keyed_crimes
 from blotter.sources.crime_lines import good_rows, line_counts, parse_crime_lines, rejected_rows
 
+log = logging.getLogger(__name__)
+
 
 def ingest_crime_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Parse extract lines; write good rows, quarantined lines and per-kind counts as tables.
@@ -23,7 +27,11 @@ def ingest_crime_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> d
     good_rows(parsed).write.mode("errorifexists").parquet(f"{out_dir}/incidents")
     rejected_rows(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     line_counts(parsed).write.mode("errorifexists").parquet(f"{out_dir}/counts")
-    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in ("incidents", "quarantine", "counts")}
+    outputs = {name: spark.read.parquet(f"{out_dir}/{name}") for name in ("incidents", "quarantine", "counts")}
+    counts = {row["kind"]: row["n"] for row in outputs["counts"].collect()}  # at most three rows
+    log.info("ingested %s: good=%d rejected=%d header=%d", out_dir, counts.get("good", 0),
+             counts.get("rejected", 0), counts.get("header", 0))
+    return outputs
 
 
 def crime_updates(lines: DataFrame) -> DataFrame:
