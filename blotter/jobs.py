@@ -8,6 +8,8 @@ folder), so repeated runs never collide.
 Run one from the command line::
 
     python -m blotter.jobs crimes_by_year /data/tables --show 20
+
+Streaming jobs (``blotter.streaming.jobs``) run the same way.
 """
 
 from __future__ import annotations
@@ -382,8 +384,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
-    job = globals().get(args.job)
-    if job is None or args.job.startswith("_") or not callable(job):
+    from blotter.streaming import jobs as streams
+
+    job = None if args.job.startswith("_") else (globals().get(args.job) or getattr(streams, args.job, None))
+    if job is None or not callable(job):
         parser.error(f"unknown job {args.job}")
     spark = build_session(master=args.master)
     job(spark, args.tables_dir).show(args.show, truncate=False)
