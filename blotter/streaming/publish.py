@@ -21,22 +21,32 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
 
+def committed_attempts(spark: SparkSession, out_dir: str) -> list[tuple[str, str]]:
+    """``(batch folder name, attempt path)`` of every attempt whose write finished, batches in order."""
+    found = []
+    for batch in sorted(n for n in fs.list_names(spark, out_dir) if n.startswith("batch=")):
+        for attempt in fs.list_names(spark, f"{out_dir}/{batch}"):
+            path = f"{out_dir}/{batch}/{attempt}"
+            if attempt.startswith("attempt=") and fs.exists(spark, f"{path}/_SUCCESS"):
+                found.append((batch, path))
+    return found
+
+
 def published(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Every published row with its batch number, or None before the first batch."""
-    if not fs.list_names(spark, out_dir):
+    """Every row of every finished attempt, with its batch number; None before the first batch."""
+    attempts = committed_attempts(spark, out_dir)
+    if not attempts:
         return None
-    return spark.read.parquet(out_dir).withColumn("batch", F.col("batch").cast("long"))
+    rows = spark.read.option("basePath", out_dir).parquet(*[path for _, path in attempts])
+    return rows.withColumn("batch", F.col("batch").cast("long")).drop("attempt")
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame | None:
-    """The rows of the highest published batch (for jobs that publish full results)."""
-    names = [n for n in fs.list_names(spark, out_dir) if n.startswith("batch=")]
-    if not names:
+    """The rows of the highest batch with a finished attempt (for jobs that publish full results)."""
+    attempts = committed_attempts(spark, out_dir)
+    if not attempts:
         return None
-    last = max(names)
-    attempts = [a for a in fs.list_names(spark, f"{out_dir}/{last}")
-                if fs.exists(spark, f"{out_dir}/{last}/{a}/_SUCCESS")]
-    return spark.read.parquet(f"{out_dir}/{last}/{attempts[0]}").select(*columns)
+    return spark.read.parquet(attempts[-1][1]).select(*columns)
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame | None:

@@ -75,3 +75,14 @@ def test_stream_upsert_equals_batch_upsert_whatever_the_batches(spark, scratch,
     batch = sorted(tuple(r) for r in upsert_crime_updates(
         spark, crimes, read_table(spark, sf01, "crime_lines"), f"{scratch}/batch_table").collect())
     assert streamed == batch
+
+
+def test_readers_skip_unfinished_attempts(spark, scratch):
+    from blotter.streaming.publish import latest_per_key, latest_snapshot, write_batch
+    out = f"{scratch}/out"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), out, 0)
+    write_batch(spark.createDataFrame([("a", 2)], "k string, n long"), out, 1)
+    # A later batch whose only attempt died before committing (no _SUCCESS).
+    os.makedirs(f"{out}/batch=000000000002/attempt=dead/_temporary")
+    assert sorted(tuple(r) for r in latest_snapshot(spark, out, ["k", "n"]).collect()) == [("a", 2)]
+    assert sorted(tuple(r) for r in latest_per_key(spark, out, ["k"], ["n"]).collect()) == [("a", 2), ("b", 1)]
