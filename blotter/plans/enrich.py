@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +51,20 @@ FROM {view}
 """
 
 
-def crime_sql_functions(spark: SparkSession, crimes: DataFrame, view: str = "crimes") -> DataFrame:
-    """Register the scalar functions and apply them to every incident through SQL."""
+def crime_sql_functions(spark: SparkSession, crimes: DataFrame, view: str | None = None) -> DataFrame:
+    """Register the scalar functions and apply them to every incident through SQL.
+
+    The incidents are exposed to SQL under ``view`` (a fresh name by
+    default, so no view of the caller is replaced); the view is dropped once
+    the query is analysed, which binds its plan.
+    """
     register_functions(spark)
-    crimes.createOrReplaceTempView(view)
-    return spark.sql(CRIME_SQL_FUNCTIONS_QUERY.format(view=view))
+    name = view or f"_blotter_crimes_{uuid.uuid4().hex[:8]}"
+    crimes.createOrReplaceTempView(name)
+    result = spark.sql(CRIME_SQL_FUNCTIONS_QUERY.format(view=name))
+    if view is None:
+        spark.catalog.dropTempView(name)
+    return result
 
 
 CRIME_SQL_FUNCTIONS_SQL = (
