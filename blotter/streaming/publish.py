@@ -50,9 +50,13 @@ def latest_snapshot(spark: SparkSession, out_dir: str, columns: list[str]) -> Da
 
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame | None:
-    """Per key, the values from the highest batch that published it (for update-mode outputs)."""
+    """Per key, the values from the highest batch that published it (for update-mode outputs).
+
+    A key appears at most once per batch (attempts of one batch hold the same
+    rows), so ``max_by`` on the batch number picks one consistent row; its
+    buffer is fixed-width, so Spark hash-aggregates it.
+    """
     rows = published(spark, out_dir)
     if rows is None:
         return None
-    best = rows.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_b"))
-    return best.select(*keys, *[F.col(f"_b.{v}").alias(v) for v in values])
+    return rows.groupBy(*keys).agg(*[F.max_by(v, "batch").alias(v) for v in values])
