@@ -71,3 +71,30 @@ def test_community_clusters_writes_and_replaces(spark, scratch, sf01):
     assert vectors.count() == len(first) and len(model.centers) == 5 and assignments.count() == len(first)
     # Both runs stay on disk; the pointer names the second.
     assert len([n for n in os.listdir(scratch) if n.startswith("run-")]) == 2
+
+
+def test_feature_matrix_csv_to_clusters(spark, scratch):
+    from blotter.operators.kmeans import named_vectors as vectors_from_columns
+    from blotter.sources.text import read_feature_matrix
+    # Made-up matrix: community 2 has an empty and an unparsable cell.
+    os.makedirs(f"{scratch}/m")
+    with open(f"{scratch}/m/matrix.csv", "w") as f:
+        f.write("community,arson,assault,homicide\n1,1,1,1\n2,,x,0\n3,3,3,3\n4,20,20,20\n5,22,22,22\n")
+    matrix = read_feature_matrix(spark, f"{scratch}/m")
+    got = {r["label"]: r["features"] for r in matrix.collect()}
+    assert got["2"] == [0.0, 0.0, 0.0]
+    vectors = matrix.withColumnRenamed("label", "community").select(
+        "community", *[matrix["features"][j].alias(f"f{j}") for j in range(3)])
+    model = kmeans_fit(vectors_from_columns(vectors, "community", ["f0", "f1", "f2"], "Community "))
+    assert model.rounds == 2 and [c[0] for c in model.centers] == [0.5, 2.0, 3.0, 4.0, 21.0]
+
+
+def test_matches_mllib_from_the_same_seeds(spark, sf01):
+    from pyspark.mllib.clustering import KMeans, KMeansModel as MLlibModel
+    crimes = read_table(spark, sf01, "crimes")
+    vectors = named_vectors(crimes)
+    points = spark.sparkContext.parallelize([list(r["features"]) for r in vectors.collect()], 4)
+    reference = KMeans.train(points, 5, maxIterations=50, initialModel=MLlibModel(seed_centers(5, 3)),
+                             epsilon=0.001)
+    model = kmeans_fit(vectors)
+    assert np.allclose(np.array(model.centers), np.array(reference.clusterCenters), atol=1e-9)
