@@ -81,9 +81,4 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/blotter-runs/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be handed to Python I/O."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "scale_settings", "work_dir", "new_output_dir", "local_path", "CHECKPOINT_CONF"]
+__all__ = ["build_session", "scale_settings", "work_dir", "new_output_dir", "CHECKPOINT_CONF"]

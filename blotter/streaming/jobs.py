@@ -25,6 +25,7 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFra
 
 
 def streaming_crimes_by_year(spark, tables_dir, base=None, max_files_per_trigger=None):
+    """Running count of good extract lines per year field, published in full after each batch."""
     base = _dirs(spark, "streaming_crimes_by_year", base)
     out = run_crimes_by_year(spark, table_path(tables_dir, "crime_lines"), f"{base}/checkpoint",
                              f"{base}/counts", max_files_per_trigger)
@@ -32,6 +33,7 @@ def streaming_crimes_by_year(spark, tables_dir, base=None, max_files_per_trigger
 
 
 def streaming_requests_by_ip(spark, tables_dir, base=None, max_files_per_trigger=None):
+    """Running count of log lines per client address, late and repeated lines included."""
     base = _dirs(spark, "streaming_requests_by_ip", base)
     out = run_requests_by_ip(spark, table_path(tables_dir, "access_log"), f"{base}/checkpoint",
                              f"{base}/counts", max_files_per_trigger)
@@ -39,6 +41,7 @@ def streaming_requests_by_ip(spark, tables_dir, base=None, max_files_per_trigger
 
 
 def streaming_daily_counts(spark, tables_dir, base=None, max_files_per_trigger=None):
+    """Running count of incidents per incident day; late rows, however late, are counted."""
     base = _dirs(spark, "streaming_daily_counts", base)
     out = run_daily_counts(spark, table_path(tables_dir, "crimes"), f"{base}/checkpoint",
                            f"{base}/counts", max_files_per_trigger)
@@ -46,6 +49,7 @@ def streaming_daily_counts(spark, tables_dir, base=None, max_files_per_trigger=N
 
 
 def streaming_crime_upsert(spark, tables_dir, base=None, max_files_per_trigger=None):
+    """Extract lines merged continuously into the keyed incident table; bad lines quarantined."""
     base = _dirs(spark, "streaming_crime_upsert", base)
     return run_crime_upsert(spark, read_table(spark, tables_dir, "crimes"),
                             table_path(tables_dir, "crime_lines"), f"{base}/table", f"{base}/checkpoint",
