@@ -2,7 +2,9 @@
 
 For each community the yearly counts over the table's whole year range
 (a year with no incident counts as 0) are fitted with a straight line, and
-the line is extended a few years past the last year.  The fit needs only
+the line is extended a few years past the last year.  A second fit that
+leaves out the last year measures how well the trend predicts a year it has
+not seen.  The fit needs only
 five sums per community: the number of years and the sums of the years and
 their squares (the same for every community, from the year range), plus the
 sum of counts and of year times count (from the community's own rows).  So
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import work_dir
+
 HORIZON = 3
 
 
@@ -29,34 +33,57 @@ def yearly_counts(crimes: DataFrame) -> DataFrame:
             .groupBy("community", "year").agg(F.count(F.lit(1)).alias("n")))
 
 
-def crime_rate_forecast(crimes: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Per community: a fitted trend and predicted counts for the ``horizon`` years after the last.
+def _fit(counts: DataFrame, y0: int, y1: int) -> DataFrame:
+    """Per community: least-squares ``trend`` and ``intercept`` (at ``y0``) over years ``y0..y1``.
 
-    Columns: ``community`` (text of the number), ``year``, ``predicted_n``
-    (never below 0), ``trend`` (incidents per year) and ``observed_mean``.
+    Years without a row count as 0; the year sums are closed-form constants.
     """
-    counts = yearly_counts(crimes)
-    # The year range is two numbers from one aggregate row.
-    span = counts.agg(F.min("year").alias("y0"), F.max("year").alias("y1")).first()
-    if span is None or span["y0"] is None:
-        return counts.sparkSession.createDataFrame(
-            [], "community string, year int, predicted_n double, trend double, observed_mean double")
-    y0, y1 = int(span["y0"]), int(span["y1"])
     m = float(y1 - y0 + 1)
-    # Closed-form sums of x = year - y0 over the whole range, zero-count years included.
     sx = m * (m - 1) / 2.0
     sxx = (m - 1) * m * (2 * m - 1) / 6.0
-    per_community = counts.groupBy("community").agg(
+    in_range = counts.filter(F.col("year").between(y0, y1))
+    per_community = in_range.groupBy("community").agg(
         F.sum("n").cast("double").alias("sy"),
         F.sum((F.col("year") - y0).cast("double") * F.col("n")).alias("sxy"))
     denominator = m * sxx - sx * sx
     slope = ((F.lit(m) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(denominator)
              if denominator > 0 else F.lit(0.0))
-    intercept = (F.col("sy") - F.col("trend") * F.lit(sx)) / F.lit(m)
     fitted = per_community.select("community", "sy", slope.alias("trend"))
-    ahead = fitted.select("community", "trend", intercept.alias("intercept"),
-                          (F.col("sy") / F.lit(m)).alias("observed_mean"),
-                          F.explode(F.sequence(F.lit(y1 + 1), F.lit(y1 + horizon))).alias("year"))
+    return fitted.select("community", "trend", ((F.col("sy") - F.col("trend") * F.lit(sx)) / F.lit(m)).alias("intercept"),
+                         (F.col("sy") / F.lit(m)).alias("observed_mean"))
+
+
+def crime_rate_forecast(crimes: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Per community: a fitted trend and predicted counts for the ``horizon`` years after the last.
+
+    Columns: ``community`` (text of the number), ``year``, ``predicted_n``
+    (never below 0), ``trend`` (incidents per year), ``observed_mean`` and
+    ``backtest_error``: the absolute error of predicting the last observed
+    year from a fit on the years before it (null with fewer than three years).
+    """
+    # The yearly counts (communities x years, small) are checkpointed to the
+    # shared folder once; the span, both fits and the held-out year read them
+    # instead of scanning the incident table again.
+    work_dir(crimes.sparkSession)
+    counts = yearly_counts(crimes).checkpoint(eager=True)
+    # The year range is two numbers from one aggregate row.
+    span = counts.agg(F.min("year").alias("y0"), F.max("year").alias("y1")).first()
+    if span is None or span["y0"] is None:
+        return counts.sparkSession.createDataFrame(
+            [], "community string, year int, predicted_n double, trend double, observed_mean double, "
+                "backtest_error double")
+    y0, y1 = int(span["y0"]), int(span["y1"])
+    fitted = _fit(counts, y0, y1)
+    if y1 - y0 >= 2:
+        earlier = _fit(counts, y0, y1 - 1).select(
+            "community", (F.col("intercept") + F.col("trend") * F.lit(float(y1 - y0))).alias("_held_out"))
+        actual = counts.filter(F.col("year") == y1).select("community", F.col("n").alias("_actual"))
+        error = F.abs(F.greatest(F.lit(0.0), F.col("_held_out")) - F.coalesce(F.col("_actual"), F.lit(0)))
+        fitted = (fitted.join(earlier, "community", "left").join(actual, "community", "left")
+                  .withColumn("backtest_error", error).drop("_held_out", "_actual"))
+    else:
+        fitted = fitted.withColumn("backtest_error", F.lit(None).cast("double"))
+    ahead = fitted.withColumn("year", F.explode(F.sequence(F.lit(y1 + 1), F.lit(y1 + horizon))))
     prediction = F.greatest(F.lit(0.0), F.col("intercept") + F.col("trend") * (F.col("year") - y0))
     return ahead.select(F.col("community").cast("string").alias("community"), "year",
-                        prediction.alias("predicted_n"), "trend", "observed_mean")
+                        prediction.alias("predicted_n"), "trend", "observed_mean", "backtest_error")

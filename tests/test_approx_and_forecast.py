@@ -61,3 +61,7 @@ def test_forecast_matches_polyfit(spark):
             assert abs(trend - slope) < 1e-9
             assert abs(predicted - max(0.0, intercept + slope * (year - 2010))) < 1e-9
     assert {k[0] for k in got} == {"5", "7"}
+    errors = {r["community"]: r["backtest_error"] for r in crime_rate_forecast(crimes, 1).collect()}
+    for community, counts in [("5", [10, 12, 0, 16]), ("7", [3, 3, 4, 6])]:
+        slope, intercept = np.polyfit(np.array([0, 1, 2]), np.array(counts[:3], dtype=float), 1)
+        assert abs(errors[community] - abs(max(0.0, intercept + slope * 3) - counts[3])) < 1e-9
