@@ -63,9 +63,11 @@ def test_outputs_cover_every_line_once(spark, scratch, sf01):
     assert len(keys) == len(set(keys))
 
 
-def test_upsert_equals_brute_force_and_is_idempotent(spark, scratch, sf01):
-    crimes = read_table(spark, sf01, "crimes")
-    lines = read_table(spark, sf01, "crime_lines")
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_upsert_equals_brute_force_and_is_idempotent(spark, scratch, which):
+    tables = f"{data_root()}/{which}"
+    crimes = read_table(spark, tables, "crimes")
+    lines = read_table(spark, tables, "crime_lines")
     result = {r["id"]: (r["primary_type"], r["year"]) for r in
               upsert_crime_updates(spark, crimes, lines, f"{scratch}/k").collect()}
     expected = {r["id"]: (r["primary_type"], r["year"]) for r in keyed_crimes(crimes).collect()}
