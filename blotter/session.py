@@ -64,11 +64,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     A cluster names it in ``spark.checkpoint.dir``; it is read from the
-    session.  Only when it is unset (a local run or a test) is a fresh
-    folder made and registered as the checkpoint folder.
+    session.  Only a local session (a local run or a test) with the setting
+    unset gets a fresh temporary folder; on a cluster an unset setting is an
+    error, since a machine-local folder is not shared.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
+                               "a machine-local folder would not survive losing this machine")
         configured = tempfile.mkdtemp(prefix="blotter-work-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     if spark.sparkContext.getCheckpointDir() is None:
