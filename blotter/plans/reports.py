@@ -18,7 +18,7 @@ from blotter.operators.aggregate import bottom_k, top_k
 from blotter.plans import crimes as C
 from blotter.sinks.files import (overwrite_directory, read_excel_csv, read_tsv, single_ordered,
                                  write_excel_csv, write_single_file, write_tsv)
-from blotter.sources.text import create_external_table
+from blotter.sources.text import INCIDENT_CSV_OPTIONS, create_external_table
 from blotter.sources.tables import CRIMES_SCHEMA
 
 
@@ -137,7 +137,7 @@ def top_communities_from_files(spark: SparkSession, incident_files: str, out_fil
     The result goes to one ordered tab-separated file and replaces
     ``out_dir`` with Ctrl-A separated lines (null written ``\\N``).
     """
-    options = {"header": "false", "quote": '"', "escape": '"'} if fmt == "csv" else {}
+    options = INCIDENT_CSV_OPTIONS if fmt == "csv" else {}
     create_external_table(spark, table, CRIMES_SCHEMA, incident_files, fmt=fmt, **options)
     result = spark.sql(TOP_COMMUNITIES_QUERY.format(table=table, k=int(k)))
     write_single_file(result, out_file, F.col("n").desc(), F.col("community").asc_nulls_first())

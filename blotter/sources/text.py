@@ -17,15 +17,25 @@ from blotter.functions.text import client_address, double_or_zero
 from blotter.sources.tables import CRIMES_SCHEMA
 
 
+# The incident export format: comma-separated, fields with a comma or quote
+# quoted with the quote doubled, an empty field for null, no header.
+INCIDENT_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "", "header": "false"}
+
+
 def read_crimes(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Comma-separated incident files into the 21 string columns.
 
     Quoted fields may hold commas; a doubled quote inside quotes is one
     quote.  An empty field is null.  Short lines are padded with nulls.
     """
-    return (spark.read.schema(CRIMES_SCHEMA)
-            .option("header", header).option("quote", '"').option("escape", '"')
-            .option("mode", "PERMISSIVE").csv(path))
+    return (spark.read.schema(CRIMES_SCHEMA).options(**INCIDENT_CSV_OPTIONS)
+            .option("header", header).option("mode", "PERMISSIVE").csv(path))
+
+
+def write_crimes(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write incident rows in the export format that :func:`read_crimes` reads."""
+    (df.write.mode(mode).options(**INCIDENT_CSV_OPTIONS)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def create_external_table(spark: SparkSession, name: str, schema: T.StructType, path: str,

@@ -12,7 +12,7 @@ from blotter.plans.clustering import export_feature_matrix
 from blotter.sinks.runs import current_run
 from blotter.sinks.files import overwrite_directory, read_tsv, write_excel_csv, write_single_file, write_tsv
 from blotter.sources.tables import read_table
-from blotter.sources.text import read_crimes, read_delimited, read_regex, read_semicolon_csv
+from blotter.sources.text import read_crimes, read_delimited, read_regex, read_semicolon_csv, write_crimes
 from tests.conftest import assert_same_rows, duck_over
 from tests.edge_rows import EDGE_CSV
 
@@ -67,12 +67,28 @@ def test_single_file_pairs_and_ctrl_a_directory(spark, scratch):
 
 def test_top_communities_over_csv_files(spark, scratch, sf01):
     crimes = read_table(spark, sf01, "crimes")
-    write_excel_csv(crimes, f"{scratch}/files")
+    write_crimes(crimes, f"{scratch}/files")
     result = reports.top_communities_from_files(spark, f"{scratch}/files", f"{scratch}/one", f"{scratch}/dir")
     assert_same_rows(result, duck_over(sf01), C.TOP_COMMUNITIES_SQL)
     assert len(_text(f"{scratch}/one")[1]) == 1
 
 
+def test_incident_csv_round_trip_keeps_nulls_and_quotes(spark, scratch, odd):
+    crimes = read_table(spark, odd, "crimes")
+    write_crimes(crimes, f"{scratch}/files")
+    back = read_crimes(spark, f"{scratch}/files")
+    # Empty texts, if any, read back as null: the export has one empty field for both.
+    def normalize(df):
+        rows = [tuple(None if v == "" else v for v in r) for r in df.collect()]
+        return sorted(rows, key=lambda t: tuple((v is None, v or "") for v in t))
+    assert normalize(back) == normalize(crimes)
+    k = 100
+    top = reports.top_communities_from_files(spark, f"{scratch}/files", f"{scratch}/one", f"{scratch}/dir", k=k)
+    # Both are in rank order: the written file is one ordered file.
+    assert [tuple(r) for r in top.collect()] == [tuple(r) for r in C.top_communities(crimes, k=k).collect()]
+    assert any(r[0] is None for r in top.collect())
+
+
 def test_year_arrest_file(spark, scratch):
     from tests.edge_rows import edge_crimes
     counts = reports.year_arrest_file(edge_crimes(spark), f"{scratch}/f")
