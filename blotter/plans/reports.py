@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from blotter.operators.aggregate import bottom_k, top_k
 from blotter.plans import crimes as C
+from blotter.session import work_dir
 from blotter.sinks.files import (overwrite_directory, read_excel_csv, read_tsv, single_ordered,
                                  write_excel_csv, write_single_file, write_tsv)
 from blotter.sources.text import INCIDENT_CSV_OPTIONS, create_external_table
@@ -113,8 +114,13 @@ def blocks_in_community_report(spark: SparkSession, crimes: DataFrame, out_path:
 
 
 def year_arrest_file(crimes: DataFrame, out_path: str) -> DataFrame:
-    """Counts per (year, arrest), also written as one file of ``(year_arrest,count)`` lines."""
-    counts = C.crimes_by_year_arrest(crimes)
+    """Counts per (year, arrest), also written as one file of ``(year_arrest,count)`` lines.
+
+    The counts are checkpointed to the shared folder first, so the file and
+    the returned rows come from one scan.
+    """
+    work_dir(crimes.sparkSession)
+    counts = C.crimes_by_year_arrest(crimes).checkpoint(eager=True)
     label = F.concat_ws("_", F.coalesce("year", F.lit("null")), F.coalesce("arrest", F.lit("null")))
     write_single_file(counts.select(label.alias("label"), "n"), out_path, "label", style="pairs")
     return counts
@@ -141,5 +147,7 @@ def top_communities_from_files(spark: SparkSession, incident_files: str, out_fil
     create_external_table(spark, table, CRIMES_SCHEMA, incident_files, fmt=fmt, **options)
     result = spark.sql(TOP_COMMUNITIES_QUERY.format(table=table, k=int(k)))
     write_single_file(result, out_file, F.col("n").desc(), F.col("community").asc_nulls_first())
-    overwrite_directory(spark, result, out_dir)
-    return read_tsv(spark, out_file, _counts_schema("community"))
+    # The export is cut from the written file, so the incident files are scanned once.
+    written = read_tsv(spark, out_file, _counts_schema("community"))
+    overwrite_directory(spark, written, out_dir)
+    return written
