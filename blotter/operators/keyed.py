@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import fs
+from blotter.session import work_dir
 
 _VERSION = re.compile(r"^version=(\d{8})-([0-9a-f]+)$")
 
@@ -81,6 +82,10 @@ def upsert_keyed(spark: SparkSession, updates: DataFrame, table: str, keys: list
     the updates alone.  Keys match null-safely.  The result is written as
     the next version; the previous one stays readable until it is done.
     """
+    # The updates feed both the anti-join and the union; checkpointing them to
+    # the shared folder computes them once and cuts their lineage.
+    work_dir(spark)
+    updates = updates.checkpoint(eager=True)
     current = latest_version(spark, table)
     if current is None:
         return write_next_version(spark, updates, table)
