@@ -34,19 +34,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Full paths of the data files directly under ``path`` ending in ``suffix``."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = str(status.getPath().getName())
-        if status.isFile() and name.endswith(suffix) and not name.startswith(("_", ".")):
-            out.append(str(status.getPath()))
-    return sorted(out)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a manifest), replacing it if present."""
     fs, hpath = _fs_and_path(spark, path)
