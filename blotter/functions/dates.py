@@ -74,20 +74,61 @@ def date_parts(text) -> Column:
                   F.struct(*[F.regexp_extract(t, DATE_TIME_PATTERN, i + 1).alias(n) for i, n in enumerate(names)]))
 
 
-def month_name(text) -> Column:
-    """``Jan``..``Dec`` for a month token 1-12 (one leading zero allowed), else ``Invalid month``."""
-    token = date_time_token(text, 1)
+# -- rules on tokens ---------------------------------------------------------
+#
+# Each rule takes token columns (text as written, null when the text had no
+# match) and is shared by the column functions and the staged transforms.
+
+def _month_rule(month_token: Column) -> Column:
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    return (F.when(token.isNull(), F.lit(None).cast("string"))
-            .when(token.rlike(MONTH_TOKEN_PATTERN),
-                  F.element_at(months, token.cast("int")))
+    return (F.when(month_token.isNull(), F.lit(None).cast("string"))
+            .when(month_token.rlike(MONTH_TOKEN_PATTERN), F.element_at(months, month_token.cast("int")))
             .otherwise(F.lit(INVALID_MONTH)))
 
 
+def _full_year_rule(year_token: Column) -> Column:
+    return F.when(F.length(year_token) == 2, F.concat(F.lit("20"), year_token)).otherwise(year_token)
+
+
+def _hour24_rule(hour: Column, meridiem_token: Column) -> Column:
+    meridiem = F.upper(meridiem_token)
+    return (F.when(meridiem == "AM", hour % 12)
+            .when(meridiem == "PM", hour % 12 + 12)
+            .otherwise(hour))
+
+
+def _hour_bucket_rule(hour_token: Column, meridiem_token: Column, hour24: Column) -> Column:
+    plain = F.concat(hour_token, F.lit("-"), (hour_token.try_cast("int") + 1).cast("string"))
+    converted = F.concat(hour24.cast("string"), F.lit("-"), (hour24 + 1).cast("string"))
+    return F.when(meridiem_token == "", plain).otherwise(converted)
+
+
+def _year_number(year_text: Column) -> Column:
+    """The year as a number: a two-digit year means 20yy."""
+    year = year_text.try_cast("int")
+    return F.when(F.length(year_text) == 2, year + 2000).otherwise(year)
+
+
+def _lenient_date(month: Column, day: Column, year: Column) -> Column:
+    """make_date with roll-over of month and day; null outside the supported range."""
+    usable = year.between(MIN_YEAR, MAX_YEAR) & (month <= MAX_MONTH_TOKEN) & (day <= MAX_DAY_TOKEN)
+    return F.when(usable, F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1))
+
+
+def _moment_rule(day: Column, hour24: Column, minute: Column) -> Column:
+    return F.unix_date(day).cast("bigint") * 1440 + hour24 * 60 + minute
+
+
+# -- column functions ----------------------------------------------------------
+
+def month_name(text) -> Column:
+    """``Jan``..``Dec`` for a month token 1-12 (one leading zero allowed), else ``Invalid month``."""
+    return _month_rule(date_time_token(text, 1))
+
+
 def full_year(text) -> Column:
     """The year token with ``20`` in front when it has two digits, otherwise as written."""
-    token = date_time_token(text, 3)
-    return F.when(F.length(token) == 2, F.concat(F.lit("20"), token)).otherwise(token)
+    return _full_year_rule(date_time_token(text, 3))
 
 
 def hour_bucket(text) -> Column:
@@ -97,23 +138,9 @@ def hour_bucket(text) -> Column:
     labels); when ``AM``/``PM`` follows the time the hour is first made
     24-hour and unpadded (12 AM is 0, 1 PM is 13).
     """
-    hour_text = date_time_token(text, 4)
-    meridiem = F.upper(date_time_token(text, 6))
-    hour = hour_text.try_cast("int")
-    hour24 = (F.when(meridiem == "AM", hour % 12)
-              .when(meridiem == "PM", hour % 12 + 12))
-    plain = F.concat(hour_text, F.lit("-"), (hour + 1).cast("string"))
-    converted = F.concat(hour24.cast("string"), F.lit("-"), (hour24 + 1).cast("string"))
-    return F.when(meridiem == "", plain).otherwise(converted)
-
-
-def _lenient_date(month: Column, day: Column, year: Column, year_text: Column) -> Column:
-    """make_date with roll-over of month and day; null outside the supported range."""
-    year_full = F.when(F.length(year_text) == 2, year + 2000).otherwise(year)
-    usable = (year_full.between(MIN_YEAR, MAX_YEAR)
-              & (month <= MAX_MONTH_TOKEN) & (day <= MAX_DAY_TOKEN))
-    first = F.make_date(year_full, F.lit(1), F.lit(1))
-    return F.when(usable, F.date_add(F.add_months(first, month - 1), day - 1))
+    hour_token, meridiem_token = date_time_token(text, 4), date_time_token(text, 6)
+    return _hour_bucket_rule(hour_token, meridiem_token,
+                             _hour24_rule(hour_token.try_cast("int"), meridiem_token))
 
 
 def has_three_numbers(text) -> Column:
@@ -125,11 +152,9 @@ def incident_day(text) -> Column:
     """The day named by the text before the first space, read leniently (see module doc)."""
     head = F.substring_index(_col(text), " ", 1)
     parts = F.split(head, "/")
-    month = F.get(parts, 0).try_cast("int")
-    day = F.get(parts, 1).try_cast("int")
-    year_text = F.get(parts, 2)
-    year = year_text.try_cast("int")
-    return F.when(head.rlike(DAY_PATTERN), _lenient_date(month, day, year, year_text))
+    return F.when(head.rlike(DAY_PATTERN),
+                  _lenient_date(F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"),
+                                _year_number(F.get(parts, 2))))
 
 
 def weekday_name(day) -> Column:
@@ -152,17 +177,10 @@ def moment_key(text) -> Column:
     as 20yy) and then hour:minute with AM/PM honoured.  Null when the text
     has no date-time, so such rows sort lowest.
     """
-    year_text = date_time_token(text, 3)
-    day = _lenient_date(date_time_token(text, 1).try_cast("int"),
-                        date_time_token(text, 2).try_cast("int"),
-                        year_text.try_cast("int"), year_text)
-    hour = date_time_token(text, 4).try_cast("bigint")
-    minute = date_time_token(text, 5).try_cast("bigint")
-    meridiem = F.upper(date_time_token(text, 6))
-    hour24 = (F.when(meridiem == "AM", hour % 12)
-              .when(meridiem == "PM", hour % 12 + 12)
-              .otherwise(hour))
-    return F.unix_date(day).cast("bigint") * 1440 + hour24 * 60 + minute
+    day = _lenient_date(date_time_token(text, 1).try_cast("int"), date_time_token(text, 2).try_cast("int"),
+                        _year_number(date_time_token(text, 3)))
+    hour24 = _hour24_rule(date_time_token(text, 4).try_cast("bigint"), date_time_token(text, 6))
+    return _moment_rule(day, hour24, date_time_token(text, 5).try_cast("bigint"))
 
 
 # -- staged transforms ---------------------------------------------------------
@@ -190,58 +208,41 @@ def with_date_time_fields(df: DataFrame, text: str, *, month: str | None = None,
     :func:`hour_bucket` and :func:`moment_key`); all are null without a match.
     """
     key = f"{text}_dt"
-    wanted = {"month": month, "full_year": full_year, "hour_bucket": hour_bucket, "moment": moment}
-    needs = set()
-    if month:
-        needs |= {1}
+    needs = {1}  # token 1 is non-empty exactly when the pattern matched
     if full_year:
         needs |= {3}
     if hour_bucket:
         needs |= {4, 6}
     if moment:
-        needs |= {1, 2, 3, 4, 5, 6}
-    needs |= {1}  # token 1 is non-empty exactly when the pattern matched
+        needs |= {2, 3, 4, 5, 6}
+    raw = {i: _tmp(key, f"raw_{_TOKEN_NAMES[i - 1]}") for i in needs}
     tok = {i: _tmp(key, _TOKEN_NAMES[i - 1]) for i in needs}
-    staged = df.withColumns({tok[i]: F.regexp_extract(F.col(text), DATE_TIME_PATTERN, i) for i in sorted(needs)})
-    matched = F.col(tok[1]).isNotNull() & (F.col(tok[1]) != "")
+    # Stage 1: one regex evaluation per token ("" when the text has no match).
+    staged = df.withColumns({raw[i]: F.regexp_extract(F.col(text), DATE_TIME_PATTERN, i) for i in sorted(needs)})
+    # Stage 2: tokens as the column functions see them (null without a match), and numbers.
+    matched = F.col(raw[1]) != ""
+    staged = staged.withColumns({tok[i]: F.when(matched, F.col(raw[i])) for i in sorted(needs)})
+    t = {i: F.col(tok[i]) for i in needs}
     numbers = {}
     if hour_bucket or moment:
-        hour = F.col(tok[4]).try_cast("int")
-        meridiem = F.upper(F.col(tok[6]))
-        numbers[_tmp(key, "hour24")] = F.when(
-            matched, F.when(meridiem == "AM", hour % 12).when(meridiem == "PM", hour % 12 + 12).otherwise(hour))
+        numbers[_tmp(key, "hour24")] = _hour24_rule(t[4].try_cast("bigint"), t[6])
     if moment:
-        numbers[_tmp(key, "m")] = F.col(tok[1]).try_cast("int")
-        numbers[_tmp(key, "d")] = F.col(tok[2]).try_cast("int")
-        numbers[_tmp(key, "y")] = F.when(F.length(F.col(tok[3])) == 2, F.col(tok[3]).try_cast("int") + 2000) \
-            .otherwise(F.col(tok[3]).try_cast("int"))
-        numbers[_tmp(key, "min")] = F.col(tok[5]).try_cast("bigint")
+        numbers[_tmp(key, "day")] = _lenient_date(t[1].try_cast("int"), t[2].try_cast("int"), _year_number(t[3]))
     if numbers:
         staged = staged.withColumns(numbers)
+    # Stage 3: the fields, by the same rules as the column functions.
     outputs = {}
     if month:
-        months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-        t = F.col(tok[1])
-        outputs[month] = (F.when(~matched, F.lit(None).cast("string"))
-                          .when(t.rlike(MONTH_TOKEN_PATTERN), F.element_at(months, t.cast("int")))
-                          .otherwise(F.lit(INVALID_MONTH)))
+        outputs[month] = _month_rule(t[1])
     if full_year:
-        t = F.col(tok[3])
-        outputs[full_year] = F.when(matched, F.when(F.length(t) == 2, F.concat(F.lit("20"), t)).otherwise(t))
+        outputs[full_year] = _full_year_rule(t[3])
     if hour_bucket:
-        h24 = F.col(_tmp(key, "hour24"))
-        plain = F.concat(F.col(tok[4]), F.lit("-"), (F.col(tok[4]).try_cast("int") + 1).cast("string"))
-        converted = F.concat(h24.cast("string"), F.lit("-"), (h24 + 1).cast("string"))
-        outputs[hour_bucket] = F.when(matched, F.when(F.col(tok[6]) == "", plain).otherwise(converted))
+        outputs[hour_bucket] = _hour_bucket_rule(t[4], t[6], F.col(_tmp(key, "hour24")))
     if moment:
-        y, m, d = (F.col(_tmp(key, k)) for k in ("y", "m", "d"))
-        usable = matched & y.between(MIN_YEAR, MAX_YEAR) & (m <= MAX_MONTH_TOKEN) & (d <= MAX_DAY_TOKEN)
-        day = F.when(usable, F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1))
-        outputs[moment] = (F.unix_date(day).cast("bigint") * 1440 + F.col(_tmp(key, "hour24")) * 60
-                           + F.col(_tmp(key, "min")))
+        outputs[moment] = _moment_rule(F.col(_tmp(key, "day")), F.col(_tmp(key, "hour24")),
+                                       t[5].try_cast("bigint"))
     staged = staged.withColumns(outputs)
-    drop = [c for c in staged.columns if c.startswith(f"__{key}__")]
-    return staged.drop(*drop)
+    return staged.drop(*[c for c in staged.columns if c.startswith(f"__{key}__")])
 
 
 def with_incident_day(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -250,16 +251,9 @@ def with_incident_day(df: DataFrame, text: str, out: str) -> DataFrame:
     head = F.substring_index(F.col(text), " ", 1)
     staged = df.withColumn(parts, F.when(head.rlike(DAY_PATTERN), F.split(head, "/")))
     p = F.col(parts)
-    # The pattern admits at most nine digits per part, so the casts always fit an int.
-    staged = staged.withColumns({
-        _tmp(out, "m"): p[0].cast("int"),
-        _tmp(out, "d"): p[1].cast("int"),
-        _tmp(out, "y"): F.when(F.length(p[2]) == 2, p[2].cast("int") + 2000).otherwise(p[2].cast("int")),
-    })
-    y, m, d = (F.col(_tmp(out, k)) for k in ("y", "m", "d"))
-    usable = y.between(MIN_YEAR, MAX_YEAR) & (m <= MAX_MONTH_TOKEN) & (d <= MAX_DAY_TOKEN)
-    staged = staged.withColumn(out, F.when(usable, F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)),
-                                                                            m - 1), d - 1)))
+    staged = staged.withColumns({_tmp(out, "m"): p[0].try_cast("int"), _tmp(out, "d"): p[1].try_cast("int"),
+                                 _tmp(out, "y"): _year_number(p[2])})
+    staged = staged.withColumn(out, _lenient_date(*(F.col(_tmp(out, k)) for k in ("m", "d", "y"))))
     return staged.drop(parts, _tmp(out, "m"), _tmp(out, "d"), _tmp(out, "y"))
 
 
