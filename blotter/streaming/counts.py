@@ -14,6 +14,7 @@ state is bounded by the number of keys (years, days, clients), not by rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from blotter.fs import stream_source_path
@@ -32,12 +33,19 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(stream_source_path(spark, path))
 
 
+def _start(counts: DataFrame, mode: str, checkpoint: str, out_dir: str, name: str,
+           every: str | None = None) -> StreamingQuery:
+    """Start the query: with ``every`` (such as ``"1 minute"``) it keeps running on that
+    interval; without it, it processes the input available now and stops."""
+    writer = (counts.writeStream.outputMode(mode).queryName(name)
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id)))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def _run(counts: DataFrame, mode: str, checkpoint: str, out_dir: str, name: str) -> None:
-    query = (counts.writeStream.outputMode(mode).queryName(name)
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _start(counts, mode, checkpoint, out_dir, name).awaitTermination()
 
 
 def crimes_by_year_stream(lines: DataFrame) -> DataFrame:
@@ -45,6 +53,13 @@ def crimes_by_year_stream(lines: DataFrame) -> DataFrame:
     return good_rows(parse_crime_lines(lines)).groupBy("year").agg(F.count(F.lit(1)).alias("n"))
 
 
+def start_crimes_by_year(spark: SparkSession, lines_path: str, checkpoint: str, out_dir: str,
+                         every: str = "1 minute") -> StreamingQuery:
+    """Keep counting extract lines per year as files arrive; read results with :func:`latest_snapshot`."""
+    lines = read_stream(spark, lines_path, CRIME_LINES_SCHEMA)
+    return _start(crimes_by_year_stream(lines), "complete", checkpoint, out_dir, "crimes_by_year", every)
+
+
 def run_crimes_by_year(spark: SparkSession, lines_path: str, checkpoint: str, out_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every available extract file, publish the full counts after each batch, return the latest."""
@@ -58,6 +73,13 @@ def requests_by_ip_stream(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
+def start_requests_by_ip(spark: SparkSession, log_path: str, checkpoint: str, out_dir: str,
+                         every: str = "1 minute") -> StreamingQuery:
+    """Keep counting log lines per client as files arrive; read results with :func:`latest_per_key`."""
+    log = read_stream(spark, log_path, ACCESS_LOG_SCHEMA)
+    return _start(requests_by_ip_stream(log), "update", checkpoint, out_dir, "requests_by_ip", every)
+
+
 def run_requests_by_ip(spark: SparkSession, log_path: str, checkpoint: str, out_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running requests per client; publishes changed clients after each batch."""
@@ -72,6 +94,13 @@ def daily_counts_stream(crimes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
+def start_daily_counts(spark: SparkSession, crimes_path: str, checkpoint: str, out_dir: str,
+                       every: str = "1 minute") -> StreamingQuery:
+    """Keep counting incidents per incident day as files arrive; read results with :func:`latest_per_key`."""
+    crimes = read_stream(spark, crimes_path, CRIMES_SCHEMA)
+    return _start(daily_counts_stream(crimes), "update", checkpoint, out_dir, "daily_counts", every)
+
+
 def run_daily_counts(spark: SparkSession, crimes_path: str, checkpoint: str, out_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Running incidents per incident day, late rows included; publishes changed days per batch."""

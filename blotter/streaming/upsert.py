@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from blotter.operators.aggregate import latest_by_key
@@ -56,6 +57,16 @@ def merge_batch(spark: SparkSession, lines: DataFrame, table: str, quarantine_di
     parsed.unpersist()
 
 
+def start_crime_upsert(spark: SparkSession, crimes: DataFrame, lines_path: str, table: str,
+                       checkpoint: str, quarantine_dir: str, every: str = "1 minute") -> StreamingQuery:
+    """Keep merging extract files into the keyed table as they arrive, every ``every``."""
+    ensure_stream_table(spark, crimes, table)
+    lines = read_stream(spark, lines_path, CRIME_LINES_SCHEMA)
+    return (lines.writeStream.queryName("crime_upsert").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, table, quarantine_dir, batch_id))
+            .trigger(processingTime=every).start())
+
+
 def run_crime_upsert(spark: SparkSession, crimes: DataFrame, lines_path: str, table: str,
                      checkpoint: str, quarantine_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:

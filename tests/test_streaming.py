@@ -86,3 +86,33 @@ def test_readers_skip_unfinished_attempts(spark, scratch):
     os.makedirs(f"{out}/batch=000000000002/attempt=dead/_temporary")
     assert sorted(tuple(r) for r in latest_snapshot(spark, out, ["k", "n"]).collect()) == [("a", 2)]
     assert sorted(tuple(r) for r in latest_per_key(spark, out, ["k"], ["n"]).collect()) == [("a", 2), ("b", 1)]
+
+
+def test_continuous_queries_keep_running_and_agree_with_batch(spark, scratch, sf01):
+    from blotter.streaming.counts import start_requests_by_ip
+    from blotter.streaming.publish import latest_per_key
+    from blotter.streaming.upsert import start_crime_upsert
+    split_in_chunks(f"{sf01}/access_log.parquet", f"{scratch}/log", 3, upto=1)
+    query = start_requests_by_ip(spark, f"{scratch}/log", f"{scratch}/ckpt", f"{scratch}/out", every="1 second")
+    try:
+        query.processAllAvailable()
+        split_in_chunks(f"{sf01}/access_log.parquet", f"{scratch}/log", 3)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    final = latest_per_key(spark, f"{scratch}/out", ["ip_address"], ["n"])
+    assert as_dict(final, "ip_address") == as_dict(requests_by_ip(read_table(spark, sf01, "access_log")), "ip_address")
+    crimes = read_table(spark, sf01, "crimes")
+    split_in_chunks(f"{sf01}/crime_lines.parquet", f"{scratch}/lines", 2)
+    upsert = start_crime_upsert(spark, crimes, f"{scratch}/lines", f"{scratch}/table", f"{scratch}/uckpt",
+                                f"{scratch}/quarantine", every="1 second")
+    try:
+        upsert.processAllAvailable()
+    finally:
+        upsert.stop()
+    from blotter.operators.keyed import read_keyed
+    streamed = sorted(tuple(r) for r in read_keyed(spark, f"{scratch}/table", ["id", "primary_type", "year"]).collect())
+    batch = sorted(tuple(r) for r in upsert_crime_updates(
+        spark, crimes, read_table(spark, sf01, "crime_lines"), f"{scratch}/batch_table").collect())
+    assert streamed == batch
