@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from blotter.fs import stream_source_path
 from blotter.functions.dates import with_incident_day
 from blotter.functions.text import client_address
+from blotter.plans import sql_parts as S
 from blotter.sources.crime_lines import good_rows, parse_crime_lines
 from blotter.sources.tables import ACCESS_LOG_SCHEMA, CRIME_LINES_SCHEMA, CRIMES_SCHEMA
 from blotter.streaming.publish import latest_per_key, latest_snapshot, write_batch
@@ -101,6 +102,10 @@ def start_daily_counts(spark: SparkSession, crimes_path: str, checkpoint: str, o
     return _start(daily_counts_stream(crimes), "update", checkpoint, out_dir, "daily_counts", every)
 
 
+DAILY_COUNTS_SQL = (f"SELECT {S.incident_day('crime_date')} AS incident_date, count(*) AS n FROM crimes "
+                    f"WHERE {S.incident_day('crime_date')} IS NOT NULL GROUP BY 1")
+
+
 def run_daily_counts(spark: SparkSession, crimes_path: str, checkpoint: str, out_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Running incidents per incident day, late rows included; publishes changed days per batch."""

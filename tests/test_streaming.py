@@ -116,3 +116,15 @@ def test_continuous_queries_keep_running_and_agree_with_batch(spark, scratch, sf
     batch = sorted(tuple(r) for r in upsert_crime_updates(
         spark, crimes, read_table(spark, sf01, "crime_lines"), f"{scratch}/batch_table").collect())
     assert streamed == batch
+
+
+def test_stream_results_match_reference_sql(spark, scratch, odd):
+    from blotter.plans.weblog import REQUESTS_BY_IP_SQL
+    from blotter.streaming.counts import DAILY_COUNTS_SQL
+    from tests.conftest import assert_same_rows, duck_over
+    split_in_chunks(f"{odd}/crimes.parquet", f"{scratch}/crimes", 3)
+    daily = run_daily_counts(spark, f"{scratch}/crimes", f"{scratch}/c1", f"{scratch}/o1", 1)
+    assert_same_rows(daily, duck_over(odd), DAILY_COUNTS_SQL)
+    split_in_chunks(f"{odd}/access_log.parquet", f"{scratch}/log", 3)
+    clients = run_requests_by_ip(spark, f"{scratch}/log", f"{scratch}/c2", f"{scratch}/o2", 1)
+    assert_same_rows(clients, duck_over(odd), REQUESTS_BY_IP_SQL)
