@@ -65,7 +65,8 @@ def export_feature_matrix(spark: SparkSession, crimes: DataFrame, out_path: str)
 
 def fit_communities(crimes: DataFrame, k: int = 5, max_iter: int = 50, tol: float = 0.001) -> tuple[DataFrame, KMeansModel]:
     vectors = named_vectors(crimes)
-    return vectors, kmeans_fit(vectors, k=k, max_iter=max_iter, tol=tol)
+    seeds = seed_centers(k, len(VIOLENT_TYPES))
+    return vectors, kmeans_fit(vectors, k=k, max_iter=max_iter, tol=tol, centers=seeds)
 
 
 def kmeans_fit_communities(spark: SparkSession, crimes: DataFrame, centers_path: str, k: int = 5) -> DataFrame:
@@ -94,7 +95,7 @@ def community_clusters(spark: SparkSession, crimes: DataFrame, out_dir: str, k:
     """
     work_dir(spark)
     vectors = named_vectors(crimes).checkpoint(eager=True)
-    model = kmeans_fit(vectors, k=k)
+    model = kmeans_fit(vectors, k=k, centers=seed_centers(k, len(VIOLENT_TYPES)))
     save_clustering(vectors, model, kmeans_assign(vectors, model.centers), out_dir)
     return load_clustering(spark, out_dir)[2]
 
