@@ -218,6 +218,11 @@ def incident_counts_by_dimension(spark, tables_dir):
 
 # -- jobs that publish files -------------------------------------------------
 
+def refresh_count_reports(spark, tables_dir, out_dir=None):
+    """Block, location, community and yearly reports refreshed from one scan of the incident table."""
+    return summary.refresh_count_reports(spark, _crimes(spark, tables_dir), _out(spark, "refresh_count_reports", out_dir))
+
+
 def crimes_by_year_arrest(spark, tables_dir, out_path=None):
     """Incidents per (year, arrest flag), also written as one file of labelled counts."""
     return reports.year_arrest_file(_crimes(spark, tables_dir), _out(spark, "crimes_by_year_arrest", out_path))

@@ -23,7 +23,7 @@ from blotter.sources.text import INCIDENT_CSV_OPTIONS, create_external_table
 from blotter.sources.tables import CRIMES_SCHEMA
 
 
-def _counts_schema(key: str) -> T.StructType:
+def counts_schema(key: str) -> T.StructType:
     return T.StructType([T.StructField(key, T.StringType()), T.StructField("n", T.LongType())])
 
 
@@ -39,7 +39,7 @@ def write_reports(spark: SparkSession, counts: DataFrame, key: str, out_dir: str
     """
     write = write_excel_csv if fmt == "csv" else write_tsv
     read = read_excel_csv if fmt == "csv" else read_tsv
-    schema = _counts_schema(key)
+    schema = counts_schema(key)
     write(counts, f"{out_dir}/all")
     written = read(spark, f"{out_dir}/all", schema)
     parts = [written.withColumn("report", F.lit("all"))]
@@ -148,6 +148,6 @@ def top_communities_from_files(spark: SparkSession, incident_files: str, out_fil
     result = spark.sql(TOP_COMMUNITIES_QUERY.format(table=table, k=int(k)))
     write_single_file(result, out_file, F.col("n").desc(), F.col("community").asc_nulls_first())
     # The export is cut from the written file, so the incident files are scanned once.
-    written = read_tsv(spark, out_file, _counts_schema("community"))
+    written = read_tsv(spark, out_file, counts_schema("community"))
     overwrite_directory(spark, written, out_dir)
     return written

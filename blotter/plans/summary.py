@@ -14,9 +14,16 @@ all rows, rows with an id, and rows with a location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.aggregate import top_k
+from blotter.plans.crimes import CRIMES_BY_YEAR_SQL, TOP_COMMUNITIES_SQL
+from blotter.plans.reports import BLOCK_REPORTS_SQL, LOCATION_REPORTS_SQL, counts_schema, write_reports
+from blotter.sinks.files import read_tsv, write_single_file
+
 # Grouping sets, named by the dimension they count; year and arrest go together.
 DIMENSIONS = {
     "year": ["year"],
@@ -69,3 +76,47 @@ UNION ALL SELECT 'primary_type', primary_type, NULL, count(*), count(id), count(
           GROUP BY primary_type
 UNION ALL SELECT 'year_arrest', year, arrest, count(*), count(id), count(location_desc) FROM crimes GROUP BY year, arrest
 """
+
+
+def refresh_count_reports(spark: SparkSession, crimes: DataFrame, out_dir: str) -> DataFrame:
+    """Refresh the block, location, community and yearly count reports from one scan.
+
+    The one-scan summary is written once as a table under ``out_dir``; every
+    report is cut from that table: blocks as full, top-20 and bottom-20 CSV
+    reports, locations as full, top-10 and bottom-11 tab-separated reports,
+    the 20 busiest communities and the yearly counts as one ordered file
+    each.  Returns ``(family, report, key, n)`` for every row written.
+    """
+    incident_counts_by_dimension(crimes).write.mode("errorifexists").parquet(f"{out_dir}/summary")
+    summary = spark.read.parquet(f"{out_dir}/summary")
+
+    def counts(dimension: str, key: str, measure: str) -> DataFrame:
+        return summary.filter(F.col("dimension") == dimension).select(F.col("key").alias(key),
+                                                                      F.col(measure).alias("n"))
+
+    written = [
+        ("blocks", "block", write_reports(
+            spark, counts("block", "block", "n_with_id"), "block", f"{out_dir}/blocks",
+            {"top20": ("top", 20), "bottom20": ("bottom", 20)}, "csv")),
+        ("locations", "location_desc", write_reports(
+            spark, counts("location_desc", "location_desc", "n_with_location"), "location_desc",
+            f"{out_dir}/locations", {"top10": ("top", 10), "bottom11": ("bottom", 11)}, "tsv")),
+    ]
+    busiest = top_k(counts("community", "community", "n"), "n", ["community"], 20)
+    write_single_file(busiest, f"{out_dir}/communities", F.col("n").desc(), F.col("community").asc_nulls_first())
+    written.append(("communities", "community", read_tsv(spark, f"{out_dir}/communities", counts_schema("community"))
+                    .withColumn("report", F.lit("top20"))))
+    write_single_file(counts("year", "year", "n"), f"{out_dir}/years", F.col("year").asc_nulls_first())
+    written.append(("years", "year", read_tsv(spark, f"{out_dir}/years", counts_schema("year"))
+                    .withColumn("report", F.lit("all"))))
+    parts = [df.select(F.lit(family).alias("family"), "report", F.col(key).alias("key"), "n")
+             for family, key, df in written]
+    return reduce(DataFrame.unionByName, parts)
+
+
+REFRESH_COUNT_REPORTS_SQL = f"""
+SELECT 'blocks' AS family, report, block AS key, n FROM ({BLOCK_REPORTS_SQL})
+UNION ALL SELECT 'locations', report, location_desc, n FROM ({LOCATION_REPORTS_SQL})
+UNION ALL SELECT 'communities', 'top20', community, n FROM ({TOP_COMMUNITIES_SQL})
+UNION ALL SELECT 'years', 'all', year, n FROM ({CRIMES_BY_YEAR_SQL})
+"""

@@ -125,3 +125,19 @@ def test_text_sources(spark, scratch):
         f.write(EDGE_CSV)
     crimes = read_crimes(spark, f"{scratch}/c")
     assert crimes.filter(F.col("id") == "4").first()["description"] == "TRUCK, BUS"
+
+
+def test_refresh_from_one_scan_equals_the_separate_reports(spark, scratch, odd):
+    from blotter.plans.summary import refresh_count_reports
+    crimes = read_table(spark, odd, "crimes")
+    got = {}
+    for r in refresh_count_reports(spark, crimes, f"{scratch}/one").collect():
+        got.setdefault((r["family"], r["report"]), set()).add((r["key"], r["n"]))
+    blocks = reports.block_reports(spark, crimes, f"{scratch}/blocks").collect()
+    locations = reports.location_reports(spark, crimes, f"{scratch}/locations").collect()
+    for family, rows, key in (("blocks", blocks, "block"), ("locations", locations, "location_desc")):
+        for report in {r["report"] for r in rows}:
+            assert got[(family, report)] == {(r[key], r["n"]) for r in rows if r["report"] == report}
+    assert got[("communities", "top20")] == {(r["community"], r["n"]) for r in C.top_communities(crimes).collect()}
+    assert got[("years", "all")] == {(r["year"], r["n"]) for r in C.crimes_by_year(crimes).collect()}
+    assert len([f for f in os.listdir(f"{scratch}/one/years") if f.startswith("part-")]) == 1
