@@ -9,7 +9,9 @@ and a hot key costs no more than any other.
 
 The result is long: ``dimension`` names the grouping set, ``key`` and
 ``arrest`` hold its key values, and three counts serve the different jobs:
-all rows, rows with an id, and rows with a location.
+all rows, rows with an id, and rows with a location.  ``refresh_count_reports``
+writes the summary once and cuts the block, location, community and yearly
+reports from it.
 """
 
 from __future__ import annotations
