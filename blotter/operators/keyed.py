@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import fs
+from blotter.operators.aggregate import latest_by_key
 from blotter.session import work_dir
 
 _VERSION = re.compile(r"^version=(\d{8})-([0-9a-f]+)$")
@@ -68,10 +69,20 @@ def write_next_version(spark: SparkSession, df: DataFrame, table: str) -> str:
     return path
 
 
-def write_keyed(spark: SparkSession, df: DataFrame, table: str) -> str:
-    """Create a keyed table from rows that are already one per key; fail if it exists."""
+def write_keyed(spark: SparkSession, df: DataFrame, table: str, keys: list[str] | None = None,
+                order_by: list | None = None, values: list[str] | None = None) -> str:
+    """Create a keyed table; fail if it exists.
+
+    ``df`` is written as is when it already holds one row per key.  Given
+    ``keys`` and ``order_by``, it is first reduced to one row per key, the
+    row greatest in ``order_by`` winning (see ``latest_by_key``), keeping
+    ``values`` (default: every other column).
+    """
     if table_exists(spark, table):
         raise TableExistsError(f"keyed table {table} already exists")
+    if keys:
+        kept = values or [c for c in df.columns if c not in keys]
+        df = latest_by_key(df, keys, order_by or [], kept)
     return write_next_version(spark, df, table)
 
 

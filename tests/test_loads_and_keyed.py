@@ -70,3 +70,9 @@ def test_unfinished_version_is_never_read(spark, scratch):
     # A version folder without _SUCCESS stands for a write that died half-way.
     spark.createDataFrame([("9", "X", "1")], base.schema).write.parquet(f"{scratch}/k/version=00000002-dead/_temporary/x")
     assert [tuple(r) for r in read_keyed(spark, f"{scratch}/k").collect()] == [("1", "THEFT", "2014")]
+
+
+def test_write_keyed_reduces_to_one_row_per_key(spark, scratch):
+    rows = spark.createDataFrame([("1", 5, "old"), ("1", 9, "new"), ("2", 1, "only")], "id string, t int, v string")
+    write_keyed(spark, rows, f"{scratch}/k", keys=["id"], order_by=["t"], values=["v"])
+    assert sorted(tuple(r) for r in read_keyed(spark, f"{scratch}/k").collect()) == [("1", "new"), ("2", "only")]
