@@ -78,3 +78,10 @@ def test_client_address_and_day(spark):
     assert counts == {"192.0.2.1": 3, "dial": 1, "": 1, "garbage line [99/Foo/2024:": 1}
     days = {str(r["day"]): r["clients"] for r in weblog.approx_distinct_clients(log).collect()}
     assert days == {"2024-01-01": 1.0, "2024-01-02": 2.0}
+
+
+def test_staged_log_day_equals_column_form(spark, odd):
+    log = read_table(spark, odd, "access_log")
+    a = sorted(tuple(r) for r in weblog.with_log_day(log, "line", "d").select("line", "d").collect())
+    b = sorted(tuple(r) for r in log.select("line", weblog.log_day("line").alias("d")).collect())
+    assert a == b
