@@ -36,236 +36,237 @@ def _out(spark: SparkSession, name: str, given: str | None) -> str:
 
 # -- incident counts and rankings --------------------------------------------
 
-def crimes_by_year(spark, tables_dir):
+def crimes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per year value; rows with junk dates still count."""
     return C.crimes_by_year(_crimes(spark, tables_dir))
 
 
-def arrests_by_year(spark, tables_dir):
+def arrests_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents whose arrest flag is exactly TRUE, per year."""
     return C.arrests_by_year(_crimes(spark, tables_dir))
 
 
-def crimes_by_community(spark, tables_dir):
+def crimes_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per community text ('25' and '025' are different communities)."""
     return C.crimes_by_community(_crimes(spark, tables_dir))
 
 
-def crimes_by_block(spark, tables_dir):
+def crimes_by_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with a non-null id, per block."""
     return C.crimes_by_block(_crimes(spark, tables_dir))
 
 
-def top_blocks(spark, tables_dir):
+def top_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 blocks with the most incidents."""
     return C.top_blocks(_crimes(spark, tables_dir))
 
 
-def lowest_blocks(spark, tables_dir):
+def lowest_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 blocks with the fewest incidents."""
     return C.lowest_blocks(_crimes(spark, tables_dir))
 
 
-def crimes_by_location(spark, tables_dir):
+def crimes_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per kind of location; the null group is present with 0."""
     return C.crimes_by_location(_crimes(spark, tables_dir))
 
 
-def most_dangerous_locations(spark, tables_dir):
+def most_dangerous_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 kinds of location with the most incidents."""
     return C.most_dangerous_locations(_crimes(spark, tables_dir))
 
 
-def safest_locations(spark, tables_dir):
+def safest_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 11 kinds of location with the fewest incidents (the null group, with 0, takes part)."""
     return C.safest_locations(_crimes(spark, tables_dir))
 
 
-def top_theft_locations(spark, tables_dir):
+def top_theft_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 kinds of location where thefts happen most."""
     return C.top_theft_locations(_crimes(spark, tables_dir))
 
 
-def arrests_by_type(spark, tables_dir):
+def arrests_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrests per incident type (the null type group has 0)."""
     return C.arrests_by_type(_crimes(spark, tables_dir))
 
 
-def top_arrest_types(spark, tables_dir):
+def top_arrest_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 incident types with the most arrests."""
     return C.top_arrest_types(_crimes(spark, tables_dir))
 
 
-def crimes_by_type_description(spark, tables_dir):
+def crimes_by_type_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per joined 'type_description' text."""
     return C.crimes_by_type_description(_crimes(spark, tables_dir))
 
 
-def crimes_by_type_location(spark, tables_dir):
+def crimes_by_type_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per joined 'type_location' text."""
     return C.crimes_by_type_location(_crimes(spark, tables_dir))
 
 
-def types_in_year(spark, tables_dir):
+def types_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per type within 2014 (year column, exact text)."""
     return C.types_in_year(_crimes(spark, tables_dir))
 
 
-def top_types_in_year(spark, tables_dir):
+def top_types_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 most common incident types in 2014."""
     return C.top_types_in_year(_crimes(spark, tables_dir))
 
 
-def violent_crimes_by_community(spark, tables_dir):
+def violent_crimes_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arson, homicide and sexual assault incidents per (community, type)."""
     return C.violent_crimes_by_community(_crimes(spark, tables_dir))
 
 
-def block_by_year(spark, tables_dir):
+def block_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly incident counts for the block '100XX W OHARE ST'."""
     return C.block_by_year(_crimes(spark, tables_dir))
 
 
-def arrest_rate_by_year(spark, tables_dir):
+def arrest_rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents, arrests and arrest share per year."""
     return C.arrest_rate_by_year(_crimes(spark, tables_dir))
 
 
-def arrest_rate_by_type(spark, tables_dir):
+def arrest_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents, arrests and arrest share per incident type."""
     return C.arrest_rate_by_type(_crimes(spark, tables_dir))
 
 
-def crimes_by_month_year(spark, tables_dir):
+def crimes_by_month_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per month name and full year from the incident date text."""
     return C.crimes_by_month_year(_crimes(spark, tables_dir))
 
 
-def crimes_by_month(spark, tables_dir):
+def crimes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per month name across years."""
     return C.crimes_by_month(_crimes(spark, tables_dir))
 
 
-def monthly_type_trend(spark, tables_dir):
+def monthly_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per type, full year and month name."""
     return C.monthly_type_trend(_crimes(spark, tables_dir))
 
 
-def type_by_month_in_year(spark, tables_dir):
+def type_by_month_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly counts of CRIMINAL DAMAGE incidents in 2014."""
     return C.type_by_month_in_year(_crimes(spark, tables_dir))
 
 
-def block_by_month(spark, tables_dir):
+def block_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly incident counts for the block '100XX W OHARE ST'."""
     return C.block_by_month(_crimes(spark, tables_dir))
 
 
-def crimes_by_hour(spark, tables_dir):
+def crimes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per hour label of the day ('9-10' and '09-10' stay apart)."""
     return C.crimes_by_hour(_crimes(spark, tables_dir))
 
 
-def type_by_hour(spark, tables_dir):
+def type_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MOTOR VEHICLE THEFT incidents per hour label."""
     return C.type_by_hour(_crimes(spark, tables_dir))
 
 
-def crimes_by_weekday(spark, tables_dir):
+def crimes_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per weekday of the leniently read incident day."""
     return C.crimes_by_weekday(_crimes(spark, tables_dir))
 
 
-def crimes_by_weekday_year(spark, tables_dir):
+def crimes_by_weekday_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per weekday and year column."""
     return C.crimes_by_weekday_year(_crimes(spark, tables_dir))
 
 
-def weekday_hour_matrix(spark, tables_dir):
+def weekday_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per weekday and hour label."""
     return C.weekday_hour_matrix(_crimes(spark, tables_dir))
 
 
-def processing_days_by_case(spark, tables_dir):
+def processing_days_by_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from incident to last update, summed per case number, for incidents of 2014."""
     return C.processing_days_by_case(_crimes(spark, tables_dir))
 
 
-def avg_processing_days_by_type(spark, tables_dir):
+def avg_processing_days_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean processing days per incident type, truncated toward zero."""
     return C.avg_processing_days_by_type(_crimes(spark, tables_dir))
 
 
-def processing_days_by_year_type(spark, tables_dir):
+def processing_days_by_year_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable rows, total and truncated mean processing days per year and type."""
     return C.processing_days_by_year_type(_crimes(spark, tables_dir))
 
 
-def top_blocks_per_year(spark, tables_dir):
+def top_blocks_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five busiest blocks of each year, ranked 1 to 5."""
     return C.top_blocks_per_year(_crimes(spark, tables_dir))
 
 
-def crime_quality_by_year(spark, tables_dir):
+def crime_quality_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-year data-quality counts: unreadable dates, missing times, nulls, odd flags, repeated ids."""
     return quality.crime_quality_by_year(_crimes(spark, tables_dir))
 
 
-def incident_counts_by_dimension(spark, tables_dir):
+def incident_counts_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every single-key incident count from one scan of the incident table."""
     return summary.incident_counts_by_dimension(_crimes(spark, tables_dir))
 
 
 # -- jobs that publish files -------------------------------------------------
 
-def refresh_count_reports(spark, tables_dir, out_dir=None):
+def refresh_count_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Block, location, community and yearly reports refreshed from one scan of the incident table."""
-    return summary.refresh_count_reports(spark, _crimes(spark, tables_dir), _out(spark, "refresh_count_reports", out_dir))
+    return summary.refresh_count_reports(spark, _crimes(spark, tables_dir),
+                                         _out(spark, "refresh_count_reports", out_dir))
 
 
-def crimes_by_year_arrest(spark, tables_dir, out_path=None):
+def crimes_by_year_arrest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Incidents per (year, arrest flag), also written as one file of labelled counts."""
     return reports.year_arrest_file(_crimes(spark, tables_dir), _out(spark, "crimes_by_year_arrest", out_path))
 
 
-def blocks_in_community(spark, tables_dir, out_path=None):
+def blocks_in_community(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """All blocks of community 25 (read as a number), busiest first, written as one ordered file."""
     return reports.blocks_in_community_report(spark, _crimes(spark, tables_dir),
                                               _out(spark, "blocks_in_community", out_path))
 
 
-def block_reports(spark, tables_dir, out_dir=None):
+def block_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Blocks counted once, written as full, top-20 and bottom-20 CSV reports."""
     return reports.block_reports(spark, _crimes(spark, tables_dir), _out(spark, "block_reports", out_dir))
 
 
-def location_reports(spark, tables_dir, out_dir=None):
+def location_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Locations counted once, written as full, top-10 and bottom-11 tab-separated reports."""
     return reports.location_reports(spark, _crimes(spark, tables_dir), _out(spark, "location_reports", out_dir))
 
 
-def arrest_type_reports(spark, tables_dir, out_dir=None):
+def arrest_type_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Arrests per type counted once, written as full and top-15 tab-separated reports."""
     return reports.arrest_type_reports(spark, _crimes(spark, tables_dir),
                                        _out(spark, "arrest_type_reports", out_dir))
 
 
-def year_type_reports(spark, tables_dir, out_dir=None):
+def year_type_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Types within 2014 counted once, written as full and top-15 tab-separated reports."""
     return reports.year_type_reports(spark, _crimes(spark, tables_dir), _out(spark, "year_type_reports", out_dir))
 
 
-def enrich_crime_dates(spark, tables_dir, out_path=None):
+def enrich_crime_dates(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Every incident with its derived date fields, written as a Parquet table."""
     return enrich.write_enriched(spark, _crimes(spark, tables_dir), _out(spark, "enrich_crime_dates", out_path))
 
 
-def crime_sql_functions(spark, tables_dir):
+def crime_sql_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DateToMonth, TypeDescription and Upper applied to every incident through SQL."""
     return enrich.crime_sql_functions(spark, _crimes(spark, tables_dir))
 
 
-def requests_by_ip(spark, tables_dir, out_path=None):
+def requests_by_ip(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Log lines per client address, written tab-separated."""
     log = read_table(spark, tables_dir, "access_log")
     return weblog.write_requests_by_ip(spark, log, _out(spark, "requests_by_ip", out_path))
@@ -273,41 +274,41 @@ def requests_by_ip(spark, tables_dir, out_path=None):
 
 # -- ratings -----------------------------------------------------------------
 
-def users_by_gender(spark, tables_dir):
+def users_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie raters per gender (the null group has 0)."""
     return R.users_by_gender(read_table(spark, tables_dir, "movie_users"))
 
 
-def movies_with_multiple_ratings(spark, tables_dir):
+def movies_with_multiple_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies with more than one rating row, with their row counts."""
     return R.movies_with_multiple_ratings(read_table(spark, tables_dir, "movie_ratings"))
 
 
-def top_rated_movies(spark, tables_dir):
+def top_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 25 movie titles with the highest mean rating."""
     return R.top_rated_movies(read_table(spark, tables_dir, "movies", with_order=True),
                               read_table(spark, tables_dir, "movie_ratings"))
 
 
-def top_rated_movies_regex(spark, tables_dir):
+def top_rated_movies_regex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 25 highest-rated titles when the catalog is read through a colon-free field pattern."""
     return R.top_rated_movies_regex(read_table(spark, tables_dir, "movies", with_order=True),
                                     read_table(spark, tables_dir, "movie_ratings"))
 
 
-def movie_rating_stats(spark, tables_dir):
+def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalog movie with its number of ratings and mean rating."""
     return R.movie_rating_stats(read_table(spark, tables_dir, "movies", with_order=True),
                                 read_table(spark, tables_dir, "movie_ratings"))
 
 
-def rating_counts_by_gender(spark, tables_dir):
+def rating_counts_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating rows and mean rating per rater gender."""
     return R.rating_counts_by_gender(read_table(spark, tables_dir, "movie_users"),
                                      read_table(spark, tables_dir, "movie_ratings"))
 
 
-def book_rating_stats(spark, tables_dir):
+def book_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalog book with its rating counts and mean explicit rating."""
     return R.book_rating_stats(read_table(spark, tables_dir, "books"),
                                read_table(spark, tables_dir, "book_ratings"))
@@ -321,42 +322,42 @@ def _load(spark, name, keyed: DataFrame, table: str | None) -> DataFrame:
     return read_keyed(spark, path)
 
 
-def load_crimes_keyed(spark, tables_dir, table=None):
+def load_crimes_keyed(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Keyed incident table: the latest revision of each id, keeping type and year."""
     return _load(spark, "load_crimes_keyed", loads.keyed_crimes(_crimes(spark, tables_dir)), table)
 
 
-def load_movies(spark, tables_dir, table=None):
+def load_movies(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Keyed movie catalog: the last row of each movie id in table order."""
     return _load(spark, "load_movies",
                  loads.keyed_movies(read_table(spark, tables_dir, "movies", with_order=True)), table)
 
 
-def load_movie_users(spark, tables_dir, table=None):
+def load_movie_users(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Keyed movie raters: the last row of each user id in table order."""
     return _load(spark, "load_movie_users",
                  loads.keyed_movie_users(read_table(spark, tables_dir, "movie_users", with_order=True)), table)
 
 
-def load_movie_ratings(spark, tables_dir, table=None):
+def load_movie_ratings(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Keyed movie ratings: the latest rating of each (user, movie)."""
     return _load(spark, "load_movie_ratings",
                  loads.keyed_movie_ratings(read_table(spark, tables_dir, "movie_ratings")), table)
 
 
-def load_books(spark, tables_dir, table=None):
+def load_books(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Keyed book catalog: the last row of each book id in table order."""
     return _load(spark, "load_books", loads.keyed_books(read_table(spark, tables_dir, "books", with_order=True)),
                  table)
 
 
-def load_book_users(spark, tables_dir, table=None):
+def load_book_users(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Keyed book readers: the last row of each user id in table order."""
     return _load(spark, "load_book_users",
                  loads.keyed_book_users(read_table(spark, tables_dir, "book_users", with_order=True)), table)
 
 
-def load_book_ratings(spark, tables_dir, table=None):
+def load_book_ratings(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Keyed book ratings: the greatest rating of each (user, book id as written)."""
     return _load(spark, "load_book_ratings",
                  loads.keyed_book_ratings(read_table(spark, tables_dir, "book_ratings")), table)
@@ -364,28 +365,29 @@ def load_book_ratings(spark, tables_dir, table=None):
 
 # -- extracts, upserts and summaries -----------------------------------------
 
-def ingest_crime_lines(spark, tables_dir, out_dir=None):
+def ingest_crime_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract lines parsed into incident rows; quarantine and line counts are written beside them."""
     outputs = ingest.ingest_crime_lines(spark, read_table(spark, tables_dir, "crime_lines"),
                                         _out(spark, "ingest_crime_lines", out_dir))
     return outputs["incidents"]
 
 
-def quarantine_crime_lines(spark, tables_dir, out_dir=None):
+def quarantine_crime_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract lines that cannot become incident rows, with the reason for each."""
     outputs = ingest.ingest_crime_lines(spark, read_table(spark, tables_dir, "crime_lines"),
                                         _out(spark, "quarantine_crime_lines", out_dir))
     return outputs["quarantine"]
 
 
-def upsert_crime_updates(spark, tables_dir, table=None):
+def upsert_crime_updates(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Extract lines applied to the keyed incident table, written as its next version."""
     return ingest.upsert_crime_updates(spark, _crimes(spark, tables_dir),
                                        read_table(spark, tables_dir, "crime_lines"),
                                        _out(spark, "upsert_crime_updates", table))
 
 
-def year_summary(spark, tables_dir, keyed_table=None, summary_table=None):
+def year_summary(spark: SparkSession, tables_dir: str,
+                 keyed_table: str | None = None, summary_table: str | None = None) -> DataFrame:
     """Incidents per year over the keyed incident table, upserted into a yearly summary table."""
     keyed_path = _out(spark, "year_summary_keyed", keyed_table)
     ingest.ensure_keyed_crimes(spark, _crimes(spark, tables_dir), keyed_path)
@@ -394,34 +396,34 @@ def year_summary(spark, tables_dir, keyed_table=None, summary_table=None):
 
 # -- clustering --------------------------------------------------------------
 
-def named_vectors(spark, tables_dir):
+def named_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One vector of violent-type counts per community."""
     return clustering.named_vectors(_crimes(spark, tables_dir))
 
 
-def export_feature_matrix(spark, tables_dir, out_path=None):
+def export_feature_matrix(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The wide community-by-violent-type matrix, written as headed CSV."""
     return clustering.export_feature_matrix(spark, _crimes(spark, tables_dir),
                                             _out(spark, "export_feature_matrix", out_path))
 
 
-def kmeans_fit(spark, tables_dir, centers_path=None):
+def kmeans_fit(spark: SparkSession, tables_dir: str, centers_path: str | None = None) -> DataFrame:
     """Seeded k-means centres of the community vectors, saved, with the number of rounds."""
     return clustering.kmeans_fit_communities(spark, _crimes(spark, tables_dir),
                                              _out(spark, "kmeans_fit", centers_path))
 
 
-def kmeans_assign(spark, tables_dir):
+def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each community vector assigned to the nearest of the five seed centres."""
     return clustering.kmeans_assign_seeds(_crimes(spark, tables_dir))
 
 
-def cluster_summary(spark, tables_dir):
+def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, centre and radius of each final k-means cluster."""
     return clustering.community_cluster_summary(_crimes(spark, tables_dir))
 
 
-def community_clusters(spark, tables_dir, out_dir=None):
+def community_clusters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each community's final cluster and distance; vectors, centres and assignments are written."""
     return clustering.community_clusters(spark, _crimes(spark, tables_dir),
                                          _out(spark, "community_clusters", out_dir))
@@ -429,27 +431,27 @@ def community_clusters(spark, tables_dir, out_dir=None):
 
 # -- approximate statistics and forecasts ------------------------------------
 
-def approx_distinct_blocks_by_community(spark, tables_dir):
+def approx_distinct_blocks_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct blocks per community."""
     return approx.approx_distinct_blocks_by_community(_crimes(spark, tables_dir))
 
 
-def processing_days_quantiles_by_type(spark, tables_dir):
+def processing_days_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of processing days per type."""
     return approx.processing_days_quantiles_by_type(_crimes(spark, tables_dir))
 
 
-def approx_distinct_raters_by_movie(spark, tables_dir):
+def approx_distinct_raters_by_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct raters per movie."""
     return approx.approx_distinct_raters_by_movie(read_table(spark, tables_dir, "movie_ratings"))
 
 
-def approx_distinct_clients(spark, tables_dir):
+def approx_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct web clients per day."""
     return weblog.approx_distinct_clients(read_table(spark, tables_dir, "access_log"))
 
 
-def crime_rate_forecast(spark, tables_dir):
+def crime_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted yearly incident counts per community from a least-squares trend."""
     return forecast.crime_rate_forecast(_crimes(spark, tables_dir))
 

@@ -63,7 +63,8 @@ def export_feature_matrix(spark: SparkSession, crimes: DataFrame, out_path: str)
     return spark.read.schema(matrix.schema).option("header", True).csv(out_path)
 
 
-def fit_communities(crimes: DataFrame, k: int = 5, max_iter: int = 50, tol: float = 0.001) -> tuple[DataFrame, KMeansModel]:
+def fit_communities(crimes: DataFrame, k: int = 5, max_iter: int = 50,
+                    tol: float = 0.001) -> tuple[DataFrame, KMeansModel]:
     vectors = named_vectors(crimes)
     seeds = seed_centers(k, len(VIOLENT_TYPES))
     return vectors, kmeans_fit(vectors, k=k, max_iter=max_iter, tol=tol, centers=seeds)

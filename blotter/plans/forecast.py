@@ -49,7 +49,8 @@ def _fit(counts: DataFrame, y0: int, y1: int) -> DataFrame:
     slope = ((F.lit(m) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(denominator)
              if denominator > 0 else F.lit(0.0))
     fitted = per_community.select("community", "sy", slope.alias("trend"))
-    return fitted.select("community", "trend", ((F.col("sy") - F.col("trend") * F.lit(sx)) / F.lit(m)).alias("intercept"),
+    intercept = (F.col("sy") - F.col("trend") * F.lit(sx)) / F.lit(m)
+    return fitted.select("community", "trend", intercept.alias("intercept"),
                          (F.col("sy") / F.lit(m)).alias("observed_mean"))
 
 

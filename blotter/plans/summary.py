@@ -59,7 +59,8 @@ def incident_counts_by_dimension(crimes: DataFrame) -> DataFrame:
         key = (F.when(F.col("_gid") == gid, F.col(cols[0])) if key is None
                else key.when(F.col("_gid") == gid, F.col(cols[0])))
     return grouped.select(dimension.alias("dimension"), key.alias("key"),
-                          F.when(F.col("_gid") == _gid_of(DIMENSIONS["year_arrest"]), F.col("arrest")).alias("arrest"),
+                          F.when(F.col("_gid") == _gid_of(DIMENSIONS["year_arrest"]),
+                                 F.col("arrest")).alias("arrest"),
                           "n", "n_with_id", "n_with_location")
 
 
@@ -106,8 +107,8 @@ def refresh_count_reports(spark: SparkSession, crimes: DataFrame, out_dir: str)
     ]
     busiest = top_k(counts("community", "community", "n"), "n", ["community"], 20)
     write_single_file(busiest, f"{out_dir}/communities", F.col("n").desc(), F.col("community").asc_nulls_first())
-    written.append(("communities", "community", read_tsv(spark, f"{out_dir}/communities", counts_schema("community"))
-                    .withColumn("report", F.lit("top20"))))
+    communities = read_tsv(spark, f"{out_dir}/communities", counts_schema("community"))
+    written.append(("communities", "community", communities.withColumn("report", F.lit("top20"))))
     write_single_file(counts("year", "year", "n"), f"{out_dir}/years", F.col("year").asc_nulls_first())
     written.append(("years", "year", read_tsv(spark, f"{out_dir}/years", counts_schema("year"))
                     .withColumn("report", F.lit("all"))))

@@ -13,6 +13,8 @@ state is bounded by the number of keys (years, days, clients), not by rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ def _start(counts: DataFrame, mode: str, checkpoint: str, out_dir: str, name: st
            every: str | None = None) -> StreamingQuery:
     """Start the query: with ``every`` (such as ``"1 minute"``) it keeps running on that
     interval; without it, it processes the input available now and stops."""
-    writer = (counts.writeStream.outputMode(mode).queryName(name)
+    writer = (counts.writeStream.outputMode(mode).queryName(f"{name}_{uuid.uuid4().hex[:8]}")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id)))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -24,7 +24,8 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFra
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def streaming_crimes_by_year(spark, tables_dir, base=None, max_files_per_trigger=None):
+def streaming_crimes_by_year(spark: SparkSession, tables_dir: str,
+                             base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of good extract lines per year field, published in full after each batch."""
     base = _dirs(spark, "streaming_crimes_by_year", base)
     out = run_crimes_by_year(spark, table_path(tables_dir, "crime_lines"), f"{base}/checkpoint",
@@ -32,7 +33,8 @@ def streaming_crimes_by_year(spark, tables_dir, base=None, max_files_per_trigger
     return _or_empty(spark, out, "year string, n bigint")
 
 
-def streaming_requests_by_ip(spark, tables_dir, base=None, max_files_per_trigger=None):
+def streaming_requests_by_ip(spark: SparkSession, tables_dir: str,
+                             base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of log lines per client address, late and repeated lines included."""
     base = _dirs(spark, "streaming_requests_by_ip", base)
     out = run_requests_by_ip(spark, table_path(tables_dir, "access_log"), f"{base}/checkpoint",
@@ -40,7 +42,8 @@ def streaming_requests_by_ip(spark, tables_dir, base=None, max_files_per_trigger
     return _or_empty(spark, out, "ip_address string, n bigint")
 
 
-def streaming_daily_counts(spark, tables_dir, base=None, max_files_per_trigger=None):
+def streaming_daily_counts(spark: SparkSession, tables_dir: str,
+                           base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of incidents per incident day; late rows, however late, are counted."""
     base = _dirs(spark, "streaming_daily_counts", base)
     out = run_daily_counts(spark, table_path(tables_dir, "crimes"), f"{base}/checkpoint",
@@ -48,7 +51,8 @@ def streaming_daily_counts(spark, tables_dir, base=None, max_files_per_trigger=N
     return _or_empty(spark, out, "incident_date date, n bigint")
 
 
-def streaming_crime_upsert(spark, tables_dir, base=None, max_files_per_trigger=None):
+def streaming_crime_upsert(spark: SparkSession, tables_dir: str,
+                           base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Extract lines merged continuously into the keyed incident table; bad lines quarantined."""
     base = _dirs(spark, "streaming_crime_upsert", base)
     return run_crime_upsert(spark, read_table(spark, tables_dir, "crimes"),

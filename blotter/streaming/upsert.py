@@ -15,6 +15,8 @@ old version stays readable until the new one is complete.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +40,8 @@ def ensure_stream_table(spark: SparkSession, crimes: DataFrame, table: str) -> N
         write_keyed(spark, start, table)
 
 
-def merge_batch(spark: SparkSession, lines: DataFrame, table: str, quarantine_dir: str, batch_id: int) -> None:
+def merge_batch(spark: SparkSession, lines: DataFrame,
+                table: str, quarantine_dir: str, batch_id: int) -> None:
     """Merge one micro-batch of raw lines into the keyed table.
 
     The batch is parsed once and kept (memory, spilling to disk) while its
@@ -62,7 +65,8 @@ def start_crime_upsert(spark: SparkSession, crimes: DataFrame, lines_path: str,
     """Keep merging extract files into the keyed table as they arrive, every ``every``."""
     ensure_stream_table(spark, crimes, table)
     lines = read_stream(spark, lines_path, CRIME_LINES_SCHEMA)
-    return (lines.writeStream.queryName("crime_upsert").option("checkpointLocation", checkpoint)
+    return (lines.writeStream.queryName(f"crime_upsert_{uuid.uuid4().hex[:8]}")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, table, quarantine_dir, batch_id))
             .trigger(processingTime=every).start())
 
@@ -73,7 +77,7 @@ def run_crime_upsert(spark: SparkSession, crimes: DataFrame, lines_path: str, ta
     """Stream every available extract file into the keyed table; return ``(id, primary_type, year)``."""
     ensure_stream_table(spark, crimes, table)
     lines = read_stream(spark, lines_path, CRIME_LINES_SCHEMA, max_files_per_trigger)
-    query = (lines.writeStream.queryName("crime_upsert")
+    query = (lines.writeStream.queryName(f"crime_upsert_{uuid.uuid4().hex[:8]}")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, table, quarantine_dir, batch_id))
              .trigger(availableNow=True).start())
