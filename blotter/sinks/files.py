@@ -88,3 +88,18 @@ def overwrite_directory(spark: SparkSession, df: DataFrame, path: str,
     spark.catalog.dropTempView(view)
     mark_current(spark, path, run_path)
     return run_path
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str, order_col: str, files: int,
+                      mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet partitioned by ``partition_col``, in about ``files`` files.
+
+    Rows are range-partitioned on ``(partition_col, order_col)`` first, so
+    each task holds a contiguous slice of one or two partition values and
+    writes one or two files, instead of every task writing a small file
+    into every partition folder.  A value that holds a third of the rows is
+    spread over a third of the tasks.  Readers then skip whole folders when
+    they filter on ``partition_col``.
+    """
+    (df.repartitionByRange(files, F.col(partition_col), F.col(order_col))
+     .write.mode(mode).partitionBy(partition_col).parquet(path))

@@ -141,3 +141,18 @@ def test_refresh_from_one_scan_equals_the_separate_reports(spark, scratch, odd):
     assert got[("communities", "top20")] == {(r["community"], r["n"]) for r in C.top_communities(crimes).collect()}
     assert got[("years", "all")] == {(r["year"], r["n"]) for r in C.crimes_by_year(crimes).collect()}
     assert len([f for f in os.listdir(f"{scratch}/one/years") if f.startswith("part-")]) == 1
+
+
+def test_year_partitioned_incidents_prune_and_agree(spark, scratch, sf01):
+    from blotter.sinks.files import write_partitioned
+    crimes = read_table(spark, sf01, "crimes")
+    write_partitioned(crimes, f"{scratch}/crimes.parquet", "year", "id", files=8)
+    folders = [n for n in os.listdir(f"{scratch}/crimes.parquet") if n.startswith("year=")]
+    assert len(folders) == crimes.select("year").distinct().count()
+    laid_out = read_table(spark, scratch, "crimes")
+    assert sorted(tuple(r) for r in C.types_in_year(laid_out).collect()) == \
+        sorted(tuple(r) for r in C.types_in_year(crimes).collect())
+    plan = C.types_in_year(laid_out)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
+    files = sum(len(os.listdir(f"{scratch}/crimes.parquet/{d}")) for d in folders)
+    assert files <= 3 * 8 + 2 * len(folders)
