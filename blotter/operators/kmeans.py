@@ -1,15 +1,15 @@
 """Seeded Euclidean k-means (Lloyd's algorithm) on DataFrames.
 
 Spark ML's ``KMeans`` takes no initial centres, so it cannot start from fixed
-seeds.  This loop keeps the points distributed: each round assigns every
-point to its nearest centre with array expressions (the centres travel as
-literals inside the plan), then one aggregate sums the members of each
-cluster.  Only ``k`` sums per coordinate reach the driver per round,
-whatever the number of points.  The points are checkpointed once before the loop, so
-every round starts from stored data rather than re-running the plan that
-built them, and an executor lost mid-loop costs one round's tasks.  Each
-round is one global aggregate of per-cluster sums (a partial row per task,
-one final row), so it needs no keyed shuffle.
+seeds.  This loop keeps the points distributed.  Each round assigns every
+point to its nearest centre with one SQL arithmetic expression (the centres
+travel as literals inside the plan) and then runs one global aggregate of
+per-cluster counts and coordinate sums: a partial row per task, one final
+row, no keyed shuffle.  Only ``k`` sums per coordinate reach the driver per
+round, whatever the number of points.  The points are checkpointed to the
+shared folder once before the loop, so every round starts from stored data
+rather than re-running the plan that built them, and an executor lost
+mid-loop costs one round's tasks.
 
 Rules: ties go to the lowest cluster id, an empty cluster keeps its centre,
 and the loop stops after the first round in which no centre moves more than
@@ -133,7 +133,7 @@ def cluster_summary(vectors: DataFrame, model: KMeansModel) -> DataFrame:
     best = nearest_center("features", model.centers)
     stats = (vectors.select(best["cluster"].alias("cluster"), "features").groupBy("cluster")
              .agg(F.count(F.lit(1)).alias("n"),
-                  F.array(*[F.stddev_pop(F.col("features")[j]) for j in range(dim)]).alias("radius")))
+                  F.array(*[F.stddev_pop(F.get(F.col("features"), j)) for j in range(dim)]).alias("radius")))
     zeros = F.array(*[F.lit(0.0)] * dim)
     return (centers_frame(spark, model).join(stats, "cluster", "left")
             .select("cluster", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "center",
