@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.aggregate import count_non_null_by, latest_by_key, top_k
+from blotter.operators.aggregate import count_by, count_non_null_by, having, latest_by_key, top_k
 from blotter.sources.tables import ORDER_COLUMN
 from blotter.sources.text import regex_fields
 
@@ -44,8 +44,7 @@ USERS_BY_GENDER_SQL = "SELECT gender, count(gender) AS n FROM movie_users GROUP
 
 def movies_with_multiple_ratings(ratings: DataFrame, more_than: int = 1) -> DataFrame:
     """Movie ids with more than ``more_than`` rating rows (users not deduplicated)."""
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.filter(F.col("n") > more_than)
+    return having(count_by(ratings, "movie_id"), F.col("n") > more_than)
 
 
 MOVIES_WITH_MULTIPLE_RATINGS_SQL = ("SELECT movie_id, count(*) AS n FROM movie_ratings "
