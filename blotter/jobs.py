@@ -136,6 +136,16 @@ def arrest_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.arrest_rate_by_type(_crimes(spark, tables_dir))
 
 
+def arrest_rate_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, arrests and arrest share per community text."""
+    return C.arrest_rate_by_community(_crimes(spark, tables_dir))
+
+
+def domestic_share_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents, domestic incidents and domestic share per incident type."""
+    return C.domestic_share_by_type(_crimes(spark, tables_dir))
+
+
 def crimes_by_month_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per month name and full year from the incident date text."""
     return C.crimes_by_month_year(_crimes(spark, tables_dir))

@@ -241,6 +241,28 @@ def arrest_rate_by_type(crimes: DataFrame, flag: str = ARREST_FLAG) -> DataFrame
 ARREST_RATE_BY_TYPE_SQL = ARREST_RATE_BY_YEAR_SQL.replace("year", "primary_type")
 
 
+def arrest_rate_by_community(crimes: DataFrame, flag: str = ARREST_FLAG) -> DataFrame:
+    """Rows, arrests and arrest share per community text."""
+    return _arrest_rate(crimes, "community", flag)
+
+
+ARREST_RATE_BY_COMMUNITY_SQL = ARREST_RATE_BY_YEAR_SQL.replace("year", "community")
+
+
+def domestic_share_by_type(crimes: DataFrame, flag: str = "TRUE") -> DataFrame:
+    """Rows, rows flagged domestic (exactly ``TRUE``) and their share, per incident type."""
+    is_domestic = (F.col("domestic") == F.lit(flag)).cast("int")
+    return (crimes.groupBy("primary_type")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.coalesce(F.sum(is_domestic), F.lit(0)).cast("bigint").alias("domestic"))
+            .withColumn("share", F.col("domestic") / F.col("n")))
+
+
+DOMESTIC_SHARE_BY_TYPE_SQL = (
+    "SELECT primary_type, count(*) AS n, CAST(count(*) FILTER (WHERE domestic = 'TRUE') AS BIGINT) AS domestic, "
+    "count(*) FILTER (WHERE domestic = 'TRUE') / count(*) AS share FROM crimes GROUP BY primary_type")
+
+
 # -- date-derived counts -----------------------------------------------------
 #
 # Date fields are derived in staged projections (see blotter.functions.dates)

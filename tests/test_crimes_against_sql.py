@@ -31,6 +31,8 @@ CASES = [
     (C.blocks_in_community, C.BLOCKS_IN_COMMUNITY_SQL),
     (C.arrest_rate_by_year, C.ARREST_RATE_BY_YEAR_SQL),
     (C.arrest_rate_by_type, C.ARREST_RATE_BY_TYPE_SQL),
+    (C.arrest_rate_by_community, C.ARREST_RATE_BY_COMMUNITY_SQL),
+    (C.domestic_share_by_type, C.DOMESTIC_SHARE_BY_TYPE_SQL),
     (C.crimes_by_month_year, C.CRIMES_BY_MONTH_YEAR_SQL),
     (C.crimes_by_month, C.CRIMES_BY_MONTH_SQL),
     (C.monthly_type_trend, C.MONTHLY_TYPE_TREND_SQL),
