@@ -13,19 +13,20 @@ from pyspark.sql import SparkSession
 from blotter.functions.dates import DATE_TIME_PATTERN, INVALID_MONTH, MONTH_ABBREVIATIONS, MONTH_TOKEN_PATTERN
 
 
-def _sql_text(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly (quotes and backslashes escaped)."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-_MONTHS = "array(" + ", ".join(_sql_text(m) for m in MONTH_ABBREVIATIONS) + ")"
-_TOKEN = f"regexp_extract(d, {_sql_text(DATE_TIME_PATTERN)}, 1)"
+_MONTHS = "array(" + ", ".join(sql_string(m) for m in MONTH_ABBREVIATIONS) + ")"
+_TOKEN = f"regexp_extract(d, {sql_string(DATE_TIME_PATTERN)}, 1)"
 
 FUNCTION_BODIES = {
     # Month name of the first month/day/year hour:minute match; null without one.
-    "DateToMonth": ("d STRING", f"""CASE WHEN d IS NULL OR NOT d RLIKE {_sql_text(DATE_TIME_PATTERN)} THEN NULL
-             WHEN {_TOKEN} RLIKE {_sql_text(MONTH_TOKEN_PATTERN)}
+    "DateToMonth": ("d STRING", f"""CASE WHEN d IS NULL OR NOT d RLIKE {sql_string(DATE_TIME_PATTERN)} THEN NULL
+             WHEN {_TOKEN} RLIKE {sql_string(MONTH_TOKEN_PATTERN)}
                THEN element_at({_MONTHS}, CAST({_TOKEN} AS INT))
-             ELSE {_sql_text(INVALID_MONTH)} END"""),
+             ELSE {sql_string(INVALID_MONTH)} END"""),
     # Type and description joined by '_', a null part written 'null'.
     "TypeDescription": ("a STRING, b STRING", "concat(coalesce(a, 'null'), '_', coalesce(b, 'null'))"),
 }

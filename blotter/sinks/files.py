@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.sql import sql_string
 from blotter.sinks.runs import mark_current, new_run
 
 _EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -81,7 +82,7 @@ def overwrite_directory(spark: SparkSession, df: DataFrame, path: str,
     df.createOrReplaceTempView(view)
     sep_sql = "".join(c if c.isalnum() else f"\\u{ord(c):04x}" for c in sep)
     null_sql = null_text.replace("\\", "\\\\")
-    spark.sql(f"INSERT OVERWRITE DIRECTORY '{run_path}' USING csv "
+    spark.sql(f"INSERT OVERWRITE DIRECTORY {sql_string(run_path)} USING csv "
               f"OPTIONS ('sep' '{sep_sql}', 'nullValue' '{null_sql}', 'quote' '', "
               f"'ignoreLeadingWhiteSpace' 'false', 'ignoreTrailingWhiteSpace' 'false') "
               f"SELECT * FROM {view}")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.sql import sql_string
 from blotter.functions.text import client_address, double_or_zero
 from blotter.sources.tables import CRIMES_SCHEMA
 
@@ -47,7 +48,7 @@ def create_external_table(spark: SparkSession, name: str, schema: T.StructType,
     replacing or dropping it never touches the files.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in {**options, "path": path}.items())
+    opts = ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in {**options, "path": path}.items())
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({columns}) USING {fmt} OPTIONS ({opts})")
 
 

@@ -156,3 +156,14 @@ def test_year_partitioned_incidents_prune_and_agree(spark, scratch, sf01):
     assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
     files = sum(len(os.listdir(f"{scratch}/crimes.parquet/{d}")) for d in folders)
     assert files <= 3 * 8 + 2 * len(folders)
+
+
+def test_paths_with_quotes_reach_sql_intact(spark, scratch):
+    from blotter.sources.text import create_external_table
+    from blotter.sources.tables import CRIMES_SCHEMA
+    folder = f"{scratch}/o'dd files"
+    write_crimes(spark.createDataFrame([tuple(["1"] + [None] * 20)], CRIMES_SCHEMA), folder)
+    create_external_table(spark, "quoted_path_view", CRIMES_SCHEMA, folder, **{"header": "false"})
+    assert spark.sql("SELECT count(*) FROM quoted_path_view").first()[0] == 1
+    run = overwrite_directory(spark, spark.createDataFrame([("a", 1)], "k string, n long"), f"{scratch}/it's")
+    assert _text(run)[0] == "a\x011\n"
