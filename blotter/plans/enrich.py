@@ -47,7 +47,7 @@ SELECT id,
        DateToMonth(crime_date) AS month,
        TypeDescription(primary_type, description) AS type_description,
        Upper(location_desc) AS upper_location
-FROM {view}
+FROM `{view}`
 """
 
 

@@ -128,7 +128,7 @@ def year_arrest_file(crimes: DataFrame, out_path: str) -> DataFrame:
 
 TOP_COMMUNITIES_QUERY = """
 SELECT community, count(*) AS n
-FROM {table}
+FROM `{table}`
 GROUP BY community
 ORDER BY n DESC, community ASC NULLS FIRST
 LIMIT {k}

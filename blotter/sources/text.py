@@ -49,7 +49,7 @@ def create_external_table(spark: SparkSession, name: str, schema: T.StructType,
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     opts = ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in {**options, "path": path}.items())
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({columns}) USING {fmt} OPTIONS ({opts})")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` ({columns}) USING {fmt} OPTIONS ({opts})")
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "::") -> DataFrame:
