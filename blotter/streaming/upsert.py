@@ -46,18 +46,23 @@ def merge_batch(spark: SparkSession, lines: DataFrame,
 
     The batch is parsed once and kept (memory, spilling to disk) while its
     quarantine and its merge are written, so the source files are read once.
+    A batch without good lines writes no new table version.
     """
     parsed = parse_crime_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    write_batch(rejected_rows(parsed), quarantine_dir, batch_id)
-    good = good_rows(parsed).withColumn("position", F.struct("file_name", "line_no"))
-    updates = latest_by_key(good, ["id"], ["position"], ["primary_type", "year", "position"])
-    old = spark.read.parquet(latest_version(spark, table))
-    touched_ids = updates.select("id")
-    untouched = old.join(touched_ids, "id", "left_anti")
-    contenders = old.join(touched_ids, "id", "left_semi").unionByName(updates)
-    merged = latest_by_key(contenders, ["id"], ["position"], ["primary_type", "year", "position"])
-    write_next_version(spark, untouched.unionByName(merged), table)
-    parsed.unpersist()
+    try:
+        write_batch(rejected_rows(parsed), quarantine_dir, batch_id)
+        good = good_rows(parsed).withColumn("position", F.struct("file_name", "line_no"))
+        if good.isEmpty():
+            return  # nothing to apply: no new table version
+        updates = latest_by_key(good, ["id"], ["position"], ["primary_type", "year", "position"])
+        old = spark.read.parquet(latest_version(spark, table))
+        touched_ids = updates.select("id")
+        untouched = old.join(touched_ids, "id", "left_anti")
+        contenders = old.join(touched_ids, "id", "left_semi").unionByName(updates)
+        merged = latest_by_key(contenders, ["id"], ["position"], ["primary_type", "year", "position"])
+        write_next_version(spark, untouched.unionByName(merged), table)
+    finally:
+        parsed.unpersist()
 
 
 def start_crime_upsert(spark: SparkSession, crimes: DataFrame, lines_path: str, table: str,

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from blotter.plans.ingest import upsert_crime_updates
@@ -128,3 +129,14 @@ def test_stream_results_match_reference_sql(spark, scratch, odd):
     split_in_chunks(f"{odd}/access_log.parquet", f"{scratch}/log", 3)
     clients = run_requests_by_ip(spark, f"{scratch}/log", f"{scratch}/c2", f"{scratch}/o2", 1)
     assert_same_rows(clients, duck_over(odd), REQUESTS_BY_IP_SQL)
+
+
+def test_batch_without_good_lines_writes_no_version(spark, scratch, sf01):
+    from blotter.operators.keyed import committed_versions
+    crimes = read_table(spark, sf01, "crimes")
+    os.makedirs(f"{scratch}/in")
+    # Made-up extract file holding only a header and a short line.
+    pq.write_table(pa.table({"file_name": ["x.csv", "x.csv"], "line_no": [1, 2],
+                             "line": ["ID,Case Number,Date", "8,HX8"]}), f"{scratch}/in/part-0.parquet")
+    run_crime_upsert(spark, crimes, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt", f"{scratch}/q")
+    assert [n for n, _ in committed_versions(spark, f"{scratch}/table")] == [1]
