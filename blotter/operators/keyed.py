@@ -92,6 +92,7 @@ def upsert_keyed(spark: SparkSession, updates: DataFrame, table: str, keys: list
     ``updates`` must hold one row per key.  A missing table is created from
     the updates alone.  Keys match null-safely.  The result is written as
     the next version; the previous one stays readable until it is done.
+    Empty updates write nothing.
     """
     # The updates feed both the anti-join and the union; checkpointing them to
     # the shared folder computes them once and cuts their lineage.
@@ -100,6 +101,8 @@ def upsert_keyed(spark: SparkSession, updates: DataFrame, table: str, keys: list
     current = latest_version(spark, table)
     if current is None:
         return write_next_version(spark, updates, table)
+    if updates.isEmpty():
+        return current  # nothing to apply: the current version stays
     old = spark.read.parquet(current)
     cond = None
     for k in keys:

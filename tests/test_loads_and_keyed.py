@@ -76,3 +76,10 @@ def test_write_keyed_reduces_to_one_row_per_key(spark, scratch):
     rows = spark.createDataFrame([("1", 5, "old"), ("1", 9, "new"), ("2", 1, "only")], "id string, t int, v string")
     write_keyed(spark, rows, f"{scratch}/k", keys=["id"], order_by=["t"], values=["v"])
     assert sorted(tuple(r) for r in read_keyed(spark, f"{scratch}/k").collect()) == [("1", "new"), ("2", "only")]
+
+
+def test_empty_upsert_keeps_the_current_version(spark, scratch):
+    base = spark.createDataFrame([("1", "THEFT", "2014")], "id string, primary_type string, year string")
+    first = write_keyed(spark, base, f"{scratch}/k")
+    assert upsert_keyed(spark, base.limit(0), f"{scratch}/k", ["id"]) == first
+    assert [n for n, _ in committed_versions(spark, f"{scratch}/k")] == [1]
