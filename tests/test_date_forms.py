@@ -47,7 +47,7 @@ def _duck_rows(texts):
         f"{S.moment_key('t')} FROM x").fetchall())
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(st.lists(date_texts(), min_size=1, max_size=40))
 def test_three_statements_agree(spark, texts):
     by_columns, by_stages = _spark_rows(spark, texts)

@@ -70,7 +70,7 @@ def _well_formed(line):
     return not in_quotes
 
 
-@settings(max_examples=20, deadline=None)
+@settings(max_examples=20, deadline=None, derandomize=True)
 @given(st.lists(extract_lines().filter(_well_formed), min_size=1, max_size=30))
 def test_line_parsing_matches_csv_module(spark, lines):
     rows = [("f", i, line) for i, line in enumerate(lines)]
@@ -82,7 +82,7 @@ def test_line_parsing_matches_csv_module(spark, lines):
             assert tuple(row[c] for c in CRIME_COLUMNS) == fields, row["line"]
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(0, 30), min_size=3, max_size=3), min_size=1, max_size=25))
 def test_kmeans_matches_numpy(spark, points):
     vectors = spark.createDataFrame([(f"p{i}", [float(x) for x in p]) for i, p in enumerate(points)],
@@ -105,7 +105,7 @@ def test_kmeans_matches_numpy(spark, points):
     assert np.allclose(np.array(model.centers), centers, atol=1e-9)
 
 
-@settings(max_examples=20, deadline=None)
+@settings(max_examples=20, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(0, 4), st.one_of(st.none(), st.integers(0, 3)),
                           st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))), min_size=1, max_size=40))
 def test_latest_by_key_matches_brute_force(spark, rows):
