@@ -9,7 +9,8 @@ Run one from the command line::
 
     python -m blotter.jobs crimes_by_year /data/tables --show 20
 
-Streaming jobs (``blotter.streaming.jobs``) run the same way.
+Streaming jobs (``blotter.streaming.jobs``) run the same way; ``--list``
+prints every job with what it does.
 """
 
 from __future__ import annotations
@@ -466,19 +467,38 @@ def crime_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.crime_rate_forecast(_crimes(spark, tables_dir))
 
 
+def available_jobs() -> dict:
+    """Every runnable job by name, batch and streaming."""
+    from blotter.streaming import jobs as streams
+
+    found = {}
+    for module in (sys.modules[__name__], streams):
+        for name, fn in vars(module).items():
+            if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == module.__name__
+                    and name not in ("main", "available_jobs")):
+                found[name] = fn
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     from blotter.session import build_session
 
     parser = argparse.ArgumentParser(description="Run one blotter job over a tables folder.")
-    parser.add_argument("job")
-    parser.add_argument("tables_dir")
+    parser.add_argument("job", nargs="?")
+    parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--master", default=None)
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--list", action="store_true", help="list the jobs and what each does")
     args = parser.parse_args(argv)
-    from blotter.streaming import jobs as streams
-
-    job = None if args.job.startswith("_") else (globals().get(args.job) or getattr(streams, args.job, None))
-    if job is None or not callable(job):
+    known = available_jobs()
+    if args.list:
+        for name in sorted(known):
+            print(f"{name:40s} {(known[name].__doc__ or '').strip().splitlines()[0]}")
+        return 0
+    if not args.job or not args.tables_dir:
+        parser.error("give a job and a tables folder, or --list")
+    job = known.get(args.job)
+    if job is None:
         parser.error(f"unknown job {args.job}")
     spark = build_session(master=args.master)
     job(spark, args.tables_dir).show(args.show, truncate=False)

@@ -17,3 +17,12 @@ def test_rejects_unknown_or_private_names(spark):
     for name in ("no_such_job", "_crimes"):
         with pytest.raises(SystemExit):
             jobs.main([name, f"{data_root()}/sf0.001"])
+
+
+def test_lists_every_job(capsys):
+    assert jobs.main(["--list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    names = {line.split()[0] for line in listed}
+    assert {"crimes_by_year", "streaming_daily_counts", "refresh_count_reports"} <= names
+    assert len(names) == len(jobs.available_jobs()) >= 81
+    assert all(len(line.split(None, 1)) == 2 for line in listed)

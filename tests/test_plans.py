@@ -1,7 +1,5 @@
 """Plan properties of every job: no Python evaluation, no cross join, nothing gathered on the driver."""
 
-import inspect
-
 import pytest
 
 from blotter import jobs
@@ -9,13 +7,12 @@ from tests.conftest import data_root
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin", "CollectLimit"]
-JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-              if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "main")
+JOBS = sorted(jobs.available_jobs())
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_has_no_forbidden_nodes(spark, name):
-    df = getattr(jobs, name)(spark, f"{data_root()}/sf0.001")
+    df = jobs.available_jobs()[name](spark, f"{data_root()}/sf0.001")
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [node for node in FORBIDDEN if node in plan]
