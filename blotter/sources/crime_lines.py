@@ -51,12 +51,15 @@ def parse_crime_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(F.col("line").rlike(r"^\s*$"), F.lit("empty"))
               .when(F.col("n_fields") < N_FIELDS, F.lit("short"))
               .when(F.coalesce(first, F.lit("")) == "", F.lit("no_id")))
-    kind = (F.when(is_header, F.lit("header"))
-            .when(reason.isNotNull(), F.lit("rejected"))
-            .otherwise(F.lit("good")))
-    fields = [F.when(kind == "good", F.nullif(F.col(f"f.{c}"), F.lit(""))).alias(c) for c in CRIME_COLUMNS]
-    return staged.select("file_name", "line_no", "line", kind.alias("kind"),
-                         F.when(kind == "rejected", reason).alias("reason"), *fields)
+    # Kind and reason get their own projection, so the 21 field expressions
+    # below read a column instead of each repeating the classification.
+    classified = staged.withColumn("reason", reason).withColumn(
+        "kind", F.when(is_header, F.lit("header")).when(F.col("reason").isNotNull(), F.lit("rejected"))
+        .otherwise(F.lit("good")))
+    good = F.col("kind") == "good"
+    fields = [F.when(good, F.nullif(F.col(f"f.{c}"), F.lit(""))).alias(c) for c in CRIME_COLUMNS]
+    return classified.select("file_name", "line_no", "line", "kind",
+                             F.when(F.col("kind") == "rejected", F.col("reason")).alias("reason"), *fields)
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
