@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from blotter.llm.bpe import encode
 from blotter.llm.licenses import find_licenses, known_licenses
+from blotter.llm.order_minhash import with_next
 from blotter.llm.packing import pack
+from blotter.llm.personal_data import KINDS, find, fit_field
 from blotter.llm.resampling import fit_sampler
 from blotter.llm.tables import read
 from blotter.llm.warc import read_archives, write_archives
@@ -32,3 +37,26 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Importance of every document for a clean corpus, and whether the resampled corpus has it."""
     return fit_sampler(read(spark, tables, "documents"), read(spark, tables, "labels")).decisions()
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    coded = encode(read(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return coded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how near they are."""
+    compared = with_next(read(spark, tables, "documents"))
+    return compared.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    docs = read(spark, tables, "documents")
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return find(docs, fit_field(docs)).select(
+        "doc_id", *[F.expr(f"size(filter(spans, s -> s.plain and s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(F.expr(listed.format("filter(spans, s -> s.plain)")), 256).alias("base_sha256"),
+        F.expr(listed.format("spans")).alias("spans"))
