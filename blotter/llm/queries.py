@@ -13,6 +13,7 @@ from blotter.llm.packing import pack
 from blotter.llm.personal_data import KINDS, find, fit_field
 from blotter.llm.resampling import fit_sampler
 from blotter.llm.tables import read
+from blotter.llm.vector_forest import near_vectors
 from blotter.llm.warc import read_archives, write_archives
 from blotter.session import new_output_dir
 
@@ -60,3 +61,8 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", *[F.expr(f"size(filter(spans, s -> s.plain and s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in KINDS],
         F.sha2(F.expr(listed.format("filter(spans, s -> s.plain)")), 256).alias("base_sha256"),
         F.expr(listed.format("spans")).alias("spans"))
+
+
+def vector_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Links, component and survivor of every embedding at a cosine of 0.9."""
+    return near_vectors(read(spark, tables, "embeddings"))
