@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from blotter.llm.bpe import encode
+from blotter.llm.jaccard_join import near_copies
 from blotter.llm.licenses import find_licenses, known_licenses
 from blotter.llm.order_minhash import with_next
 from blotter.llm.packing import pack
@@ -66,3 +67,8 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Links, component and survivor of every embedding at a cosine of 0.9."""
     return near_vectors(read(spark, tables, "embeddings"))
+
+
+def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Component of every document among those that share three quarters of their five-word shingles."""
+    return near_copies(read(spark, tables, "documents"))
