@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from blotter.llm.components import connected_components
 from blotter.llm.hashing import WORD_KINDS, mix, pieces, shingles, token_hashes
+from blotter.llm.key_filter import split
 from blotter.llm.tables import cut
 
 WORDS, PERCENT = 5, 75
@@ -162,3 +163,18 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     near = near.select("a", "b", F.coalesce("component", "rep").alias("component"))
     rows = profiles.drop("bands").join(near, ["a", "b"], "left")
     return rows.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each component, that with the smallest id; of rows that share an id one stays.
+
+    Rows without an id stay.  Only rows that may go are shuffled.
+    """
+    found = near_copies(docs, words, percent).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.max(F.col("component_id") < F.col("doc_id")).alias("copy"))
+    found = cut(found.where("copy or n > 1").select(F.col("doc_id").alias("_id"), "copy"))
+    told = docs.withColumn("_id", F.coalesce("doc_id", F.lit(-1 << 63)))
+    doubtful, others = split(told, "_id", found)
+    joined = doubtful.join(found, "_id", "left")
+    again = joined.where("not copy").dropDuplicates(["_id"])
+    return joined.where("copy is null").select(docs.columns).union(again.select(docs.columns)).union(others.select(docs.columns))

@@ -12,6 +12,7 @@ from blotter.llm.licenses import find_licenses, known_licenses
 from blotter.llm.order_minhash import with_next
 from blotter.llm.packing import pack
 from blotter.llm.personal_data import KINDS, find, fit_field
+from blotter.llm.repeated_strings import cut_repeated
 from blotter.llm.resampling import fit_sampler
 from blotter.llm.tables import read
 from blotter.llm.vector_forest import near_vectors
@@ -72,3 +73,9 @@ def vector_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Component of every document among those that share three quarters of their five-word shingles."""
     return near_copies(read(spark, tables, "documents"))
+
+
+def document_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return cut_repeated(read(spark, tables, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -116,9 +116,11 @@ class Sampler:
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """The sampled rows of ``docs``, with all their columns."""
+        model, seed, least_key = self.model, self.seed, self.least_key
+
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(_weigh(batch, self.model, self.seed)[1] >= self.least_key))
+                yield batch.filter(pa.array(_weigh(batch, model, seed)[1] >= least_key))
 
         return docs.mapInArrow(keep, docs.schema)
 
