@@ -67,14 +67,13 @@ def samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def _sampled(texts: DataFrame, length: int) -> DataFrame:
-    """``(name, around)`` of every sampled position."""
+    """The name of every sampled position."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in pieces(batch["text"]):
-                name, _, _, _, around = samples(data, offsets, length)
-                yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(around.view(np.int64))], ["name", "around"])
+                yield pa.RecordBatch.from_arrays([pa.array(samples(data, offsets, length)[0].view(np.int64))], ["name"])
 
-    return texts.select("text").mapInArrow(run, "name long, around long")
+    return texts.select("text").mapInArrow(run, "name long")
 
 
 def _places(texts: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
@@ -151,11 +150,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     starts and ends of the strings' runs, which may overlap.
     """
     texts = docs.select(F.xxhash64("text").alias("key"), "text").where(F.octet_length("text") >= length)
-    counted = cut(_sampled(texts, length).groupBy("name").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
-                  .where("n > 1").select("name", F.expr("low < high").alias("mixed")))
-    places = cut(_places(texts, key_filter(counted, "name"), length))
+    repeated = _sampled(texts, length).groupBy("name").count().where("count > 1")
+    places = cut(_places(texts, key_filter(repeated, "name"), length))
+    mixed = places.groupBy("name").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low < high")
     whole = places.groupBy("name", "around").count().where("count > 1").select("name", "around", F.lit(True).alias("whole"))
-    part = _partly_repeated(texts, key_filter(counted.where("mixed"), "name"), length)
+    part = _partly_repeated(texts, key_filter(mixed, "name"), length)
     ends = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end")).alias("span")
     inner = F.struct((F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end")).alias("span")
     spans = (places.join(whole, ["name", "around"]).select("key", "size", ends)
