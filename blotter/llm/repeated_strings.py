@@ -153,12 +153,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     repeated = _sampled(texts, length).groupBy("name").count().where("count > 1")
     places = cut(_places(texts, key_filter(repeated, "name"), length))
     mixed = places.groupBy("name").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low < high")
-    whole = places.groupBy("name", "around").count().where("count > 1").select("name", "around", F.lit(True).alias("whole"))
+    whole = places.groupBy("around").count().where("count > 1").select("around", F.lit(0).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
     part = _partly_repeated(texts, key_filter(mixed, "name"), length)
-    ends = F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end")).alias("span")
-    inner = F.struct((F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end")).alias("span")
-    spans = (places.join(whole, ["name", "around"]).select("key", "size", ends)
-             .union(places.join(part, "around").select("key", "size", inner)))
+    high = F.coalesce(F.col("first") + F.col("high"), "last")
+    spans = places.drop("name").join(whole.union(part), "around").select(
+        "key", "size", F.struct((F.col("first") + F.col("low")).alias("start"), (high + length).alias("end")).alias("span"))
     return spans.groupBy("key", "size").agg(F.collect_set("span").alias("spans"))
 
 
