@@ -154,7 +154,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     places = cut(_places(texts, key_filter(repeated, "name"), length))
     mixed = places.groupBy("name").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low < high")
     whole = places.groupBy("around").count().where("count > 1").select("around", F.lit(0).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
-    part = _partly_repeated(texts, key_filter(mixed, "name"), length)
+    part = _partly_repeated(texts, key_filter(mixed, "name"), length).join(whole, "around", "left_anti")
     high = F.coalesce(F.col("first") + F.col("high"), "last")
     spans = places.drop("name").join(whole.union(part), "around").select(
         "key", "size", F.struct((F.col("first") + F.col("low")).alias("start"), (high + length).alias("end")).alias("span"))
