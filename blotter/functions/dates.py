@@ -36,16 +36,16 @@ INVALID_MONTH = "Invalid month"
 WEEKDAY_ABBREVIATIONS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 
 DATE_TIME_PATTERN = r"(\d+)/(\d+)/(\d+)\s*(\d+):(\d+)(?::\d+)?\s*([AaPp][Mm])?"
-DAY_PATTERN = r"^\d{1,9}/\d{1,9}/\d{1,9}$"
 THREE_NUMBERS_PATTERN = r"^\d+/\d+/\d+$"
 MONTH_TOKEN_PATTERN = r"^(0?[1-9]|1[0-2])$"
 _TOKEN_NAMES = ["month", "day", "year", "hour", "minute", "meridiem"]
 
-# Bounds that keep lenient day arithmetic inside the calendar Spark can
-# represent; text beyond them names no real day and reads as null.
-MAX_MONTH_TOKEN = 1200
-MAX_DAY_TOKEN = 36600
-MIN_YEAR, MAX_YEAR = 101, 9899
+# The calendar repeats every 400 years of so many days.
+CYCLE_DAYS = 146_097
+# Spark's dates, 0001-01-01 to 9999-12-31, as days since 1970.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+# A month, day or year beyond this can't give such a date; it keeps the sums inside 64 bits.
+LARGEST_NUMBER = 10_000_000
 
 
 def _col(c) -> Column:
@@ -98,25 +98,29 @@ def _hour24_rule(hour: Column, meridiem_token: Column) -> Column:
 
 
 def _hour_bucket_rule(hour_token: Column, meridiem_token: Column, hour24: Column) -> Column:
-    plain = F.concat(hour_token, F.lit("-"), (hour_token.try_cast("int") + 1).cast("string"))
+    plain = F.concat(hour_token, F.lit("-"), (hour_token.try_cast("decimal(37,0)") + 1).cast("string"))
     converted = F.concat(hour24.cast("string"), F.lit("-"), (hour24 + 1).cast("string"))
     return F.when(meridiem_token == "", plain).otherwise(converted)
 
 
 def _year_number(year_text: Column) -> Column:
     """The year as a number: a two-digit year means 20yy."""
-    year = year_text.try_cast("int")
+    year = year_text.try_cast("bigint")
     return F.when(F.length(year_text) == 2, year + 2000).otherwise(year)
 
 
 def _lenient_date(month: Column, day: Column, year: Column) -> Column:
-    """make_date with roll-over of month and day; null outside the supported range."""
-    usable = year.between(MIN_YEAR, MAX_YEAR) & (month <= MAX_MONTH_TOKEN) & (day <= MAX_DAY_TOKEN)
-    return F.when(usable, F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1))
+    """The date with months and days rolled over; null where Spark has no such date."""
+    usable = F.greatest(month, day, year) <= LARGEST_NUMBER
+    months = F.when(usable, year * 12 + month - 1)
+    in_cycle = F.pmod(months, F.lit(4800))
+    first = F.make_date((F.floor(in_cycle / 12) + 2000).cast("int"), (in_cycle % 12 + 1).cast("int"), F.lit(1))
+    days = F.unix_date(first) + (F.floor(months / 4800) - 5) * CYCLE_DAYS + day - 1
+    return F.when(days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(days.cast("int")))
 
 
 def _moment_rule(day: Column, hour24: Column, minute: Column) -> Column:
-    return F.unix_date(day).cast("bigint") * 1440 + hour24 * 60 + minute
+    return F.try_add(F.try_add(F.unix_date(day).cast("bigint") * 1440, F.try_multiply(hour24, F.lit(60))), minute)
 
 
 # -- column functions ----------------------------------------------------------
@@ -140,7 +144,7 @@ def hour_bucket(text) -> Column:
     """
     hour_token, meridiem_token = date_time_token(text, 4), date_time_token(text, 6)
     return _hour_bucket_rule(hour_token, meridiem_token,
-                             _hour24_rule(hour_token.try_cast("int"), meridiem_token))
+                             _hour24_rule(hour_token.try_cast("bigint"), meridiem_token))
 
 
 def has_three_numbers(text) -> Column:
@@ -152,8 +156,8 @@ def incident_day(text) -> Column:
     """The day named by the text before the first space, read leniently (see module doc)."""
     head = F.substring_index(_col(text), " ", 1)
     parts = F.split(head, "/")
-    return F.when(head.rlike(DAY_PATTERN),
-                  _lenient_date(F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"),
+    return F.when(head.rlike(THREE_NUMBERS_PATTERN),
+                  _lenient_date(F.get(parts, 0).try_cast("bigint"), F.get(parts, 1).try_cast("bigint"),
                                 _year_number(F.get(parts, 2))))
 
 
@@ -177,7 +181,7 @@ def moment_key(text) -> Column:
     as 20yy) and then hour:minute with AM/PM honoured.  Null when the text
     has no date-time, so such rows sort lowest.
     """
-    day = _lenient_date(date_time_token(text, 1).try_cast("int"), date_time_token(text, 2).try_cast("int"),
+    day = _lenient_date(date_time_token(text, 1).try_cast("bigint"), date_time_token(text, 2).try_cast("bigint"),
                         _year_number(date_time_token(text, 3)))
     hour24 = _hour24_rule(date_time_token(text, 4).try_cast("bigint"), date_time_token(text, 6))
     return _moment_rule(day, hour24, date_time_token(text, 5).try_cast("bigint"))
@@ -227,7 +231,7 @@ def with_date_time_fields(df: DataFrame, text: str, *, month: str | None = None,
     if hour_bucket or moment:
         numbers[_tmp(key, "hour24")] = _hour24_rule(t[4].try_cast("bigint"), t[6])
     if moment:
-        numbers[_tmp(key, "day")] = _lenient_date(t[1].try_cast("int"), t[2].try_cast("int"), _year_number(t[3]))
+        numbers[_tmp(key, "day")] = _lenient_date(t[1].try_cast("bigint"), t[2].try_cast("bigint"), _year_number(t[3]))
     if numbers:
         staged = staged.withColumns(numbers)
     # Stage 3: the fields, by the same rules as the column functions.
@@ -249,9 +253,9 @@ def with_incident_day(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``, the incident day of ``text`` (same value as :func:`incident_day`)."""
     parts = _tmp(out, "parts")
     head = F.substring_index(F.col(text), " ", 1)
-    staged = df.withColumn(parts, F.when(head.rlike(DAY_PATTERN), F.split(head, "/")))
+    staged = df.withColumn(parts, F.when(head.rlike(THREE_NUMBERS_PATTERN), F.split(head, "/")))
     p = F.col(parts)
-    staged = staged.withColumns({_tmp(out, "m"): p[0].try_cast("int"), _tmp(out, "d"): p[1].try_cast("int"),
+    staged = staged.withColumns({_tmp(out, "m"): p[0].try_cast("bigint"), _tmp(out, "d"): p[1].try_cast("bigint"),
                                  _tmp(out, "y"): _year_number(p[2])})
     staged = staged.withColumn(out, _lenient_date(*(F.col(_tmp(out, k)) for k in ("m", "d", "y"))))
     return staged.drop(parts, _tmp(out, "m"), _tmp(out, "d"), _tmp(out, "y"))

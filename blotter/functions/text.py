@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NULL_TEXT = "null"
+# A cast to double also takes ``25D`` and ``25f``, which are no numbers in data.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _col(c) -> Column:
@@ -52,4 +54,4 @@ def strip_white_space(text) -> Column:
 
 def numeric_equals(text, number: float) -> Column:
     """True where the text reads as a number equal to ``number`` (``025`` and ``25.0`` match 25)."""
-    return _col(text).try_cast("double") == F.lit(float(number))
+    return _col(text).rlike(NUMBER_PATTERN) & (_col(text).try_cast("double") == F.lit(float(number)))

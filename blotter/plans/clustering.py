@@ -57,10 +57,11 @@ GROUP BY community
 
 
 def export_feature_matrix(spark: SparkSession, crimes: DataFrame, out_path: str) -> DataFrame:
-    """Write the matrix as CSV with a header line, label column first; return it as written."""
-    matrix = feature_matrix(crimes)
+    """Write the matrix as CSV with a header line, label column first; return its rows."""
+    work_dir(spark)
+    matrix = feature_matrix(crimes).checkpoint()
     write_excel_csv(matrix, out_path, header=True)
-    return spark.read.schema(matrix.schema).option("header", True).csv(out_path)
+    return matrix
 
 
 def fit_communities(crimes: DataFrame, k: int = 5, max_iter: int = 50,

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from blotter.operators.aggregate import bottom_k, top_k
 from blotter.plans import crimes as C
 from blotter.session import work_dir
-from blotter.sinks.files import (overwrite_directory, read_excel_csv, read_tsv, single_ordered,
+from blotter.sinks.files import (overwrite_directory, read_tsv, single_ordered,
                                  write_excel_csv, write_single_file, write_tsv)
 from blotter.sources.text import INCIDENT_CSV_OPTIONS, create_external_table
 from blotter.sources.tables import CRIMES_SCHEMA
@@ -32,23 +32,22 @@ def write_reports(spark: SparkSession, counts: DataFrame, key: str, out_dir: str
     """Feed several reports from one count: ``all`` plus each ranked report.
 
     ``ranks`` maps a report name to ``("top" | "bottom", k)``.  The full
-    count is written once to ``out_dir/all`` and the ranked reports are cut
-    from that written table and written in rank order, one file each.
+    count is stored once; the full report goes to ``out_dir/all`` and the
+    ranked ones are cut from it and written in rank order, one file each.
     ``fmt`` is ``"tsv"`` (tab-separated) or ``"csv"`` (doubled quotes).
-    Returns every report as read back, with a ``report`` column.
+    Returns the counted rows of every report, with a ``report`` column.
     """
     write = write_excel_csv if fmt == "csv" else write_tsv
-    read = read_excel_csv if fmt == "csv" else read_tsv
-    schema = counts_schema(key)
+    work_dir(spark)
+    counts = counts.checkpoint()
     write(counts, f"{out_dir}/all")
-    written = read(spark, f"{out_dir}/all", schema)
-    parts = [written.withColumn("report", F.lit("all"))]
+    parts = [counts.withColumn("report", F.lit("all"))]
     for name, (direction, k) in ranks.items():
-        ranked = top_k(written, "n", [key], k) if direction == "top" else bottom_k(written, "n", [key], k)
+        ranked = top_k(counts, "n", [key], k) if direction == "top" else bottom_k(counts, "n", [key], k)
         order = [F.col("n").desc() if direction == "top" else F.col("n").asc(),
                  F.col(key).asc_nulls_first()]
         write(single_ordered(ranked, *order), f"{out_dir}/{name}")
-        parts.append(read(spark, f"{out_dir}/{name}", schema).withColumn("report", F.lit(name)))
+        parts.append(ranked.withColumn("report", F.lit(name)))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
@@ -105,12 +104,11 @@ YEAR_TYPE_REPORTS_SQL = (
 def blocks_in_community_report(spark: SparkSession, crimes: DataFrame, out_path: str,
                                community: float = C.DEFAULT_COMMUNITY) -> DataFrame:
     """Blocks of one community, busiest first, written as one ordered tab-separated file."""
-    counts = C.blocks_in_community(crimes, community)
+    work_dir(spark)
+    counts = C.blocks_in_community(crimes, community).checkpoint()
     order = [F.col("n").desc(), F.col("community").asc_nulls_first(), F.col("block").asc_nulls_first()]
     write_single_file(counts, out_path, *order)
-    schema = T.StructType([T.StructField("community", T.StringType()),
-                           T.StructField("block", T.StringType()), T.StructField("n", T.LongType())])
-    return read_tsv(spark, out_path, schema)
+    return counts
 
 
 def year_arrest_file(crimes: DataFrame, out_path: str) -> DataFrame:

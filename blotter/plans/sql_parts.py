@@ -6,8 +6,7 @@ check restates the date rules once, in a second engine.
 
 from __future__ import annotations
 
-from blotter.functions.dates import (DATE_TIME_PATTERN, DAY_PATTERN, INVALID_MONTH, MAX_DAY_TOKEN,
-                                     MAX_MONTH_TOKEN, MAX_YEAR, MIN_YEAR, MONTH_ABBREVIATIONS,
+from blotter.functions.dates import (DATE_TIME_PATTERN, INVALID_MONTH, MONTH_ABBREVIATIONS,
                                      MONTH_TOKEN_PATTERN, WEEKDAY_ABBREVIATIONS)
 
 
@@ -42,7 +41,7 @@ def full_year(col: str) -> str:
 def hour_bucket(col: str) -> str:
     h = token(col, 4)
     m = f"upper({token(col, 6)})"
-    hi = f"TRY_CAST({h} AS INTEGER)"
+    hi = f"TRY_CAST({h} AS HUGEINT)"
     h24 = f"(CASE WHEN {m} = 'AM' THEN {hi} % 12 WHEN {m} = 'PM' THEN {hi} % 12 + 12 END)"
     return (f"(CASE WHEN {m} = '' THEN {h} || '-' || CAST({hi} + 1 AS VARCHAR) "
             f"ELSE CAST({h24} AS VARCHAR) || '-' || CAST({h24} + 1 AS VARCHAR) END)")
@@ -50,9 +49,9 @@ def hour_bucket(col: str) -> str:
 
 def _lenient(month: str, day: str, year: str, year_text: str) -> str:
     yf = f"(CASE WHEN length({year_text}) = 2 THEN {year} + 2000 ELSE {year} END)"
-    return (f"(CASE WHEN {yf} BETWEEN {MIN_YEAR} AND {MAX_YEAR} AND {month} <= {MAX_MONTH_TOKEN} "
-            f"AND {day} <= {MAX_DAY_TOKEN} THEN CAST(make_date({yf}, 1, 1) + to_months({month} - 1) "
-            f"+ to_days({day} - 1) AS DATE) END)")
+    date = (f"CASE WHEN greatest({yf}, {month} // 12, {day} // 366) <= 10000 THEN "
+            f"CAST(DATE '2000-01-01' + to_months(({yf} - 2000) * 12 + {month} - 1) + to_days({day} - 1) AS DATE) END")
+    return f"(SELECT CASE WHEN d BETWEEN DATE '0001-01-01' AND DATE '9999-12-31' THEN d END FROM (SELECT {date} AS d))"
 
 
 def incident_day(col: str) -> str:
@@ -60,7 +59,7 @@ def incident_day(col: str) -> str:
     parts = [f"split_part({head}, '/', {i})" for i in (1, 2, 3)]
     body = _lenient(f"TRY_CAST({parts[0]} AS INTEGER)", f"TRY_CAST({parts[1]} AS INTEGER)",
                     f"TRY_CAST({parts[2]} AS INTEGER)", parts[2])
-    return f"(CASE WHEN {col} IS NOT NULL AND regexp_matches({head}, {_lit(DAY_PATTERN)}) THEN {body} END)"
+    return f"(CASE WHEN {col} IS NOT NULL AND regexp_matches({head}, '^[0-9]+/[0-9]+/[0-9]+$') THEN {body} END)"
 
 
 def weekday_name(day_expr: str) -> str:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators.aggregate import top_k
 from blotter.plans.crimes import CRIMES_BY_YEAR_SQL, TOP_COMMUNITIES_SQL
-from blotter.plans.reports import BLOCK_REPORTS_SQL, LOCATION_REPORTS_SQL, counts_schema, write_reports
-from blotter.sinks.files import read_tsv, write_single_file
+from blotter.plans.reports import BLOCK_REPORTS_SQL, LOCATION_REPORTS_SQL, write_reports
+from blotter.sinks.files import write_single_file
 
 # Grouping sets, named by the dimension they count; year and arrest go together.
 DIMENSIONS = {
@@ -107,11 +107,9 @@ def refresh_count_reports(spark: SparkSession, crimes: DataFrame, out_dir: str)
     ]
     busiest = top_k(counts("community", "community", "n"), "n", ["community"], 20)
     write_single_file(busiest, f"{out_dir}/communities", F.col("n").desc(), F.col("community").asc_nulls_first())
-    communities = read_tsv(spark, f"{out_dir}/communities", counts_schema("community"))
-    written.append(("communities", "community", communities.withColumn("report", F.lit("top20"))))
+    written.append(("communities", "community", busiest.withColumn("report", F.lit("top20"))))
     write_single_file(counts("year", "year", "n"), f"{out_dir}/years", F.col("year").asc_nulls_first())
-    written.append(("years", "year", read_tsv(spark, f"{out_dir}/years", counts_schema("year"))
-                    .withColumn("report", F.lit("all"))))
+    written.append(("years", "year", counts("year", "year", "n").withColumn("report", F.lit("all"))))
     parts = [df.select(F.lit(family).alias("family"), "report", F.col(key).alias("key"), "n")
              for family, key, df in written]
     return reduce(DataFrame.unionByName, parts)

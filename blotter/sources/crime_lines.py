@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from blotter.sources.tables import CRIME_COLUMNS, CRIMES_SCHEMA
 
 N_FIELDS = len(CRIME_COLUMNS)
-# A quoted field: it opens at the start of the line or right after a comma
-# and runs to the closing quote (doubled quotes stay inside) or line end.
-QUOTED_FIELD = r'(?:^|(?<=,))"(?:[^"]|"")*(?:"|$)'
+# A quoted field without its doubled quotes: it opens at the start of the line or
+# right after a comma and runs to the next quote or line end, without backtracking.
+QUOTED_FIELD = r'(?:^|(?<=,))"[^"]*+(?:"|$)'
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -32,7 +32,7 @@ _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
 def field_count(line) -> Column:
     """Number of fields: commas outside quoted fields, plus one."""
     line = F.col(line) if isinstance(line, str) else line
-    bare = F.regexp_replace(line, QUOTED_FIELD, "")
+    bare = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), QUOTED_FIELD, "")
     return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
