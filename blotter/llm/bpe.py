@@ -9,6 +9,7 @@ array of adjacent ranks; a heap takes over for very long ones.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -26,6 +27,8 @@ REMEMBERED = 300_000
 NO_RANK = 1 << 60
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: The same for lower-case ASCII texts, which it parts in less time.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 
 
 def byte_letters() -> list[str]:
@@ -102,8 +105,9 @@ class WordEncoder(dict):
                 found.append((np.uint32(self.special[piece]).tobytes(), piece))
             else:
                 # Letters are lowered one by one, so a final sigma stays an ordinary one.
-                plain = piece if piece.isascii() else normalize("NFC", piece).replace("Σ", "σ")
-                found += map(self.__getitem__, WORDS.findall(plain.lower()))
+                plain = piece.isascii()
+                text = piece.lower() if plain else normalize("NFC", piece).replace("Σ", "σ").lower()
+                found += map(self.__getitem__, (ASCII_WORDS if plain else WORDS).findall(text))
         return b"".join(map(itemgetter(0), found)), " ".join(map(itemgetter(1), found))
 
 
