@@ -7,7 +7,11 @@ folder), so repeated runs never collide.
 
 Run one from the command line::
 
-    python -m blotter.jobs crimes_by_year /data/tables --show 20
+    python -m blotter crimes_by_year /data/tables --show 20
+    python -m blotter types_in_year /data/tables --year 2015
+    python -m blotter block_reports /data/tables --out /data/reports/blocks
+
+Tables may be Parquet or delimited text (see ``blotter.sources.inputs``).
 
 Streaming jobs (``blotter.streaming.jobs``) run the same way; ``--list``
 prints every job with what it does.
@@ -16,6 +20,7 @@ prints every job with what it does.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +29,7 @@ from blotter.plans import (approx, clustering, crimes as C, enrich, forecast, in
                            ratings as R, reports, summary, weblog)
 from blotter.operators.keyed import read_keyed, write_keyed
 from blotter.session import new_output_dir
-from blotter.sources.tables import read_table
+from blotter.sources.inputs import read_table
 
 
 def _crimes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,14 +62,14 @@ def crimes_by_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.crimes_by_block(_crimes(spark, tables_dir))
 
 
-def top_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_blocks(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The 20 blocks with the most incidents."""
-    return C.top_blocks(_crimes(spark, tables_dir))
+    return C.top_blocks(_crimes(spark, tables_dir), k=k)
 
 
-def lowest_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lowest_blocks(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The 20 blocks with the fewest incidents."""
-    return C.lowest_blocks(_crimes(spark, tables_dir))
+    return C.lowest_blocks(_crimes(spark, tables_dir), k=k)
 
 
 def crimes_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,19 +77,20 @@ def crimes_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.crimes_by_location(_crimes(spark, tables_dir))
 
 
-def most_dangerous_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def most_dangerous_locations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The 10 kinds of location with the most incidents."""
-    return C.most_dangerous_locations(_crimes(spark, tables_dir))
+    return C.most_dangerous_locations(_crimes(spark, tables_dir), k=k)
 
 
-def safest_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def safest_locations(spark: SparkSession, tables_dir: str, k: int = 11) -> DataFrame:
     """The 11 kinds of location with the fewest incidents (the null group, with 0, takes part)."""
-    return C.safest_locations(_crimes(spark, tables_dir))
+    return C.safest_locations(_crimes(spark, tables_dir), k=k)
 
 
-def top_theft_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_theft_locations(spark: SparkSession, tables_dir: str,
+                        primary_type: str = "THEFT", k: int = 15) -> DataFrame:
     """The 15 kinds of location where thefts happen most."""
-    return C.top_theft_locations(_crimes(spark, tables_dir))
+    return C.top_theft_locations(_crimes(spark, tables_dir), primary_type=primary_type, k=k)
 
 
 def arrests_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,9 +98,9 @@ def arrests_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.arrests_by_type(_crimes(spark, tables_dir))
 
 
-def top_arrest_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_arrest_types(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """The 15 incident types with the most arrests."""
-    return C.top_arrest_types(_crimes(spark, tables_dir))
+    return C.top_arrest_types(_crimes(spark, tables_dir), k=k)
 
 
 def crimes_by_type_description(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,14 +113,14 @@ def crimes_by_type_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.crimes_by_type_location(_crimes(spark, tables_dir))
 
 
-def types_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incidents per type within 2014 (year column, exact text)."""
-    return C.types_in_year(_crimes(spark, tables_dir))
+def types_in_year(spark: SparkSession, tables_dir: str, year: str = C.DEFAULT_YEAR) -> DataFrame:
+    """Incidents per type within one year (year column, exact text; 2014 unless told)."""
+    return C.types_in_year(_crimes(spark, tables_dir), year=year)
 
 
-def top_types_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 15 most common incident types in 2014."""
-    return C.top_types_in_year(_crimes(spark, tables_dir))
+def top_types_in_year(spark: SparkSession, tables_dir: str, year: str = C.DEFAULT_YEAR, k: int = 15) -> DataFrame:
+    """The 15 most common incident types of one year, 2014 unless told."""
+    return C.top_types_in_year(_crimes(spark, tables_dir), year=year, k=k)
 
 
 def violent_crimes_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,9 +128,9 @@ def violent_crimes_by_community(spark: SparkSession, tables_dir: str) -> DataFra
     return C.violent_crimes_by_community(_crimes(spark, tables_dir))
 
 
-def block_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yearly incident counts for the block '100XX W OHARE ST'."""
-    return C.block_by_year(_crimes(spark, tables_dir))
+def block_by_year(spark: SparkSession, tables_dir: str, block: str = C.DEFAULT_BLOCK) -> DataFrame:
+    """Yearly incident counts for one block, '100XX W OHARE ST' unless told."""
+    return C.block_by_year(_crimes(spark, tables_dir), block=block)
 
 
 def arrest_rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,14 +168,15 @@ def monthly_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.monthly_type_trend(_crimes(spark, tables_dir))
 
 
-def type_by_month_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly counts of CRIMINAL DAMAGE incidents in 2014."""
-    return C.type_by_month_in_year(_crimes(spark, tables_dir))
+def type_by_month_in_year(spark: SparkSession, tables_dir: str,
+                          primary_type: str = "CRIMINAL DAMAGE", year: str = C.DEFAULT_YEAR) -> DataFrame:
+    """Monthly counts of one incident type in one year."""
+    return C.type_by_month_in_year(_crimes(spark, tables_dir), primary_type=primary_type, year=year)
 
 
-def block_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly incident counts for the block '100XX W OHARE ST'."""
-    return C.block_by_month(_crimes(spark, tables_dir))
+def block_by_month(spark: SparkSession, tables_dir: str, block: str = C.DEFAULT_BLOCK) -> DataFrame:
+    """Monthly incident counts for one block, '100XX W OHARE ST' unless told."""
+    return C.block_by_month(_crimes(spark, tables_dir), block=block)
 
 
 def crimes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,9 +184,9 @@ def crimes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.crimes_by_hour(_crimes(spark, tables_dir))
 
 
-def type_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MOTOR VEHICLE THEFT incidents per hour label."""
-    return C.type_by_hour(_crimes(spark, tables_dir))
+def type_by_hour(spark: SparkSession, tables_dir: str, primary_type: str = "MOTOR VEHICLE THEFT") -> DataFrame:
+    """Incidents of one type, MOTOR VEHICLE THEFT unless told, per hour label."""
+    return C.type_by_hour(_crimes(spark, tables_dir), primary_type=primary_type)
 
 
 def crimes_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,9 +204,9 @@ def weekday_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.weekday_hour_matrix(_crimes(spark, tables_dir))
 
 
-def processing_days_by_case(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Days from incident to last update, summed per case number, for incidents of 2014."""
-    return C.processing_days_by_case(_crimes(spark, tables_dir))
+def processing_days_by_case(spark: SparkSession, tables_dir: str, year: str = C.DEFAULT_YEAR) -> DataFrame:
+    """Days from incident to last update, summed per case number, for incidents of one year."""
+    return C.processing_days_by_case(_crimes(spark, tables_dir), year=year)
 
 
 def avg_processing_days_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,9 +219,9 @@ def processing_days_by_year_type(spark: SparkSession, tables_dir: str) -> DataFr
     return C.processing_days_by_year_type(_crimes(spark, tables_dir))
 
 
-def top_blocks_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_blocks_per_year(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The five busiest blocks of each year, ranked 1 to 5."""
-    return C.top_blocks_per_year(_crimes(spark, tables_dir))
+    return C.top_blocks_per_year(_crimes(spark, tables_dir), k=k)
 
 
 def crime_quality_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,10 +247,11 @@ def crimes_by_year_arrest(spark: SparkSession, tables_dir: str, out_path: str |
     return reports.year_arrest_file(_crimes(spark, tables_dir), _out(spark, "crimes_by_year_arrest", out_path))
 
 
-def blocks_in_community(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """All blocks of community 25 (read as a number), busiest first, written as one ordered file."""
+def blocks_in_community(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                        community: float = C.DEFAULT_COMMUNITY) -> DataFrame:
+    """All blocks of one community (read as a number; 25 unless told), busiest first, written as one ordered file."""
     return reports.blocks_in_community_report(spark, _crimes(spark, tables_dir),
-                                              _out(spark, "blocks_in_community", out_path))
+                                              _out(spark, "blocks_in_community", out_path), community)
 
 
 def block_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -262,9 +270,10 @@ def arrest_type_reports(spark: SparkSession, tables_dir: str, out_dir: str | Non
                                        _out(spark, "arrest_type_reports", out_dir))
 
 
-def year_type_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Types within 2014 counted once, written as full and top-15 tab-separated reports."""
-    return reports.year_type_reports(spark, _crimes(spark, tables_dir), _out(spark, "year_type_reports", out_dir))
+def year_type_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      year: str = C.DEFAULT_YEAR) -> DataFrame:
+    """Types within one year counted once, written as full and top-15 tab-separated reports."""
+    return reports.year_type_reports(spark, _crimes(spark, tables_dir), _out(spark, "year_type_reports", out_dir), year)
 
 
 def enrich_crime_dates(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -383,11 +392,10 @@ def ingest_crime_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     return outputs["incidents"]
 
 
-def quarantine_crime_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_crime_lines(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Extract lines that cannot become incident rows, with the reason for each."""
-    outputs = ingest.ingest_crime_lines(spark, read_table(spark, tables_dir, "crime_lines"),
-                                        _out(spark, "quarantine_crime_lines", out_dir))
-    return outputs["quarantine"]
+    return ingest.quarantine_crime_lines(spark, read_table(spark, tables_dir, "crime_lines"),
+                                         _out(spark, "quarantine_crime_lines", out_path))
 
 
 def upsert_crime_updates(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -418,26 +426,26 @@ def export_feature_matrix(spark: SparkSession, tables_dir: str, out_path: str |
                                             _out(spark, "export_feature_matrix", out_path))
 
 
-def kmeans_fit(spark: SparkSession, tables_dir: str, centers_path: str | None = None) -> DataFrame:
+def kmeans_fit(spark: SparkSession, tables_dir: str, centers_path: str | None = None, k: int = 5) -> DataFrame:
     """Seeded k-means centres of the community vectors, saved, with the number of rounds."""
     return clustering.kmeans_fit_communities(spark, _crimes(spark, tables_dir),
-                                             _out(spark, "kmeans_fit", centers_path))
+                                             _out(spark, "kmeans_fit", centers_path), k)
 
 
-def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each community vector assigned to the nearest of the five seed centres."""
-    return clustering.kmeans_assign_seeds(_crimes(spark, tables_dir))
+def kmeans_assign(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each community vector assigned to the nearest seed centre."""
+    return clustering.kmeans_assign_seeds(_crimes(spark, tables_dir), k)
 
 
-def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_summary(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Size, centre and radius of each final k-means cluster."""
-    return clustering.community_cluster_summary(_crimes(spark, tables_dir))
+    return clustering.community_cluster_summary(_crimes(spark, tables_dir), k)
 
 
-def community_clusters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def community_clusters(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
     """Each community's final cluster and distance; vectors, centres and assignments are written."""
     return clustering.community_clusters(spark, _crimes(spark, tables_dir),
-                                         _out(spark, "community_clusters", out_dir))
+                                         _out(spark, "community_clusters", out_dir), k)
 
 
 # -- approximate statistics and forecasts ------------------------------------
@@ -480,6 +488,10 @@ def available_jobs() -> dict:
     return found
 
 
+#: Parameters by which a job takes the place of its outputs.
+OUTPUTS = ("out_dir", "out_path", "table", "centers_path", "summary_table", "base")
+
+
 def main(argv: list[str] | None = None) -> int:
     from blotter.session import build_session
 
@@ -489,6 +501,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true", help="list the jobs and what each does")
+    parser.add_argument("--out", help="where to write; a new folder under the working folder unless given")
+    parser.add_argument("--year")
+    parser.add_argument("--block")
+    parser.add_argument("--type", dest="primary_type")
+    parser.add_argument("--community", type=float)
+    parser.add_argument("-k", type=int, help="length of a ranking, or number of clusters")
     args = parser.parse_args(argv)
     known = available_jobs()
     if args.list:
@@ -500,8 +518,19 @@ def main(argv: list[str] | None = None) -> int:
     job = known.get(args.job)
     if job is None:
         parser.error(f"unknown job {args.job}")
+    takes = inspect.signature(job).parameters
+    options = {name: value for name in ("year", "block", "primary_type", "community", "k")
+               if (value := getattr(args, name)) is not None}
+    output = next((name for name in OUTPUTS if name in takes), None)
+    unknown = [name for name in options if name not in takes] + (["out"] if args.out and not output else [])
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(unknown)}")
     spark = build_session(master=args.master)
-    job(spark, args.tables_dir).show(args.show, truncate=False)
+    if output:
+        options[output] = _out(spark, args.job, args.out)
+    job(spark, args.tables_dir, **options).show(args.show, truncate=False)
+    if output:
+        print(f"written to {options[output]}")
     return 0
 
 

@@ -66,7 +66,9 @@ def export_feature_matrix(spark: SparkSession, crimes: DataFrame, out_path: str)
 
 def fit_communities(crimes: DataFrame, k: int = 5, max_iter: int = 50,
                     tol: float = 0.001) -> tuple[DataFrame, KMeansModel]:
-    vectors = named_vectors(crimes)
+    """The community vectors, stored so that the incidents are scanned once, and their fitted model."""
+    work_dir(crimes.sparkSession)
+    vectors = named_vectors(crimes).checkpoint()
     seeds = seed_centers(k, len(VIOLENT_TYPES))
     return vectors, kmeans_fit(vectors, k=k, max_iter=max_iter, tol=tol, centers=seeds)
 

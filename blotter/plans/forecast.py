@@ -4,87 +4,76 @@ For each community the yearly counts over the table's whole year range
 (a year with no incident counts as 0) are fitted with a straight line, and
 the line is extended a few years past the last year.  A second fit that
 leaves out the last year measures how well the trend predicts a year it has
-not seen.  The fit needs only
-five sums per community: the number of years and the sums of the years and
-their squares (the same for every community, from the year range), plus the
-sum of counts and of year times count (from the community's own rows).  So
-the whole forecast is one grouped aggregate; no community-by-year grid is
-ever built and no row leaves the executors.
+not seen.  Both fits need only a few sums per community, so the whole forecast
+is one grouped aggregate; no community-by-year grid is ever built and no row
+leaves the executors.
 
-Community text is read as a number (``025`` is community 25); rows whose
-community or year does not read as a whole number are left out.
+An incident's year is certain when its year column agrees with its date.  Only
+such incidents are fitted, so a mistyped year can't stretch the range; how many
+others a community has is reported as ``left_out``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import incident_day
 from blotter.session import work_dir
 
 HORIZON = 3
 
 
 def yearly_counts(crimes: DataFrame) -> DataFrame:
-    """``(community, year, n)`` with community and year as integers."""
-    keyed = crimes.select(F.col("community").try_cast("int").alias("community"),
-                          F.col("year").try_cast("int").alias("year"))
-    return (keyed.filter(F.col("community").isNotNull() & F.col("year").isNotNull())
-            .groupBy("community", "year").agg(F.count(F.lit(1)).alias("n")))
+    """``(community, year, n)``; the year is null where column and date disagree.
 
+    ``025`` is community 25; a community that is no whole number stays as written.
+    """
+    community = F.coalesce(F.col("community").try_cast("int").cast("string"), F.col("community"))
+    year = F.year(incident_day("crime_date"))
+    return (crimes.select(community.alias("community"), F.when(F.col("year").try_cast("int") == year, year).alias("year"))
+            .groupBy("community", "year").agg(F.count(F.lit(1)).alias("n")))
 
-def _fit(counts: DataFrame, y0: int, y1: int) -> DataFrame:
-    """Per community: least-squares ``trend`` and ``intercept`` (at ``y0``) over years ``y0..y1``.
 
-    Years without a row count as 0; the year sums are closed-form constants.
-    """
-    m = float(y1 - y0 + 1)
-    sx = m * (m - 1) / 2.0
-    sxx = (m - 1) * m * (2 * m - 1) / 6.0
-    in_range = counts.filter(F.col("year").between(y0, y1))
-    per_community = in_range.groupBy("community").agg(
-        F.sum("n").cast("double").alias("sy"),
-        F.sum((F.col("year") - y0).cast("double") * F.col("n")).alias("sxy"))
-    denominator = m * sxx - sx * sx
-    slope = ((F.lit(m) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(denominator)
-             if denominator > 0 else F.lit(0.0))
-    fitted = per_community.select("community", "sy", slope.alias("trend"))
-    intercept = (F.col("sy") - F.col("trend") * F.lit(sx)) / F.lit(m)
-    return fitted.select("community", "trend", intercept.alias("intercept"),
-                         (F.col("sy") / F.lit(m)).alias("observed_mean"))
+def _line(years: int, total: Column, weighted: Column) -> tuple[Column, Column]:
+    """Least-squares slope and value at the first of ``years`` years, from the sums of n and of n times the year's place."""
+    m, sx = float(years), years * (years - 1) / 2.0
+    spread = m * (m - 1) * m * (2 * m - 1) / 6.0 - sx * sx
+    slope = (m * weighted - sx * total) / spread if spread else F.lit(0.0)
+    return slope, (total - slope * sx) / m
 
 
 def crime_rate_forecast(crimes: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Per community: a fitted trend and predicted counts for the ``horizon`` years after the last.
 
-    Columns: ``community`` (text of the number), ``year``, ``predicted_n``
-    (never below 0), ``trend`` (incidents per year), ``observed_mean`` and
-    ``backtest_error``: the absolute error of predicting the last observed
-    year from a fit on the years before it (null with fewer than three years).
+    Columns: ``community``, ``year``, ``predicted_n`` (never below 0), ``trend``
+    (incidents per year), ``observed_mean``, ``backtest_error``: the absolute error of
+    predicting the last observed year from a fit on the years before it (null with
+    fewer than three years), and ``left_out``: incidents whose year is uncertain.
+    No rows without any certain year.
     """
     # The yearly counts (communities x years, small) are checkpointed to the
-    # shared folder once; the span, both fits and the held-out year read them
-    # instead of scanning the incident table again.
+    # shared folder once; the span and the fits read them instead of
+    # scanning the incident table again.
     work_dir(crimes.sparkSession)
     counts = yearly_counts(crimes).checkpoint(eager=True)
     # The year range is two numbers from one aggregate row.
     span = counts.agg(F.min("year").alias("y0"), F.max("year").alias("y1")).first()
-    if span is None or span["y0"] is None:
-        return counts.sparkSession.createDataFrame(
-            [], "community string, year int, predicted_n double, trend double, observed_mean double, "
-                "backtest_error double")
-    y0, y1 = int(span["y0"]), int(span["y1"])
-    fitted = _fit(counts, y0, y1)
-    if y1 - y0 >= 2:
-        earlier = _fit(counts, y0, y1 - 1).select(
-            "community", (F.col("intercept") + F.col("trend") * F.lit(float(y1 - y0))).alias("_held_out"))
-        actual = counts.filter(F.col("year") == y1).select("community", F.col("n").alias("_actual"))
-        error = F.abs(F.greatest(F.lit(0.0), F.col("_held_out")) - F.coalesce(F.col("_actual"), F.lit(0)))
-        fitted = (fitted.join(earlier, "community", "left").join(actual, "community", "left")
-                  .withColumn("backtest_error", error).drop("_held_out", "_actual"))
-    else:
-        fitted = fitted.withColumn("backtest_error", F.lit(None).cast("double"))
-    ahead = fitted.withColumn("year", F.explode(F.sequence(F.lit(y1 + 1), F.lit(y1 + horizon))))
-    prediction = F.greatest(F.lit(0.0), F.col("intercept") + F.col("trend") * (F.col("year") - y0))
-    return ahead.select(F.col("community").cast("string").alias("community"), "year",
-                        prediction.alias("predicted_n"), "trend", "observed_mean", "backtest_error")
+    y0, y1 = (span["y0"], span["y1"]) if span["y0"] is not None else (0, 0)
+    place, n = F.col("year") - y0, F.col("n")
+    zero = F.lit(0.0)
+    sums = counts.groupBy("community").agg(
+        F.coalesce(F.sum(F.when(place >= 0, n)).cast("double"), zero).alias("total"),
+        F.coalesce(F.sum(place * n).cast("double"), zero).alias("weighted"),
+        F.coalesce(F.sum(F.when(F.col("year") == y1, n)).cast("double"), zero).alias("last"),
+        F.coalesce(F.sum(F.when(F.col("year").isNull(), n)), F.lit(0)).alias("left_out"))
+    last_place = y1 - y0
+    trend, first = _line(last_place + 1, F.col("total"), F.col("weighted"))
+    error = F.lit(None).cast("double")
+    if last_place >= 2:
+        slope, start = _line(last_place, F.col("total") - F.col("last"), F.col("weighted") - last_place * F.col("last"))
+        error = F.abs(F.greatest(zero, start + slope * last_place) - F.col("last"))
+    ahead = sums.where(F.lit(span["y0"] is not None)).withColumn("year", F.explode(F.sequence(F.lit(y1 + 1), F.lit(y1 + horizon))))
+    return ahead.select("community", "year", F.greatest(zero, first + trend * (F.col("year") - y0)).alias("predicted_n"),
+                        trend.alias("trend"), (F.col("total") / (last_place + 1)).alias("observed_mean"),
+                        error.alias("backtest_error"), "left_out")

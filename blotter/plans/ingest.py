@@ -16,24 +16,29 @@ log = logging.getLogger(__name__)
 
 
 def ingest_crime_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Parse extract lines; write good rows, quarantined lines and per-kind counts as tables.
+    """Parse extract lines once; write them by kind, and the number of lines of each kind.
 
-    The lines are parsed once and written as one staged table; the three
-    outputs are cut from that written table, so each raw line is parsed a
-    single time and the outputs never re-read the raw input.
+    Good rows lie in ``lines/kind=good``, quarantined ones in ``lines/kind=rejected``;
+    the outputs are read from these folders.
     """
-    parse_crime_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/_parsed")
-    parsed = spark.read.parquet(f"{out_dir}/_parsed")
-    good_rows(parsed).write.mode("errorifexists").parquet(f"{out_dir}/incidents")
-    rejected_rows(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    line_counts(parsed).write.mode("errorifexists").parquet(f"{out_dir}/counts")
-    outputs = {name: spark.read.parquet(f"{out_dir}/{name}") for name in ("incidents", "quarantine", "counts")}
+    parsed = parse_crime_lines(lines)
+    parsed.write.mode("errorifexists").partitionBy("kind").parquet(f"{out_dir}/lines")
+    written = spark.read.schema(parsed.schema).parquet(f"{out_dir}/lines")
+    line_counts(written).write.mode("errorifexists").parquet(f"{out_dir}/counts")
+    outputs = {"incidents": good_rows(written), "quarantine": rejected_rows(written),
+               "counts": spark.read.parquet(f"{out_dir}/counts")}
     counts = {row["kind"]: row["n"] for row in outputs["counts"].collect()}  # at most three rows
     log.info("ingested %s: good=%d rejected=%d header=%d", out_dir, counts.get("good", 0),
              counts.get("rejected", 0), counts.get("header", 0))
     return outputs
 
 
+def quarantine_crime_lines(spark: SparkSession, lines: DataFrame, out_path: str) -> DataFrame:
+    """Write only the lines that cannot become incident rows, with the reason for each."""
+    rejected_rows(parse_crime_lines(lines)).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def crime_updates(lines: DataFrame) -> DataFrame:
     """One update per incident id from extract lines: the last good line in arrival order.
 

@@ -135,13 +135,13 @@ LIMIT {k}
 
 def top_communities_from_files(spark: SparkSession, incident_files: str, out_file: str,
                                out_dir: str, k: int = 20, table: str = "crimes_files",
-                               fmt: str = "csv") -> DataFrame:
+                               fmt: str = "csv", null_text: str = "") -> DataFrame:
     """The ``k`` busiest communities by SQL over incident files declared as a table where they lie.
 
-    The result goes to one ordered tab-separated file and replaces
+    In CSV files, ``null_text`` stands for null.  The result goes to one ordered tab-separated file and replaces
     ``out_dir`` with Ctrl-A separated lines (null written ``\\N``).
     """
-    options = INCIDENT_CSV_OPTIONS if fmt == "csv" else {}
+    options = {**INCIDENT_CSV_OPTIONS, "nullValue": null_text} if fmt == "csv" else {}
     create_external_table(spark, table, CRIMES_SCHEMA, incident_files, fmt=fmt, **options)
     result = spark.sql(TOP_COMMUNITIES_QUERY.format(table=table, k=int(k)))
     write_single_file(result, out_file, F.col("n").desc(), F.col("community").asc_nulls_first())

@@ -33,9 +33,12 @@ def read_crimes(spark: SparkSession, path: str, header: bool = False) -> DataFra
             .option("header", header).option("mode", "PERMISSIVE").csv(path))
 
 
-def write_crimes(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write incident rows in the export format that :func:`read_crimes` reads."""
-    (df.write.mode(mode).options(**INCIDENT_CSV_OPTIONS)
+def write_crimes(df: DataFrame, path: str, mode: str = "errorifexists", null_text: str = "") -> None:
+    """Write incident rows in the export format that :func:`read_crimes` reads.
+
+    A ``null_text`` other than the empty field keeps nulls and empty texts apart.
+    """
+    (df.write.mode(mode).options(**{**INCIDENT_CSV_OPTIONS, "nullValue": null_text})
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
@@ -75,10 +78,13 @@ def read_regex(spark: SparkSession, path: str, pattern: str, columns: list[str])
 
 
 def read_semicolon_csv(spark: SparkSession, path: str, schema: T.StructType,
-                       encoding: str = "UTF-8") -> DataFrame:
-    """``;``-delimited, quoted files with a header line, such as book catalogs."""
+                       encoding: str = "UTF-8", escape: str = '"') -> DataFrame:
+    """``;``-delimited, quoted files with a header line, such as book catalogs.
+
+    ``escape`` stands before a quote inside a quoted field: another quote, or a backslash.
+    """
     return (spark.read.schema(schema).option("sep", ";").option("header", True)
-            .option("quote", '"').option("escape", '"').option("encoding", encoding).csv(path))
+            .option("quote", '"').option("escape", escape).option("encoding", encoding).csv(path))
 
 
 def access_log_fields(lines: DataFrame, column: str = "line") -> DataFrame:

@@ -25,7 +25,7 @@ from blotter.functions.text import client_address
 from blotter.plans import sql_parts as S
 from blotter.sources.crime_lines import good_rows, parse_crime_lines
 from blotter.sources.tables import ACCESS_LOG_SCHEMA, CRIME_LINES_SCHEMA, CRIMES_SCHEMA
-from blotter.streaming.publish import latest_per_key, latest_snapshot, write_batch
+from blotter.streaming.publish import latest_per_key, latest_snapshot, publish_changes, write_batch
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,9 +40,15 @@ def _start(counts: DataFrame, mode: str, checkpoint: str, out_dir: str, name: st
            every: str | None = None) -> StreamingQuery:
     """Start the query: with ``every`` (such as ``"1 minute"``) it keeps running on that
     interval; without it, it processes the input available now and stops."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if mode == "complete":
+            write_batch(batch, out_dir, batch_id)
+        else:
+            publish_changes(batch, out_dir, batch_id, [c for c in counts.columns if c != "n"], ["n"])
+
     writer = (counts.writeStream.outputMode(mode).queryName(f"{name}_{uuid.uuid4().hex[:8]}")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, out_dir, batch_id)))
+              .foreachBatch(publish))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 

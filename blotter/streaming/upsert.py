@@ -8,9 +8,9 @@ row and the new line arrived later.  Because the winner is decided by
 position rather than by which batch ran first, a replayed batch changes
 nothing and the final table equals the batch upsert over the same lines.
 
-Bad lines of each batch go to a quarantine folder.  Each merge writes the
-next version of the keyed table (see ``blotter.operators.keyed``), so the
-old version stays readable until the new one is complete.
+Bad lines of each batch go to a quarantine folder.  Each merge writes only its
+own rows beside the keyed table (see ``blotter.operators.keyed``), and the state
+before it stays readable until they are complete.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from blotter.operators.aggregate import latest_by_key
-from blotter.operators.keyed import latest_version, table_exists, write_keyed, write_next_version
+from blotter.operators.keyed import read_keyed, table_exists, upsert_keyed, write_keyed
 from blotter.plans.loads import keyed_crimes
 from blotter.sources.crime_lines import good_rows, parse_crime_lines, rejected_rows
 from blotter.sources.tables import CRIME_LINES_SCHEMA
@@ -46,21 +46,14 @@ def merge_batch(spark: SparkSession, lines: DataFrame,
 
     The batch is parsed once and kept (memory, spilling to disk) while its
     quarantine and its merge are written, so the source files are read once.
-    A batch without good lines writes no new table version.
+    A batch without good lines leaves the table as it is.
     """
     parsed = parse_crime_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(rejected_rows(parsed), quarantine_dir, batch_id)
         good = good_rows(parsed).withColumn("position", F.struct("file_name", "line_no"))
-        if good.isEmpty():
-            return  # nothing to apply: no new table version
         updates = latest_by_key(good, ["id"], ["position"], ["primary_type", "year", "position"])
-        old = spark.read.parquet(latest_version(spark, table))
-        touched_ids = updates.select("id")
-        untouched = old.join(touched_ids, "id", "left_anti")
-        contenders = old.join(touched_ids, "id", "left_semi").unionByName(updates)
-        merged = latest_by_key(contenders, ["id"], ["position"], ["primary_type", "year", "position"])
-        write_next_version(spark, untouched.unionByName(merged), table)
+        upsert_keyed(spark, updates, table, ["id"], order_by=["position"])
     finally:
         parsed.unpersist()
 
@@ -87,4 +80,4 @@ def run_crime_upsert(spark: SparkSession, crimes: DataFrame, lines_path: str, ta
              .foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, table, quarantine_dir, batch_id))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(latest_version(spark, table)).select("id", "primary_type", "year")
+    return read_keyed(spark, table, ["id", "primary_type", "year"])

@@ -49,9 +49,11 @@ def test_forecast_matches_polyfit(spark):
     # Made-up yearly counts: community 5 has no incident in 2012 (counted as 0); '05' is community 5.
     rows = []
     for year, n5, n7 in [(2010, 10, 3), (2011, 12, 3), (2012, 0, 4), (2013, 16, 6)]:
-        rows += [("5" if i % 2 else "05", str(year)) for i in range(n5)] + [("7", str(year))] * n7
-    rows += [("x", "2011"), ("7", "junk")]
-    crimes = spark.createDataFrame(rows, "community string, year string")
+        date = f"3/5/{year % 100} 10:00"
+        rows += [("5" if i % 2 else "05", str(year), date) for i in range(n5)] + [("7", str(year), date)] * n7
+    # A community that is no number, and years that the date doesn't confirm.
+    rows += [("x", "2011", "3/5/11 10:00"), ("7", "junk", "3/5/11 10:00"), ("7", "9999", "3/5/11 10:00")]
+    crimes = spark.createDataFrame(rows, "community string, year string, crime_date string")
     got = {(r["community"], r["year"]): (r["predicted_n"], r["trend"]) for r in crime_rate_forecast(crimes, 2).collect()}
     years = np.array([2010, 2011, 2012, 2013])
     for community, counts in [("5", [10, 12, 0, 16]), ("7", [3, 3, 4, 6])]:
@@ -60,7 +62,10 @@ def test_forecast_matches_polyfit(spark):
             predicted, trend = got[(community, year)]
             assert abs(trend - slope) < 1e-9
             assert abs(predicted - max(0.0, intercept + slope * (year - 2010))) < 1e-9
-    assert {k[0] for k in got} == {"5", "7"}
+    assert set(got) == {(c, y) for c in ("5", "7", "x") for y in (2014, 2015)}
+    left_out = {r["community"]: r["left_out"] for r in crime_rate_forecast(crimes, 1).collect()}
+    assert left_out == {"5": 0, "7": 2, "x": 0}
+    assert crime_rate_forecast(crimes.where("year = 'junk'")).count() == 0
     errors = {r["community"]: r["backtest_error"] for r in crime_rate_forecast(crimes, 1).collect()}
     for community, counts in [("5", [10, 12, 0, 16]), ("7", [3, 3, 4, 6])]:
         slope, intercept = np.polyfit(np.array([0, 1, 2]), np.array(counts[:3], dtype=float), 1)

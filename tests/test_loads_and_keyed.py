@@ -1,6 +1,7 @@
 """Keyed loads, the keyed table store and upserts."""
 
 import pytest
+from blotter.operators import keyed
 from blotter.operators.keyed import (TableExistsError, committed_versions, read_keyed, single_row_per_key,
                                      upsert_keyed, write_keyed)
 from blotter.plans import loads
@@ -83,3 +84,24 @@ def test_empty_upsert_keeps_the_current_version(spark, scratch):
     first = write_keyed(spark, base, f"{scratch}/k")
     assert upsert_keyed(spark, base.limit(0), f"{scratch}/k", ["id"]) == first
     assert [n for n, _ in committed_versions(spark, f"{scratch}/k")] == [1]
+
+
+def test_upserts_write_their_own_rows_until_changes_pile_up(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "MOST_CHANGES", 3)
+    schema = "id string, v long"
+    expected = {None: 0, **{str(i): 0 for i in range(100)}}
+    write_keyed(spark, spark.createDataFrame(list(expected.items()), schema), f"{scratch}/k")
+    for n in range(1, 5):
+        changed = {None: n, str(n): n, f"new{n}": n}
+        expected |= changed
+        path = upsert_keyed(spark, spark.createDataFrame(list(changed.items()), schema), f"{scratch}/k", ["id"])
+        assert spark.read.parquet(path).count() == (len(expected) if n == 3 else 3)
+        assert {r["id"]: r["v"] for r in read_keyed(spark, f"{scratch}/k").collect()} == expected
+
+
+def test_a_later_stored_row_stays(spark, scratch):
+    schema = "id string, v string, at int"
+    write_keyed(spark, spark.createDataFrame([("1", "stored", 5), ("2", "stored", None)], schema), f"{scratch}/k")
+    for rows in ([("1", "early", 4), ("2", "new", 1)], [("2", "newer", 3)], [("2", "late arrival", 2)]):
+        upsert_keyed(spark, spark.createDataFrame(rows, schema), f"{scratch}/k", ["id"], order_by=["at"])
+    assert sorted(tuple(r) for r in read_keyed(spark, f"{scratch}/k").collect()) == [("1", "stored", 5), ("2", "newer", 3)]

@@ -140,3 +140,13 @@ def test_batch_without_good_lines_writes_no_version(spark, scratch, sf01):
                              "line": ["ID,Case Number,Date", "8,HX8"]}), f"{scratch}/in/part-0.parquet")
     run_crime_upsert(spark, crimes, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt", f"{scratch}/q")
     assert [n for n, _ in committed_versions(spark, f"{scratch}/table")] == [1]
+
+
+def test_readers_start_from_the_last_snapshot(spark, scratch, monkeypatch):
+    from blotter.streaming import publish
+    monkeypatch.setattr(publish, "SNAPSHOT_EVERY", 2)
+    for batch, n in enumerate([1, 2, 3, 4, 5]):
+        publish.publish_changes(spark.createDataFrame([("a", n), (f"only{n}", n)], "k string, n long"), f"{scratch}/out", batch, ["k"], ["n"])
+    result = publish.latest_per_key(spark, f"{scratch}/out", ["k"], ["n"])
+    assert len(result.inputFiles()) <= 8 and all("batch=000000000004" in f or "snapshot=000000000003" in f for f in result.inputFiles())
+    assert as_dict(result, "k") == {"a": 5, **{f"only{n}": n for n in range(1, 6)}}
