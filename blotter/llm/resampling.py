@@ -1,9 +1,10 @@
 """Quality selection by importance resampling.
 
 Two generative models over hashed n-grams are counted, one from texts labelled
-good and one from the whole corpus.  The ratio of a text's likelihoods is its
-importance, and a Gumbel top-k over the importances draws the sample without
-replacement.
+good and one from the whole corpus, for single tokens and for pairs.  A text's
+importance is the ratio of its likelihoods under the two, by tokens or by pairs,
+whichever is lower, and a Gumbel top-k over the importances draws the sample
+without replacement.
 """
 
 from __future__ import annotations
@@ -19,11 +20,16 @@ from pyspark.sql import DataFrame, functions as F
 from blotter.llm.hashing import SPACE, mix, pieces, token_hashes
 from blotter.llm.tables import cut
 
-BUCKETS = 1 << 16
+#: Buckets for single tokens, and as many for pairs.
+BUCKETS = 1 << 18
 #: At most so many labelled rows, chosen by a hash of their ids, are used to fit the target model and the cut.
 LABELLED = 20_000
 #: Every so many labelled rows set the cut and don't count towards the target model.
 HELD_OUT = 4
+#: Single tokens count only if the log of their ratio is lower: the many that differ by chance would hide a few bad words.
+TELLING = -2.0
+#: Log importance, below 0, at which texts are cut; the Gumbel noise is small beside it.
+CUT_AT = 20.0
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -38,7 +44,8 @@ def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(begins))
         pair = text[1:] == text[:-1]
         pairs = mix(tokens[:-1] * np.uint64(3) + tokens[1:])[pair]
-        yield first, np.concatenate([text, text[1:][pair]]), (np.concatenate([tokens, pairs]) % np.uint64(BUCKETS)).astype(np.int64)
+        buckets = np.concatenate([tokens % np.uint64(BUCKETS), pairs % np.uint64(BUCKETS) + np.uint64(BUCKETS)])
+        yield first, np.concatenate([text, text[1:][pair]]), buckets.astype(np.int64)
 
 
 def fit(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
@@ -47,41 +54,55 @@ def fit(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     ``target_ids(doc_id)`` names the good texts; it is broadcast, so it must be bounded.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), np.int64)
+        counts = np.zeros((2, 2 * BUCKETS), np.int64)
         for batch in batches:
             target = np.asarray(batch["target"])
-            for _, text, bucket in ((f, t + f, b) for f, t, b in _features(batch["text"])):
-                counts[0] += np.bincount(bucket[target[text]], minlength=BUCKETS)
-                counts[1] += np.bincount(bucket, minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), *map(pa.array, counts)], ["bucket", "target", "raw"])
+            for first, text, bucket in _features(batch["text"]):
+                counts[0] += np.bincount(bucket[target[text + first]], minlength=2 * BUCKETS)
+                counts[1] += np.bincount(bucket, minlength=2 * BUCKETS)
+        some = np.flatnonzero(counts[1])
+        yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, counts[:, some])], ["bucket", "target", "raw"])
 
     target_ids = target_ids.select("doc_id", F.lit(True).alias("target")).distinct()
     rows = docs.select("doc_id", "text").join(F.broadcast(target_ids), "doc_id", "left")
     rows = rows.select(F.coalesce("target", F.lit(False)).alias("target"), "text")
     counted = (rows.mapInArrow(count, "bucket long, target long, raw long").groupBy("bucket")
-               .agg(F.sum("target"), F.sum("raw")).toPandas().sort_values("bucket").to_numpy(float))
-    target, raw = (counted[:, 1] + 1, counted[:, 2] + 1) if len(counted) else (np.ones(BUCKETS), np.ones(BUCKETS))
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+               .agg(F.sum("target"), F.sum("raw")).toPandas().to_numpy(np.int64))
+    counts = np.zeros((2, 2 * BUCKETS))
+    counts[:, counted[:, 0]] = counted[:, 1:].T
+    target, raw = counts.reshape(2, 2, BUCKETS)
+    expected = raw * (target.sum(1, keepdims=True) / np.maximum(raw.sum(1, keepdims=True), 1))
+    ratio = np.log((target + 1) / (expected + 1))
+    ratio[0, ratio[0] > TELLING] = 0
+    return ratio.ravel()
+
+
+def _weigh(batch: pa.RecordBatch, model: np.ndarray) -> np.ndarray:
+    """Log ratio of each text's likelihoods by single tokens and by pairs, over the root of their number."""
+    weights = np.zeros((batch.num_rows, 2))
+    for first, text, bucket in _features(batch["text"]):
+        place = 2 * text + (bucket >= BUCKETS)
+        size = 2 * (int(text.max(initial=-1)) + 1)
+        sums, counts = np.bincount(place, model[bucket], size), np.bincount(place, minlength=size)
+        weights[first:first + size // 2] = (sums / np.sqrt(np.maximum(counts, 1))).reshape(-1, 2)
+    return weights
 
 
-def _weigh(batch: pa.RecordBatch, model: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Log importance of each text, and the same with Gumbel noise drawn from its id."""
-    weights = np.zeros(batch.num_rows)
-    for first, text, bucket in _features(batch["text"]):
-        sums = np.bincount(text, model[bucket])
-        weights[first:first + len(sums)] = sums
+def _noise(batch: pa.RecordBatch, seed: int) -> np.ndarray:
+    """Gumbel noise drawn from each row's id."""
     ids = np.asarray(batch["doc_id"].cast(pa.int64()).fill_null(-1)).astype(np.uint64)
     uniform = ((mix(ids * np.uint64(2) + mix(np.full(1, seed, np.uint64))) >> np.uint64(11)) + 0.5) / (1 << 53)
-    return weights, weights - np.log(-np.log(uniform))
+    return -np.log(-np.log(uniform))
 
 
 def importance(docs: DataFrame, model: np.ndarray, seed: int = 0) -> DataFrame:
-    """``(doc_id, log_weight, sample_key)`` for every row; a text without tokens has a log weight of 0."""
+    """``(doc_id, by_token, by_pair, noise)`` for every row; a text without tokens has log ratios of 0."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, _weigh(batch, model, seed))], ["doc_id", "log_weight", "sample_key"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, _weigh(batch, model).T), pa.array(_noise(batch, seed))],
+                                             ["doc_id", "by_token", "by_pair", "noise"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, log_weight double, sample_key double")
+    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, by_token double, by_pair double, noise double")
 
 
 def kth_largest(values: DataFrame, column: str, k: int) -> float:
@@ -106,6 +127,7 @@ class Sampler:
     """A fitted sampler: rows with a key of at least ``least_key`` are in the sample."""
 
     model: np.ndarray
+    scale: np.ndarray
     seed: int
     keys: DataFrame
     least_key: float
@@ -116,11 +138,11 @@ class Sampler:
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """The sampled rows of ``docs``, with all their columns."""
-        model, seed, least_key = self.model, self.seed, self.least_key
+        model, scale, seed, least_key = self.model, self.scale, self.seed, self.least_key
 
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(_weigh(batch, model, seed)[1] >= least_key))
+                yield batch.filter(pa.array((_weigh(batch, model) * scale).min(1) + _noise(batch, seed) >= least_key))
 
         return docs.mapInArrow(keep, docs.schema)
 
@@ -137,7 +159,12 @@ def fit_sampler(docs: DataFrame, labels: DataFrame, clean_lost: float = 0.005, s
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
     good = cut(good.withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0))
     model = fit(docs, good.where("not held_out"))
-    keys = cut(importance(docs, model, seed))
-    held = [w for w, in keys.join(F.broadcast(good.where("held_out")), "doc_id").select("log_weight").limit(LABELLED).collect()]
-    size = keys.where(F.col("log_weight") >= float(np.quantile(held, clean_lost))).count() if held else 0
-    return Sampler(model, seed, keys, kth_largest(keys, "sample_key", size) if size else -math.inf)
+    weighed = cut(importance(docs, model, seed))
+    held = np.array(weighed.join(F.broadcast(good.where("held_out")), "doc_id").select("by_token", "by_pair").limit(LABELLED).collect())
+    lowest = np.quantile(held, clean_lost / 2, axis=0) if len(held) else np.zeros(2)
+    scale = CUT_AT / np.maximum(-lowest, 0.01)
+    log_weight = F.least(F.col("by_token") * float(scale[0]), F.col("by_pair") * float(scale[1]))
+    keys = weighed.select("doc_id", log_weight.alias("log_weight"), (log_weight + F.col("noise")).alias("sample_key"))
+    least = float(np.quantile((held * scale).min(1), clean_lost)) if len(held) else 0.0
+    size = keys.where(F.col("log_weight") >= least).count() if len(held) else 0
+    return Sampler(model, scale, seed, keys, kth_largest(keys, "sample_key", size) if size else -math.inf)
