@@ -67,9 +67,10 @@ def fit(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     rows = docs.select("doc_id", "text").join(F.broadcast(target_ids), "doc_id", "left")
     rows = rows.select(F.coalesce("target", F.lit(False)).alias("target"), "text")
     counted = (rows.mapInArrow(count, "bucket long, target long, raw long").groupBy("bucket")
-               .agg(F.sum("target"), F.sum("raw")).toPandas().to_numpy(np.int64))
+               .agg(F.sum("target"), F.sum("raw")).toArrow())
     counts = np.zeros((2, 2 * BUCKETS))
-    counts[:, counted[:, 0]] = counted[:, 1:].T
+    bucket, *sums = (column.to_numpy() for column in counted.columns)
+    counts[:, bucket] = sums
     target, raw = counts.reshape(2, 2, BUCKETS)
     expected = raw * (target.sum(1, keepdims=True) / np.maximum(raw.sum(1, keepdims=True), 1))
     ratio = np.log((target + 1) / (expected + 1))
