@@ -146,9 +146,11 @@ class Field:
         return [(int(label[i]), *map(int, g.spans[i])) for i in np.flatnonzero(new)]
 
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
-        """The patterns' spans, and those added to them."""
-        found = plain_spans(text) if _HINT.search(text) else []
-        return found, self.added(text, found) if found else []
+        """The patterns' spans, and those added to them; a text may have only the latter."""
+        if not _HINT.search(text):
+            return [], []
+        found = plain_spans(text)
+        return found, self.added(text, found)
 
 
 def fit_field(docs: DataFrame) -> Field:

@@ -142,13 +142,15 @@ def test_field_finds_numbers_that_patterns_miss(spark):
     card = "4111111111111111"
     rows = [(i, f"pay {card} or mail a{i}@b.example from 10.0.0.{i} call +1 (017) 555-77{i:02} on day {i}", None) for i in range(60)]
     rows += [(100, f"first {card} then {card} 4012888888881881 end", None), (101, None, None), (102, "", None), (103, "no data, 12 of 30", None)]
+    rows += [(104, f"{card} 4012888888881881", None)]
     docs = docs_of(spark, rows)
     field = fit_field(docs)
     got = {r.doc_id: r.spans for r in find(docs, field).collect()}
     assert [s.kind for s in got[7]] == list(KINDS) and got[101] == got[102] == got[103] == []
     assert [(s.start, s.end, s.plain) for s in got[100]] == [(6, 22, True), (28, 44, False), (45, 61, False)]
+    assert [(s.kind, s.start, s.end, s.plain) for s in got[104]] == [("card", 0, 16, False), ("card", 17, 33, False)]
     masked = {r.doc_id: r.text for r in mask(docs, field).collect()}
-    assert masked[100] == "first [card] then [card] [card] end" and masked[101] is None
+    assert masked[100] == "first [card] then [card] [card] end" and masked[104] == "[card] [card]" and masked[101] is None
     assert plain_spans("1" * 100_000 + "a" * 100_000) == []
 
 
