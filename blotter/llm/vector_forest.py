@@ -1,8 +1,9 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-Each tree splits the vectors again and again by a random direction, at the middle
-of a bounded sample; vectors close to a split go to both sides.  Vectors are
-compared exactly within the leaves of all trees, and the links found are united.
+Each tree splits the vectors again and again by a random direction, where a bounded
+sample has few vectors; those so close to the split that a link may cross it go to
+both sides.  A group too dense to be split stays one leaf.  Vectors are compared
+exactly within the leaves of all trees, and the links found are united.
 """
 
 from __future__ import annotations
@@ -16,22 +17,43 @@ from pyspark.sql import DataFrame, functions as F
 from blotter.llm.components import connected_components
 from blotter.llm.tables import cut
 
-TREES, SAMPLE, LEAF, SPILL = 8, 20_000, 800, 0.05
+TREES, SAMPLE, LEAF = 8, 20_000, 800
+#: Vectors go to both sides within so many standard deviations of a linked pair's gap along a direction.
+SPILL = 0.5
+#: With a greater share of its vectors on both sides, a split hardly saves comparisons and isn't made.
+CROWDED = 0.4
+#: Vectors of the sample that a split needs, for their density to show.
+FEWEST = 32
+#: Directions tried for a split, and the shares of the vectors below it.
+TRIED, CUTS = 4, np.linspace(0.3, 0.7, 9)
 #: A leaf with more vectors is compared in pairs of blocks of so many, by as many tasks.
 BLOCK = 2_000
 
 
-def grow(sample: np.ndarray, leaf: int, random: np.random.Generator) -> tuple | None:
-    """A tree of ``(direction, low, high, left, right)``, split until the sample's leaves hold ``leaf`` vectors or fewer."""
+def grow(sample: np.ndarray, leaf: int, spill: float, random: np.random.Generator) -> tuple | None:
+    """A tree of ``(direction, low, high, left, right)``, split until the sample's leaves hold ``leaf`` vectors or fewer, or are crowded.
+
+    Vectors within ``spill`` of a split are on both sides of it.
+    """
     if len(sample) <= leaf:
         return None
-    direction = random.normal(size=sample.shape[1])
-    at = sample @ direction
-    low, middle, high = np.quantile(at, [0.5 - SPILL, 0.5, 0.5 + SPILL])
-    left = at <= middle
-    if left.all() or not left.any():
+    directions = random.normal(size=(TRIED, sample.shape[1]))
+    directions /= np.sqrt((directions * directions).sum(1, keepdims=True))
+    best = (CROWDED * len(sample), None, 0.0)
+    for direction in directions:
+        at = np.sort(sample @ direction)
+        cuts = np.quantile(at, CUTS)
+        both = np.searchsorted(at, cuts + spill, "right") - np.searchsorted(at, cuts - spill, "left")
+        if both.min() < best[0]:
+            best = (both.min(), direction, cuts[both.argmin()])
+    _, direction, middle = best
+    if direction is None:
+        return None
+    at, low, high = sample @ direction, middle - spill, middle + spill
+    left, right = sample[at <= high], sample[at >= low]
+    if max(len(left), len(right)) == len(sample):
         return None
-    return direction, low, high, grow(sample[left], leaf, random), grow(sample[~left], leaf, random)
+    return direction, low, high, grow(left, leaf, spill, random), grow(right, leaf, spill, random)
 
 
 def leaves(tree: tuple | None, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -64,8 +86,9 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _compare(table: pa.Table, least: float) -> pa.Table:
     """Links of the vectors in a leaf, or between two blocks of it.
 
-    A link that an earlier leaf holds too isn't counted again.  ``root`` is the
-    smallest id that the vector reaches inside this leaf.
+    A link that an earlier leaf holds too isn't counted again, and the vectors that
+    share most of an earlier leaf aren't compared with each other again.  ``root`` is
+    the smallest id that the vector reaches by the links compared here.
     """
     table = table.combine_chunks()
     vectors, ids, sizes, block = _matrix(table["vector"].combine_chunks()), *(np.asarray(table[c]) for c in ("rep", "size", "block"))
@@ -75,16 +98,22 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
     names, place = np.unique(place[(before := place < leaf)], return_inverse=True)
     earlier = np.zeros((len(ids), len(names)), np.float32)
     earlier[row[before], place] = 1
+    fresh = len(ids)
+    if len(names):
+        again = earlier[:, earlier.sum(0).argmax()]
+        fresh, order = int((again == 0).sum()), np.argsort(again, kind="stable")
+        table, vectors, ids, sizes, block, earlier = table.take(order), *(x[order] for x in (vectors, ids, sizes, block, earlier))
     linked = np.zeros((len(ids), len(ids)), bool)
     links = np.zeros(len(ids), np.int64)
     for at in range(0, len(ids), 500):
-        part = slice(at, at + 500)
-        near = vectors[part] @ vectors.T >= least
-        near[np.arange(len(near)), np.arange(at, at + len(near))] = False
+        part, others = slice(at, at + 500), slice(len(ids) if at < fresh else fresh)
+        near = vectors[part] @ vectors[others].T >= least
+        if at < fresh:
+            near[np.arange(len(near)), np.arange(at, at + len(near))] = False
         if low != high:
-            near &= block[part, None] != block[None]
-        linked[part] = near
-        links[part] = (near & (earlier[part] @ earlier.T == 0)) @ sizes
+            near &= block[part, None] != block[None, others]
+        linked[part, others] = near
+        links[part] = (near & (earlier[part] @ earlier[others].T == 0)) @ sizes[others]
     root, far = ids.copy(), np.iinfo(np.int64).max
     some = np.flatnonzero(linked.any(1))
     linked = linked[np.ix_(some, some)]
@@ -133,7 +162,8 @@ def _search(classes: DataFrame, count: int, least: float, seed: int) -> DataFram
     trees: list[tuple | None] = [None]
     if count > LEAF:
         sample, random = _matrix(taken), np.random.default_rng(seed)
-        trees = [grow(sample, max(8, LEAF * len(sample) // count), random) for _ in range(TREES)]
+        spill = SPILL * np.sqrt(max(0, 2 - 2 * least) / sample.shape[1])
+        trees = [grow(sample, max(FEWEST, LEAF * len(sample) // count), spill, random) for _ in range(TREES)]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -104,6 +104,19 @@ def test_vectors_link_at_the_given_cosine(spark):
     assert got[360].component_id == got[361].component_id == 0 and not got[361].kept
 
 
+def test_vectors_of_a_dense_group_link(spark):
+    """Half of the vectors are distinct near copies of one, with cosines around 0.92."""
+    rng = np.random.default_rng(4)
+    unit = rng.normal(size=(10_000, 64)) / 8
+    unit[:5000] = 0.92 ** 0.5 * unit[-1] / np.linalg.norm(unit[-1]) + 0.08 ** 0.5 * unit[:5000]
+    unit = (unit / np.linalg.norm(unit, axis=1)[:, None]).astype(np.float32)
+    got = near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<float>")).collect()
+    links = np.array([r.n_links for r in sorted(got)])
+    true = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert abs(links - true).sum() < 0.001 * true.sum()
+    assert {r.component_id for r in got if true[r.vec_id]} == {0}
+
+
 def test_boundaries_waste_least_padding(spark, texts):
     lengths = {2: (5, 10), 3: (1, 3), 9: (4, 36), 10: (2, 20)}
     assert optimal_boundaries(lengths, 2) == [3, 10]
