@@ -5,6 +5,7 @@ import os
 import random
 import re
 import struct
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -134,6 +135,14 @@ def test_whole_licences_are_known_in_any_spelling(spark):
     assert got == {1: "MIT", 2: None, 3: None, 4: None, 5: "ISC"}
 
 
+def test_licence_files_are_known_in_their_own_layout(spark):
+    files = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+    rows = [(i, f.read_bytes().decode(), None) for i, f in enumerate(files)]
+    rows += [(100 + i, text.replace("\n", "\r\n"), None) for i, text, _ in rows]
+    got = {r.doc_id: r.license for r in find_licenses(docs_of(spark, rows), known_licenses(spark)).collect()}
+    assert len(files) == 8 and got == {i: files[i % 100].stem for i, _, _ in rows}
+
+
 def test_resampling_keeps_clean_texts_held_out(spark):
     """Made-up clean texts share a vocabulary; made-up junk is strewn with signs."""
     rng = random.Random(2)
