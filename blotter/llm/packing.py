@@ -15,6 +15,8 @@ from blotter.llm.tables import cut
 
 #: Lengths are told apart to so many parts of a power of two, which bounds the histogram's size.
 PARTS = 64
+#: A bucket is packed in parts of at least so many batches, of which only the last may be part-filled.
+BATCHES = 50
 
 
 def optimal_boundaries(histogram: dict[int, tuple[int, int]], buckets: int) -> list[int]:
@@ -53,18 +55,24 @@ def pack(docs: DataFrame, budget: int = 65_536, buckets: int = 16) -> DataFrame:
     ``n_tokens`` counts words between ASCII white space; null and empty texts have 0.
     A text is padded to ``bucket_tokens``, its bucket's upper length, and a batch
     holds at most ``budget`` padded tokens; a text in a bucket longer than the
-    budget is a batch of its own.  Batches are filled within the parts in which
-    Spark reads the table, so none gathers a whole bucket.  Repeated rows are packed
-    as often as they occur.
+    budget is a batch of its own.  Large buckets are dealt evenly into parts of
+    ``BATCHES`` batches or more, so no task gathers a whole one.  Repeated rows are
+    packed as often as they occur.
     """
     lengths = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long").alias("n_tokens"))
     step = F.pow(2.0, F.greatest(F.lit(0), F.length(F.bin("n_tokens")) - len(f"{PARTS:b}")))
-    lengths = cut(lengths.withColumns({"part": F.spark_partition_id(), "top": (F.ceil(F.col("n_tokens") / step) * step).cast("long")}))
-    counted = lengths.groupBy("top").agg(F.count("*"), F.sum("n_tokens")).collect()
-    ends = optimal_boundaries({top: (n, total) for top, n, total in counted}, buckets)
-    bucket = F.element_at(F.filter(F.array(*map(F.lit, ends or [0])), lambda end: end >= F.col("top")), 1).cast("long")
-    order = Window.partitionBy("part", "bucket_tokens").orderBy(F.desc("n_tokens"), "doc_id")
-    held = F.greatest(F.lit(1), F.floor(budget / F.greatest(F.lit(1), F.col("bucket_tokens"))))
-    return (lengths.withColumn("bucket_tokens", bucket)
-            .withColumn("batch", F.floor((F.row_number().over(order) - 1) / held))
+    lengths = cut(lengths.withColumns({"row": F.monotonically_increasing_id(), "cell": F.ceil(F.col("n_tokens") / step) * step}))
+    counted = lengths.groupBy("cell").agg(F.max("n_tokens"), F.count("*"), F.sum("n_tokens")).collect()
+    histogram = {longest: (n, total) for _, longest, n, total in counted}
+    slots, below = [], -1
+    for end in optimal_boundaries(histogram, buckets) or [0]:
+        texts = sum(n for longest, (n, _) in histogram.items() if below < longest <= end)
+        held, below = max(1, budget // max(1, end)), end
+        slots.append(F.struct(*(F.lit(x).cast("long").alias(name) for name, x in
+                                (("end", end), ("held", held), ("parts", max(1, texts // (held * BATCHES)))))))
+    slot = F.element_at(F.filter(F.array(*slots), lambda s: s["end"] >= F.col("n_tokens")), 1)
+    dealt = lengths.withColumn("slot", slot).select(
+        "doc_id", "n_tokens", F.col("slot.end").alias("bucket_tokens"), "slot.held", F.pmod("row", "slot.parts").alias("part"))
+    order = Window.partitionBy("bucket_tokens", "part").orderBy(F.desc("n_tokens"), "doc_id")
+    return (dealt.withColumn("batch", F.floor((F.row_number().over(order) - 1) / F.col("held")))
             .select("doc_id", "n_tokens", "bucket_tokens", F.concat_ws("-", "bucket_tokens", "part", "batch").alias("batch_id")))

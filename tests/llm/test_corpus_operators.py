@@ -128,6 +128,13 @@ def test_boundaries_waste_least_padding(spark, texts):
         assert len(held) == 1 or sum(held) <= 1000
 
 
+def test_batches_are_full_and_padded_to_a_real_length(spark):
+    rows = [(i, "w " * (129 if i < 400 else 1001), None) for i in range(410)]
+    got = pack(spark.createDataFrame(rows, DOCS).repartition(20), budget=12_900, buckets=2).collect()
+    assert {(r.n_tokens, r.bucket_tokens) for r in got} == {(129, 129), (1001, 1001)}
+    assert len({r.batch_id for r in got}) == 5
+
+
 def test_whole_licences_are_known_in_any_spelling(spark):
     changed = "Copyright (c) 2020 Made Up\n\n" + LICENSES["MIT"].lower().replace(", ", " -- ").replace("sublicense", "sub-licence")
     rows = [(1, changed, None), (2, LICENSES["MIT"] + " And more.", None), (3, None, None), (4, "...", None), (5, LICENSES["ISC"], None)]
