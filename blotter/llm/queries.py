@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from blotter.llm.bpe import encode
+from blotter.llm.fill_in_middle import fill_in_middle, restored
 from blotter.llm.jaccard_join import near_copies
 from blotter.llm.licenses import find_licenses, known_licenses
 from blotter.llm.order_minhash import with_next
@@ -14,6 +15,7 @@ from blotter.llm.packing import pack
 from blotter.llm.personal_data import KINDS, find, fit_field
 from blotter.llm.repeated_strings import cut_repeated
 from blotter.llm.resampling import fit_sampler
+from blotter.llm.shared_passages import cut_shared_passages
 from blotter.llm.tables import read
 from blotter.llm.vector_forest import near_vectors
 from blotter.llm.warc import read_archives, write_archives
@@ -79,3 +81,15 @@ def document_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     return cut_repeated(read(spark, tables, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_middles(spark: SparkSession, tables: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, and digests of its output and of the text restored from it."""
+    made = fill_in_middle(read(spark, tables, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(), 256).alias("restored_sha256"))
+
+
+def document_shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words that an earlier one holds."""
+    return cut_shared_passages(read(spark, tables, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
