@@ -40,6 +40,14 @@ def size(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a new name that isn't taken."""
+    fs, hpath = _fs_and_path(spark, path)
+    target = _fs_and_path(spark, to)[1]
+    if fs.exists(target) or not fs.rename(hpath, target):
+        raise OSError(f"can't rename {path} to {to}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a manifest), replacing it if present."""
     fs, hpath = _fs_and_path(spark, path)

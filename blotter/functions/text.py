@@ -9,6 +9,8 @@ NULL_TEXT = "null"
 # A cast to double also takes ``25D`` and ``25f``, which are no numbers in data.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -55,3 +57,8 @@ def strip_white_space(text) -> Column:
 def numeric_equals(text, number: float) -> Column:
     """True where the text reads as a number equal to ``number`` (``025`` and ``25.0`` match 25)."""
     return _col(text).rlike(NUMBER_PATTERN) & (_col(text).try_cast("double") == F.lit(float(number)))
+
+
+def plain_decimal(text) -> Column:
+    """The number that the text writes as digits with an optional minus sign and fraction; null for anything else."""
+    return F.when(_col(text).rlike(PLAIN_DECIMAL_PATTERN), _col(text).try_cast("double"))

@@ -25,8 +25,8 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import (approx, clustering, crimes as C, enrich, forecast, ingest, loads, quality,
-                           ratings as R, reports, summary, weblog)
+from blotter.plans import (approx, arrests, clustering, crimes as C, enrich, forecast, history, ingest, likes, loads,
+                           quality, ratings as R, reports, source_files, spatial, summary, surges, weblog)
 from blotter.operators.keyed import read_keyed, write_keyed
 from blotter.session import new_output_dir
 from blotter.sources.inputs import read_table
@@ -334,6 +334,16 @@ def book_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, "book_ratings"))
 
 
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each movie, the ten most liked by the same users."""
+    return likes.similar_movies(read_table(spark, tables_dir, "movies"), read_table(spark, tables_dir, "movie_ratings"))
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = likes.RECOMMENDED) -> DataFrame:
+    """Ten movies for each user that they haven't rated, by the movies they like."""
+    return likes.movie_recommendations(read_table(spark, tables_dir, "movies"), read_table(spark, tables_dir, "movie_ratings"), k)
+
+
 # -- keyed loads -------------------------------------------------------------
 
 def _load(spark, name, keyed: DataFrame, table: str | None) -> DataFrame:
@@ -413,6 +423,28 @@ def year_summary(spark: SparkSession, tables_dir: str,
     return ingest.year_summary(spark, keyed_path, _out(spark, "year_summary", summary_table))
 
 
+def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of an incident's type and arrest flag, from the export through the later extracts."""
+    return history.incident_history(_crimes(spark, tables_dir), read_table(spark, tables_dir, "crime_lines"))
+
+
+def load_source_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Incident, movie and book files loaded into lasting SQL tables, with what each holds."""
+    return source_files.load_source_files(spark, tables_dir, _out(spark, "load_source_files", out_dir))
+
+
+# -- places ------------------------------------------------------------------
+
+def near_repeat_burglaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every burglary, how many followed within four weeks and a quarter of a mile."""
+    return spatial.near_repeat_burglaries(_crimes(spark, tables_dir))
+
+
+def crime_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half-mile cells of the map with their incidents and how far these exceed chance."""
+    return spatial.crime_hotspots(_crimes(spark, tables_dir))
+
+
 # -- clustering --------------------------------------------------------------
 
 def named_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -475,6 +507,26 @@ def crime_rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.crime_rate_forecast(_crimes(spark, tables_dir))
 
 
+def arrest_prediction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The chance that each incident of 2015 ends in an arrest, learnt from the years before; the model is saved."""
+    return arrests.arrest_prediction(spark, _crimes(spark, tables_dir), _out(spark, "arrest_prediction", out_dir))
+
+
+def crime_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly incidents per community beside its past year's mean, with the weeks far above it flagged."""
+    return surges.crime_surges(_crimes(spark, tables_dir))
+
+
+def active_clients(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Estimated distinct web clients within a day, a week and a month, from stored daily summaries."""
+    return weblog.active_clients(spark, read_table(spark, tables_dir, "access_log"), _out(spark, "active_clients", out_path))
+
+
+def web_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each web client's requests grouped into visits, split at pauses of more than half an hour."""
+    return weblog.web_visits(read_table(spark, tables_dir, "access_log"))
+
+
 def available_jobs() -> dict:
     """Every runnable job by name, batch and streaming."""
     from blotter.streaming import jobs as streams

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import incident_day
+from blotter.functions.dates import with_incident_day
 from blotter.session import work_dir
 
 HORIZON = 3
@@ -30,8 +30,9 @@ def yearly_counts(crimes: DataFrame) -> DataFrame:
     ``025`` is community 25; a community that is no whole number stays as written.
     """
     community = F.coalesce(F.col("community").try_cast("int").cast("string"), F.col("community"))
-    year = F.year(incident_day("crime_date"))
-    return (crimes.select(community.alias("community"), F.when(F.col("year").try_cast("int") == year, year).alias("year"))
+    dated = with_incident_day(crimes.select(community.alias("community"), F.col("year").try_cast("int").alias("said"), "crime_date"), "crime_date", "day")
+    dated = dated.withColumn("year", F.year("day"))
+    return (dated.select("community", F.when(F.col("said") == F.col("year"), F.col("year")).alias("year"))
             .groupBy("community", "year").agg(F.count(F.lit(1)).alias("n")))
 
 

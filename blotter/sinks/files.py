@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter import fs
 from blotter.functions.sql import sql_string
-from blotter.sinks.runs import mark_current, new_run
 
 _EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
           "quote": '"', "escape": '"', "nullValue": "\\N"}
@@ -68,27 +68,30 @@ def write_single_file(df: DataFrame, path: str, *order, style: str = "tsv",
 
 
 def overwrite_directory(spark: SparkSession, df: DataFrame, path: str,
-                        sep: str = "\u0001", null_text: str = "\\N") -> str:
-    """Replace the contents of folder ``path`` with the rows of ``df``.
-
-    Fields are split by Ctrl-A and nulls written ``\\N``, through SQL
-    ``INSERT OVERWRITE DIRECTORY``.  The statement targets a fresh run folder
-    under ``path`` and ``path/_CURRENT`` is then pointed at it (see
-    ``blotter.sinks.runs``), so readers switch to the new rows at once and
-    nothing already under ``path`` is deleted.  Returns the run folder.
+                        sep: str = "\u0001", null_text: str = "\\N") -> str | None:
+    """Replace folder ``path`` by one that holds the rows of ``df`` and nothing else.
+
+    Fields are split by Ctrl-A and nulls written ``\\N``, through SQL ``INSERT
+    OVERWRITE DIRECTORY`` into a new folder beside ``path``, which takes its name once
+    it is complete.  A folder that had the name before is kept: it is renamed to
+    ``<path>.replaced-<token>``, which is returned, for its owner to remove.
     """
-    run_path = new_run(path)
-    view = f"_blotter_export_{uuid.uuid4().hex[:8]}"
+    path, token = path.rstrip("/"), uuid.uuid4().hex[:12]
+    new, old = f"{path}.new-{token}", f"{path}.replaced-{token}"
+    view = f"_blotter_export_{token}"
     df.createOrReplaceTempView(view)
     sep_sql = "".join(c if c.isalnum() else f"\\u{ord(c):04x}" for c in sep)
     null_sql = null_text.replace("\\", "\\\\")
-    spark.sql(f"INSERT OVERWRITE DIRECTORY {sql_string(run_path)} USING csv "
+    spark.sql(f"INSERT OVERWRITE DIRECTORY {sql_string(new)} USING csv "
               f"OPTIONS ('sep' '{sep_sql}', 'nullValue' '{null_sql}', 'quote' '', "
               f"'ignoreLeadingWhiteSpace' 'false', 'ignoreTrailingWhiteSpace' 'false') "
               f"SELECT * FROM {view}")
     spark.catalog.dropTempView(view)
-    mark_current(spark, path, run_path)
-    return run_path
+    replaces = fs.exists(spark, path)
+    if replaces:
+        fs.rename(spark, path, old)
+    fs.rename(spark, new, path)
+    return old if replaces else None
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, order_col: str, files: int,

@@ -23,14 +23,15 @@ from blotter.sources.tables import CRIMES_SCHEMA
 INCIDENT_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "", "header": "false"}
 
 
-def read_crimes(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+def read_crimes(spark: SparkSession, path: str, header: bool = False, line_breaks: bool = False) -> DataFrame:
     """Comma-separated incident files into the 21 string columns.
 
     Quoted fields may hold commas; a doubled quote inside quotes is one
     quote.  An empty field is null.  Short lines are padded with nulls.
+    With ``line_breaks`` quoted fields may also hold these, and each file is read by one task.
     """
     return (spark.read.schema(CRIMES_SCHEMA).options(**INCIDENT_CSV_OPTIONS)
-            .option("header", header).option("mode", "PERMISSIVE").csv(path))
+            .option("header", header).option("multiLine", line_breaks).option("mode", "PERMISSIVE").csv(path))
 
 
 def write_crimes(df: DataFrame, path: str, mode: str = "errorifexists", null_text: str = "") -> None:
@@ -78,12 +79,13 @@ def read_regex(spark: SparkSession, path: str, pattern: str, columns: list[str])
 
 
 def read_semicolon_csv(spark: SparkSession, path: str, schema: T.StructType,
-                       encoding: str = "UTF-8", escape: str = '"') -> DataFrame:
+                       encoding: str = "UTF-8", escape: str = '"', line_breaks: bool = False) -> DataFrame:
     """``;``-delimited, quoted files with a header line, such as book catalogs.
 
     ``escape`` stands before a quote inside a quoted field: another quote, or a backslash.
+    With ``line_breaks`` quoted fields may hold these, and each file is read by one task.
     """
-    return (spark.read.schema(schema).option("sep", ";").option("header", True)
+    return (spark.read.schema(schema).option("sep", ";").option("header", True).option("multiLine", line_breaks)
             .option("quote", '"').option("escape", escape).option("encoding", encoding).csv(path))
 
 

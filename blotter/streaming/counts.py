@@ -23,6 +23,7 @@ from blotter.fs import stream_source_path
 from blotter.functions.dates import with_incident_day
 from blotter.functions.text import client_address
 from blotter.plans import sql_parts as S
+from blotter.plans.weblog import web_visits
 from blotter.sources.crime_lines import good_rows, parse_crime_lines
 from blotter.sources.tables import ACCESS_LOG_SCHEMA, CRIME_LINES_SCHEMA, CRIMES_SCHEMA
 from blotter.streaming.publish import latest_per_key, latest_snapshot, publish_changes, write_batch
@@ -97,10 +98,32 @@ def run_requests_by_ip(spark: SparkSession, log_path: str, checkpoint: str, out_
     return latest_per_key(spark, out_dir, ["ip_address"], ["n"])
 
 
+VISITS = ["client", "started", "seconds", "requests"]
+
+
+def start_web_visits(spark: SparkSession, log_path: str, checkpoint: str, out_dir: str,
+                     every: str = "1 minute") -> StreamingQuery:
+    """Keep grouping requests into visits as log files arrive; read results with :func:`latest_snapshot`."""
+    return _start(web_visits(read_stream(spark, log_path, ACCESS_LOG_SCHEMA)), "complete", checkpoint, out_dir, "web_visits", every)
+
+
+def run_web_visits(spark: SparkSession, log_path: str, checkpoint: str, out_dir: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Visits over all available log files; a late line can still extend a visit or join two."""
+    log = read_stream(spark, log_path, ACCESS_LOG_SCHEMA, max_files_per_trigger)
+    _run(web_visits(log), "complete", checkpoint, out_dir, "web_visits")
+    return latest_snapshot(spark, out_dir, VISITS)
+
+
 def daily_counts_stream(crimes: DataFrame) -> DataFrame:
+    """Incidents per incident day.
+
+    Incidents without a day are dropped after counting: a filter on the day would be
+    pushed below the staged date fields and repeat them all (see ``blotter.functions.dates``).
+    """
     days = with_incident_day(crimes.select("crime_date"), "crime_date", "incident_date")
-    return days.filter(F.col("incident_date").isNotNull()).groupBy("incident_date").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = days.groupBy("incident_date").agg(F.count(F.lit(1)).alias("n"), F.count("incident_date").alias("dated"))
+    return counts.filter("dated > 0").drop("dated")
 
 
 def start_daily_counts(spark: SparkSession, crimes_path: str, checkpoint: str, out_dir: str,

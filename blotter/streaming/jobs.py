@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.session import new_output_dir
 from blotter.sources.tables import read_table, table_path
-from blotter.streaming.counts import run_crimes_by_year, run_daily_counts, run_requests_by_ip
+from blotter.streaming.counts import run_crimes_by_year, run_daily_counts, run_requests_by_ip, run_web_visits
 from blotter.streaming.upsert import run_crime_upsert
 
 
@@ -51,6 +51,14 @@ def streaming_daily_counts(spark: SparkSession, tables_dir: str,
     return _or_empty(spark, out, "incident_date date, n bigint")
 
 
+def streaming_web_visits(spark: SparkSession, tables_dir: str,
+                         base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Requests grouped into visits as the log streams in, published in full after each batch."""
+    base = _dirs(spark, "streaming_web_visits", base)
+    out = run_web_visits(spark, table_path(tables_dir, "access_log"), f"{base}/checkpoint", f"{base}/visits", max_files_per_trigger)
+    return _or_empty(spark, out, "client string, started bigint, seconds bigint, requests bigint")
+
+
 def streaming_crime_upsert(spark: SparkSession, tables_dir: str,
                            base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Extract lines merged continuously into the keyed incident table; bad lines quarantined."""

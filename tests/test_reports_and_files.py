@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from blotter.plans import crimes as C
 from blotter.plans import reports
 from blotter.plans.clustering import export_feature_matrix
-from blotter.sinks.runs import current_run
 from blotter.sinks.files import overwrite_directory, read_tsv, write_excel_csv, write_single_file, write_tsv
 from blotter.sources.tables import read_table
 from blotter.sources.text import read_crimes, read_delimited, read_regex, read_semicolon_csv, write_crimes
@@ -59,10 +58,10 @@ def test_single_file_pairs_and_ctrl_a_directory(spark, scratch):
     assert len(files) == 1 and text == "(2013_null,1)\n(2014_TRUE,3)\n"
     overwrite_directory(spark, spark.createDataFrame([("25", 3), (None, 1)], "community string, n long"),
                         f"{scratch}/dir")
-    second = overwrite_directory(spark, spark.createDataFrame([("8", 2), (None, 1)], "community string, n long"),
-                                 f"{scratch}/dir")
-    assert current_run(spark, f"{scratch}/dir") == second
-    assert sorted(_text(second)[0].splitlines()) == ["8\x012", "\\N\x011"]
+    replaced = overwrite_directory(spark, spark.createDataFrame([("8", 2), (None, 1)], "community string, n long"),
+                                   f"{scratch}/dir")
+    assert sorted(_text(f"{scratch}/dir")[0].splitlines()) == ["8\x012", "\\N\x011"]
+    assert sorted(_text(replaced)[0].splitlines()) == ["25\x013", "\\N\x011"]
 
 
 def test_top_communities_over_csv_files(spark, scratch, sf01):
@@ -165,5 +164,5 @@ def test_paths_with_quotes_reach_sql_intact(spark, scratch):
     write_crimes(spark.createDataFrame([tuple(["1"] + [None] * 20)], CRIMES_SCHEMA), folder)
     create_external_table(spark, "quoted_path_view", CRIMES_SCHEMA, folder, **{"header": "false"})
     assert spark.sql("SELECT count(*) FROM quoted_path_view").first()[0] == 1
-    run = overwrite_directory(spark, spark.createDataFrame([("a", 1)], "k string, n long"), f"{scratch}/it's")
-    assert _text(run)[0] == "a\x011\n"
+    overwrite_directory(spark, spark.createDataFrame([("a", 1)], "k string, n long"), f"{scratch}/it's")
+    assert _text(f"{scratch}/it's")[0] == "a\x011\n"
