@@ -43,7 +43,7 @@ def fit_arrest_model(learnt: DataFrame) -> PipelineModel:
     """A logistic regression over hashed features of incidents, some of which ended in an arrest and some not."""
     rows = with_features(learnt).withColumn("label", F.col("arrested").cast("double"))
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=WIDTH)
-    regression = LogisticRegression(regParam=1e-3, standardization=False, maxIter=50)
+    regression = LogisticRegression(regParam=1e-3, standardization=False, maxIter=15)
     return Pipeline(stages=[hasher, regression]).fit(rows)
 
 
