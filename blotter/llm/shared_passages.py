@@ -120,13 +120,12 @@ def factors(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     index = cut(index.groupBy("anchor").agg(
         F.min("source").alias("source"), F.max("latest").alias("latest"), F.count("*").alias("n"),
     ).where("source < latest").select("anchor", F.expr("n > 1").alias("in_part")))
-    some = blocks.join(index, "anchor")
+    some = cut(blocks.join(index, "anchor"))  # nothing follows the join in its stage, so that a hot anchor can be split
     known = some.groupBy("anchor", "block").agg(F.min("doc_id").alias("source"))
-    some = cut(some.join(known, ["anchor", "block"]))
+    some = some.join(known, ["anchor", "block"])
     whole = some.where("doc_id > source").select("doc_id", "key", "first", "last")
-    ends = some.where("doc_id = source and in_part").groupBy("doc_id", "key").agg(
-        F.collect_list(F.struct("anchor", "first", "last")).alias("blocks"))
-    ends = cut(ends)
+    ends = cut(some.where("doc_id = source and in_part").groupBy("doc_id", "key").agg(
+        F.collect_list(F.struct("anchor", "first", "last")).alias("blocks")))
     texts, _ = split(docs, "key", ends.select("key"))
     runs = cut(_runs(texts.join(ends, ["doc_id", "key"]), length))
     earliest = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("latest")).where("source < latest")

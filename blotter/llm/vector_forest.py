@@ -19,9 +19,9 @@ from blotter.llm.tables import cut
 
 TREES, SAMPLE, LEAF = 8, 20_000, 800
 #: Vectors go to both sides within so many standard deviations of a linked pair's gap along a direction.
-SPILL = 0.5
-#: With a greater share of its vectors on both sides, a split hardly saves comparisons and isn't made.
-CROWDED = 0.4
+SPILL = 0.25
+#: A split with a greater share of its vectors within ``MARGIN`` times the spill would part a dense group, and isn't made.
+CROWDED, MARGIN = 0.4, 2
 #: Vectors of the sample that a split needs, for their density to show.
 FEWEST = 32
 #: Directions tried for a split, and the shares of the vectors below it.
@@ -43,7 +43,7 @@ def grow(sample: np.ndarray, leaf: int, spill: float, random: np.random.Generato
     for direction in directions:
         at = np.sort(sample @ direction)
         cuts = np.quantile(at, CUTS)
-        both = np.searchsorted(at, cuts + spill, "right") - np.searchsorted(at, cuts - spill, "left")
+        both = np.searchsorted(at, cuts + MARGIN * spill, "right") - np.searchsorted(at, cuts - MARGIN * spill, "left")
         if both.min() < best[0]:
             best = (both.min(), direction, cuts[both.argmin()])
     _, direction, middle = best
