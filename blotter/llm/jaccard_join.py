@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from blotter.llm.components import connected_components
 from blotter.llm.hashing import WORD_KINDS, mix, pieces, shingles, token_hashes
 from blotter.llm.key_filter import split
-from blotter.llm.tables import cut
+from blotter.llm.tables import cut, free_name
 
 WORDS, PERCENT = 5, 75
 #: A pair at the least similarity has no band in common in 1 of 190,000 cases, at 0.8 in 1 of 10 million.
@@ -170,11 +170,12 @@ def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
     Rows without an id stay.  Only rows that may go are shuffled.
     """
+    key, copy = free_name(docs, "id"), free_name(docs, "copy")
     found = near_copies(docs, words, percent).where("doc_id is not null").groupBy("doc_id").agg(
-        F.count("*").alias("n"), F.max(F.col("component_id") < F.col("doc_id")).alias("copy"))
-    found = cut(found.where("copy or n > 1").select(F.col("doc_id").alias("_id"), "copy"))
-    told = docs.withColumn("_id", F.coalesce("doc_id", F.lit(-1 << 63)))
-    doubtful, others = split(told, "_id", found)
-    joined = doubtful.join(found, "_id", "left")
-    again = joined.where("not copy").dropDuplicates(["_id"])
-    return joined.where("copy is null").select(docs.columns).union(again.select(docs.columns)).union(others.select(docs.columns))
+        F.count("*").alias("n"), F.max(F.col("component_id") < F.col("doc_id")).alias(copy))
+    found = cut(found.where(F.col(copy) | (F.col("n") > 1)).select(F.col("doc_id").alias(key), copy))
+    told = docs.withColumn(key, F.coalesce("doc_id", F.lit(-1 << 63)))
+    doubtful, others = split(told, key, found)
+    joined = doubtful.join(found, key, "left")
+    again = joined.where(~F.col(copy)).dropDuplicates([key])
+    return joined.where(F.col(copy).isNull()).select(docs.columns).union(again.select(docs.columns)).union(others.select(docs.columns))

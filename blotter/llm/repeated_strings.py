@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from blotter.llm.hashing import Polynomial, pieces
 from blotter.llm.key_filter import key_filter, may_hold, split
-from blotter.llm.tables import cut
+from blotter.llm.tables import cut, free_name
 
 LENGTH = 200
 #: Length of the sampled strings.
@@ -181,26 +181,25 @@ def cut_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     spans = cut(repeated_spans(docs, length))
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    names, added = docs.columns, "kept binary, n_bytes long, n_removed long, n_spans long"
+    names, sizes = docs.columns, ["n_bytes", "n_removed", "n_spans"]
+    key, n, listed = (free_name(docs, name) for name in ("key", "size", "spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["_spans"].to_pylist(), strict=True):
+            for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch[listed].to_pylist(), strict=True):
                 text, runs = text or b"", _merged(spans)
                 ends = [0, *(x for run in runs for x in run), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))
                 rows.append((kept, len(text), len(text) - len(kept), len(runs)))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), *(pa.array(c, t) for c, t in zip(columns, (pa.binary(), *[pa.int64()] * 3), strict=True))],
-                                             [*names, "kept", "n_bytes", "n_removed", "n_spans"])
-
-    rest, clean = split(docs.withColumn("_key", F.xxhash64("text")), "_key", spans.select("key"))
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    clean = clean.drop("_key").withColumns({"kept": F.coalesce(F.col("text").cast("binary"), F.lit(b"")), "n_bytes": size, "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long")})
-    rest = rest.withColumn("_size", size)
-    found = spans.select(F.col("key").alias("_key"), F.col("size").alias("_size"), F.col("spans").alias("_spans"))
-    rest = rest.join(found, ["_key", "_size"], "left").select(*names, "_spans")
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [added])
-    return clean.union(rest.mapInArrow(remove, schema))
-
+                                             [*names, "kept", *sizes])
+
+    rest, clean = split(docs.withColumn(key, F.xxhash64("text")), key, spans.select("key"))
+    size, none = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), F.lit(0).cast("long")
+    clean = clean.select(*names, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("kept"), size.alias("n_bytes"),
+                         none.alias("n_removed"), none.alias("n_spans"))
+    found = spans.select(F.col("key").alias(key), F.col("size").alias(n), F.col("spans").alias(listed))
+    rest = rest.withColumn(n, size).join(found, [key, n], "left").select(*names, listed)
+    return clean.union(rest.mapInArrow(remove, T.StructType([*docs.schema, *clean.schema[-4:]])))

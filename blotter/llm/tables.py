@@ -15,3 +15,11 @@ def cut(df: DataFrame) -> DataFrame:
     """Store ``df`` in the shared checkpoint folder and go on from there."""
     work_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
