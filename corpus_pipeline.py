@@ -37,9 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Texts without byte strings of 200 that occur more than once; a letter cut in two becomes a replacement sign."""
-    cleaned = cut_repeated(docs)
+    # The other columns travel as one, so that none is taken for a result.
+    cleaned = cut_repeated(docs.select("text", F.struct([c for c in docs.columns if c != "text"]).alias("row")))
     text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
-    return _with_text(cleaned.withColumn("text", text), docs.columns)
+    return _with_text(cleaned.select("row.*", text.alias("text")), docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
