@@ -77,17 +77,22 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, np.n
         first = last
 
 
-def token_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def token_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of each text, A-Z in lower case, and where each text's tokens begin.
 
     ``kinds`` maps a byte to a class; a token is a run of bytes of one class
-    other than 0, and no token crosses from one text into the next.
+    other than 0, and no token crosses from one text into the next.  A run of more
+    than ``longest`` bytes gives a token for each of its characters.
     """
     kind = kinds[data]
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = kind[1:] != kind[:-1]
     edge[offsets] = True
     cuts = np.flatnonzero(edge)
+    if longest:
+        sizes = np.diff(cuts)
+        edge[:-1] |= np.repeat(sizes > longest, sizes) & ((data & 0xC0) != 0x80)
+        cuts = np.flatnonzero(edge)
     used = kind[cuts[:-1]] != 0
     start, end = cuts[:-1][used], cuts[1:][used]
     sums = WORDS.prefixes(LOWER[data])

@@ -23,8 +23,8 @@ from blotter.llm.tables import cut, free_name
 WORDS, PERCENT = 5, 75
 #: A pair at the least similarity has no band in common in 1 of 190,000 cases, at 0.8 in 1 of 10 million.
 BANDS, ROWS = 32, 4
-#: A family with more documents is compared in pairs of blocks of so many, by as many tasks.
-BLOCK = 2_000
+#: A family with more documents or shingles is compared in pairs of blocks of so many, by as many tasks.
+BLOCK, BLOCK_SHINGLES = 2_000, 1_000_000
 #: Documents in a group of the matrix.
 GROUP = 32
 
@@ -120,8 +120,9 @@ def matrix_links(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
 
 def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """``(a, b)``: documents with the first of their component inside each part of a family."""
-    counted = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = (classes.select("rep", "a", "b").join(families, "rep").join(counted, "family")
+    members = classes.select("rep", "a", "b", "n_shingles").join(families, "rep")
+    counted = members.groupBy("family").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    members = (members.drop("n_shingles").join(counted, "family")
                .withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(F.lit(1))))
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(members, "rep")
 
@@ -156,7 +157,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     """
     profiles = cut(_profiles(docs, words))
     classes = cut(profiles.where("n_shingles > 0 and doc_id is not null").groupBy("a", "b")
-                  .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")))
+                  .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
     families = _families(classes)
     united = connected_components(_links(docs, classes, families, words, percent))
     near = classes.select("a", "b", "rep").join(united.withColumnRenamed("node", "rep"), "rep", "left")

@@ -4,6 +4,9 @@ Each of many hash functions picks the smallest of a text's numbered word runs (a
 run that occurs again counts as a new one) and keeps them in the order of the
 text.  The share of equal picks estimates how much text, in order, two documents
 have in common.
+
+In a stretch without white space that is longer than any usual word, each character
+counts as a word, so scripts without spaces and long codes are told apart by their parts.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from blotter.llm.hashing import WORD_KINDS, mix, pieces, shingles, token_hashes
 
+#: Bytes of the longest word that is taken whole.
+LONGEST = 24
 #: Words in a run, hash functions, and runs that each function picks.
 RUN, FUNCTIONS, PICKED = 2, 64, 2
 U32, U64 = np.uint32, np.uint64
@@ -55,7 +60,7 @@ def fingerprint(words: np.ndarray) -> np.ndarray:
 def fingerprints(texts: pa.Array) -> np.ndarray:
     out = np.zeros((len(texts), FUNCTIONS), U32)
     for first, data, offsets in pieces(texts):
-        words, begins = token_hashes(data, offsets, WORD_KINDS)
+        words, begins = token_hashes(data, offsets, WORD_KINDS, LONGEST)
         for i in range(len(begins) - 1):
             out[first + i] = fingerprint(words[begins[i]:begins[i + 1]])
     return out

@@ -7,48 +7,56 @@ budget then form inside each bucket.
 
 from __future__ import annotations
 
-import numpy as np
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from blotter.llm.tables import cut
 
-#: Lengths are told apart to so many parts of a power of two, which bounds the histogram's size.
-PARTS = 64
 #: A bucket is packed in parts of at least so many batches, of which only the last may be part-filled.
 BATCHES = 50
 
 
-def optimal_boundaries(histogram: dict[int, tuple[int, int]], buckets: int) -> list[int]:
+def optimal_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
     """Upper lengths of at most ``buckets`` buckets with the least padding.
 
-    ``histogram`` maps an upper length to how many texts it covers and their total length.
+    ``histogram`` maps a length to how many texts have it.  With the texts up to some
+    length in the earlier buckets, the cost of the next bucket is a line over its upper
+    length.  The lines' slopes fall, so the lowest one at each length is found in one pass.
     """
-    if not histogram:
-        return []
-    tops = np.array(sorted(histogram), float)
-    counts = np.concatenate([[0], np.cumsum([histogram[int(t)][0] for t in tops])]).astype(float)
-    totals = np.concatenate([[0], np.cumsum([histogram[int(t)][1] for t in tops])]).astype(float)
-    n = len(tops)
-    cost = np.concatenate([[0], np.full(n, np.inf)])
-    back = []
-    for _ in range(min(buckets, n)):
-        nxt, cut_at = np.full(n + 1, np.inf), np.zeros(n + 1, int)
-        nxt[0] = 0
-        for j in range(1, n + 1):
-            padding = cost[:j] + tops[j - 1] * (counts[j] - counts[:j]) - (totals[j] - totals[:j])
-            cut_at[j] = i = int(np.argmin(padding))
-            nxt[j] = padding[i]
-        cost = nxt
+    tops = sorted(histogram)
+    counts = [0, *accumulate(histogram[t] for t in tops)]
+    totals = [0, *accumulate(histogram[t] * t for t in tops)]
+    cost, back = [0], []
+    for _ in range(min(buckets, len(tops))):
+        lines, lowest, after, cut_at = [], 0, [0], [0]
+        for j, top in enumerate(tops, 1):
+            if j <= len(cost):
+                line = (counts[j - 1], cost[j - 1] + totals[j - 1], j - 1)
+                while len(lines) > lowest + 1 and _never_lowest(lines[-2], lines[-1], line):
+                    lines.pop()
+                lines.append(line)
+            while len(lines) > lowest + 1 and lines[lowest + 1][1] - lines[lowest + 1][0] * top <= lines[lowest][1] - lines[lowest][0] * top:
+                lowest += 1
+            below, base, i = lines[lowest]
+            after.append(base - below * top + counts[j] * top - totals[j])
+            cut_at.append(i)
+        cost = after
         back.append(cut_at)
-    j, ends = n, []
+    j, ends = len(tops), []
     for cut_at in reversed(back):
         if j:
-            ends.append(int(tops[j - 1]))
+            ends.append(tops[j - 1])
             j = cut_at[j]
     return ends[::-1]
 
 
+def _never_lowest(first: tuple, middle: tuple, last: tuple) -> bool:
+    """Whether one of the other two lines (fall, start) lies below ``middle`` everywhere."""
+    return (last[1] - first[1]) * (middle[0] - first[0]) <= (middle[1] - first[1]) * (last[0] - first[0])
+
+
 def pack(docs: DataFrame, budget: int = 65_536, buckets: int = 16) -> DataFrame:
     """``(doc_id, n_tokens, bucket_tokens, batch_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -60,13 +68,11 @@ def pack(docs: DataFrame, budget: int = 65_536, buckets: int = 16) -> DataFrame:
     packed as often as they occur.
     """
     lengths = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long").alias("n_tokens"))
-    step = F.pow(2.0, F.greatest(F.lit(0), F.length(F.bin("n_tokens")) - len(f"{PARTS:b}")))
-    lengths = cut(lengths.withColumns({"row": F.monotonically_increasing_id(), "cell": F.ceil(F.col("n_tokens") / step) * step}))
-    counted = lengths.groupBy("cell").agg(F.max("n_tokens"), F.count("*"), F.sum("n_tokens")).collect()
-    histogram = {longest: (n, total) for _, longest, n, total in counted}
+    lengths = cut(lengths.withColumn("row", F.monotonically_increasing_id()))
+    histogram = dict(lengths.groupBy("n_tokens").count().collect())  # a row for each length that occurs, however many texts have it
     slots, below = [], -1
     for end in optimal_boundaries(histogram, buckets) or [0]:
-        texts = sum(n for longest, (n, _) in histogram.items() if below < longest <= end)
+        texts = sum(n for length, n in histogram.items() if below < length <= end)
         held, below = max(1, budget // max(1, end)), end
         slots.append(F.struct(*(F.lit(x).cast("long").alias(name) for name, x in
                                 (("end", end), ("held", held), ("parts", max(1, texts // (held * BATCHES)))))))

@@ -167,7 +167,8 @@ def fit_field(docs: DataFrame) -> Field:
 
     some = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
     ids = some.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
-    rows = some.join(F.broadcast(ids), "doc_id").select("text").mapInArrow(examples, "row array<double>").limit(FIT_TOKENS).collect()
+    rows = some.join(F.broadcast(ids), "doc_id").select("text").mapInArrow(examples, "row array<double>")
+    rows = rows.orderBy(F.xxhash64("row"), "row").limit(FIT_TOKENS).collect()
     n, k = len(_features("0")), OTHER + 1
     prior = np.vstack([np.zeros((n + k, k)), EQUAL_AGREE * np.eye(k)])
     weights = prior.copy()

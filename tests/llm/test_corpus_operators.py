@@ -5,17 +5,20 @@ import os
 import random
 import re
 import struct
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
+from blotter.llm import jaccard_join
 from blotter.llm.bpe import encode
 from blotter.llm.components import connected_components
 from blotter.llm.jaccard_join import near_copies, one_of_each
 from blotter.llm.licenses import LICENSES, find_licenses, known_licenses
-from blotter.llm.order_minhash import with_next
+from blotter.llm.order_minhash import fingerprints, likeness, with_next
 from blotter.llm.packing import optimal_boundaries, pack
 from blotter.llm.personal_data import KINDS, find, fit_field, mask, plain_spans
 from blotter.llm.repeated_strings import cut_repeated
@@ -119,8 +122,19 @@ def test_vectors_of_a_dense_group_link(spark):
 
 
 def test_boundaries_waste_least_padding(spark, texts):
-    lengths = {2: (5, 10), 3: (1, 3), 9: (4, 36), 10: (2, 20)}
-    assert optimal_boundaries(lengths, 2) == [3, 10]
+    assert optimal_boundaries({2: 5, 3: 1, 9: 4, 10: 2}, 2) == [3, 10]
+    assert optimal_boundaries({}, 3) == []
+    rng = random.Random(6)
+    for _ in range(200):
+        lengths = {n: rng.randint(1, 9) for n in rng.sample(range(300), rng.randint(1, 9))}
+        buckets = rng.randint(1, 5)
+
+        def padding(ends):
+            return sum(n * (min(e for e in ends if e >= length) - length) for length, n in lengths.items())
+
+        every = [(*some, max(lengths)) for k in range(buckets) for some in combinations(sorted(lengths)[:-1], k)]
+        found = optimal_boundaries(lengths, buckets)
+        assert len(found) <= buckets and padding(found) == min(map(padding, every))
     rows = pack(docs_of(spark, texts), budget=1000, buckets=3).collect()
     assert len(rows) == len(texts) and all(r.n_tokens <= r.bucket_tokens for r in rows)
     for batch in {r.batch_id for r in rows}:
@@ -207,6 +221,28 @@ def test_fingerprints_follow_the_next_document(spark, texts):
     assert rows[0].fingerprint == rows[1].fingerprint and rows[1].near_next == 1 and rows[2].near_next > 0.8 > rows[3].near_next
 
 
+def test_fingerprints_see_small_changes_without_white_space():
+    """Made-up texts in a script without spaces, and a long code."""
+    rng = random.Random(8)
+    for letters in ("".join(map(chr, range(0x4E00, 0x4F00))), "0123456789abcdef"):
+        text, other = ("".join(rng.choices(letters, k=420)) for _ in range(2))
+        own, changed, far = fingerprints(pa.array([text, text[:200] + "!" + text[201:], other]))
+        assert likeness(own, changed) > 0.9 and likeness(own, far) < 0.3
+
+
+def test_near_copies_of_very_long_texts_are_compared_in_blocks(spark, monkeypatch):
+    """Made-up texts of one family, some of them linked only through others."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 5_000)
+    rng = random.Random(9)
+    base, rows = words(rng, 1000), []
+    for i in range(24):
+        rows.append((i, " ".join(base), None))
+        at = 40 * i
+        base[at:at + 40] = words(rng, 40)
+    got = {r.component_id for r in near_copies(docs_of(spark, rows)).collect()}
+    assert got == {0}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, 60 + i) for i in range(9)] + [(99, 99), (None, 1)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
