@@ -1,7 +1,7 @@
 """The named analyses, each a function from input DataFrames to a result DataFrame.
 
 Modules group them by subject: incidents, date fields, quality, reports,
-ratings, web logs, keyed loads, line ingestion, clustering, approximate
-statistics and forecasting.  Beside many analyses sits a DuckDB SQL text
+ratings, recommendations, web logs, keyed loads, line ingestion, history, places,
+clustering, approximate statistics, prediction and forecasting.  Beside many analyses sits a DuckDB SQL text
 stating the same result, which the tests use as an independent check.
 """
