@@ -2,12 +2,15 @@
 
 Each tree splits the vectors again and again by a random direction, where a bounded
 sample has few vectors; those so close to the split that a link may cross it go to
-both sides.  A group too dense to be split stays one leaf.  Vectors are compared
-exactly within the leaves of all trees, and the links found are united.
+both sides.  A group too dense to be split stays one leaf.  Where the sample is too
+small for the table, large leaves are split again, each by samples of its own.
+Vectors are compared exactly within the leaves of all trees, and the links found
+are united.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +27,8 @@ SPILL = 0.25
 CROWDED, MARGIN = 0.4, 2
 #: Vectors of the sample that a split needs, for their density to show.
 FEWEST = 32
+#: A leaf that is split again is sampled to about so many vectors, and its vectors are dealt to tasks of about ``DEALT``.
+LEAF_SAMPLE, DEALT = 4_000, 20_000
 #: Directions tried for a split, and the shares of the vectors below it.
 TRIED, CUTS = 4, np.linspace(0.3, 0.7, 9)
 #: A leaf with more vectors is compared in pairs of blocks of so many, by as many tasks.
@@ -137,7 +142,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, seed: int = 0) -> DataF
     an id share its component.  A row without an id is linked like any other and
     never kept.
 
-    The trees are fitted to at most ``SAMPLE`` vectors, and every vector is searched.
+    The trees are fitted to at most ``SAMPLE`` vectors, further splits of a leaf to
+    about ``LEAF_SAMPLE`` of its own, and every vector is searched.
     """
     good = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
     key = F.when(good, F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b")))
@@ -156,6 +162,41 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, seed: int = 0) -> DataF
                          component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"))
 
 
+def split_large(placed: DataFrame, spill: float, seed: int = 0) -> DataFrame:
+    """``placed(key, vector, leaf)`` with leaves split until they hold at most about ``2 * LEAF`` vectors or are crowded.
+
+    Each large leaf has a tree of its own, fitted once to a sample of the leaf.
+    """
+    most, schema = LEAF, placed.select("key", "vector", "leaf").schema
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        leaf, count = table["leaf"][0].as_py(), table["n"][0].as_py()
+        sample = _matrix(table["vector"].combine_chunks())
+        tree = grow(sample, max(FEWEST, most * len(sample) // count), spill, np.random.default_rng([seed, leaf % (1 << 64)]))
+        return pa.table({"leaf": [leaf], "n": [count], "tree": pa.array([tree and pickle.dumps(tree)], pa.binary())})
+
+    def split(members: pa.Table, trees: pa.Table) -> pa.Table:
+        members = members.combine_chunks()
+        row, part, _ = leaves(pickle.loads(trees["tree"][0].as_py()), _matrix(members["vector"].combine_chunks()))
+        return members.select(["key", "vector", "leaf"]).take(pa.array(row)).append_column("part", pa.array(part, pa.int64()))
+
+    while True:
+        large = placed.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > 2 * most)
+        sampled = placed.join(large, "leaf").where(F.pmod(F.xxhash64(F.lit("sample"), "key"), F.col("n")) < LEAF_SAMPLE)
+        trees = cut(sampled.select("leaf", "n", "vector").groupBy("leaf").applyInArrow(fit, "leaf long, n long, tree binary")
+                    .where("tree is not null").withColumn("blocks", F.ceil(F.col("n") / DEALT)))
+        if trees.isEmpty():
+            return placed
+        told = placed.join(trees.select("leaf", F.col("blocks").alias("among")), "leaf", "left")
+        members = told.where("among is not null").withColumn("block", F.pmod(F.xxhash64("key"), F.col("among"))).drop("among")
+        trees = trees.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+        parts = members.groupBy("leaf", "block").cogroup(trees.groupBy("leaf", "block")).applyInArrow(
+            split, f"key {schema['key'].dataType.simpleString()}, vector {schema['vector'].dataType.simpleString()}, leaf long, part long")
+        placed = cut(told.where("among is null").select(schema.names).union(
+            parts.select("key", "vector", F.xxhash64("leaf", "part").alias("leaf"))))
+
+
 def _search(classes: DataFrame, count: int, least: float, seed: int) -> DataFrame:
     """``(key, rep, links, root)``, one row for each leaf in which a vector has links."""
     taken = classes.select("key", "vector").orderBy(F.xxhash64("key")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
@@ -182,6 +223,9 @@ def _search(classes: DataFrame, count: int, least: float, seed: int) -> DataFram
 
     kind = classes.schema["vector"].dataType.simpleString()
     placed = classes.mapInArrow(place, f"key struct<a: long, b: long>, rep long, size long, vector {kind}, leaves array<long>")
+    if count > LEAF and FEWEST * count > LEAF * len(taken):
+        parts = split_large(placed.select("key", "vector", F.explode("leaves").alias("leaf")), spill, seed)
+        placed = placed.drop("leaves").join(parts.groupBy("key").agg(F.collect_set("leaf").alias("leaves")), "key")
     placed = placed.withColumn("leaf", F.explode("leaves"))
     large = (placed.groupBy("leaf").count().where(F.col("count") > 2 * BLOCK)
              .select("leaf", F.ceil(F.col("count") / BLOCK).alias("blocks")))

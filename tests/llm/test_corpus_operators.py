@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
-from blotter.llm import jaccard_join
+from blotter.llm import jaccard_join, vector_forest
 from blotter.llm.bpe import encode
 from blotter.llm.components import connected_components
 from blotter.llm.jaccard_join import near_copies, one_of_each
@@ -121,6 +122,27 @@ def test_vectors_of_a_dense_group_link(spark):
     assert {r.component_id for r in got if true[r.vec_id]} == {0}
 
 
+def test_leaves_too_large_for_the_sample_are_split_again(spark, monkeypatch):
+    """Near pairs, and a dense group of distinct near copies, in a table far larger than the sample."""
+    monkeypatch.setattr(vector_forest, "SAMPLE", 200)
+    monkeypatch.setattr(vector_forest, "LEAF", 100)
+    monkeypatch.setattr(vector_forest, "DEALT", 700)
+    rng = np.random.default_rng(5)
+    unit = rng.normal(size=(6_000, 64)) / 8
+    unit[:1000] = unit[1000:2000] + 0.03 * rng.normal(size=(1000, 64))
+    unit[5000:] = 0.92 ** 0.5 * unit[-1] / np.linalg.norm(unit[-1]) + 0.08 ** 0.5 * unit[5000:]
+    unit = (unit / np.linalg.norm(unit, axis=1)[:, None]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<float>")
+    links = np.array([r.n_links for r in sorted(near_vectors(table).collect())])
+    true = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert (links <= true).all() and links[:5000].sum() > 0.99 * true[:5000].sum() > 0
+    assert links[5000:].sum() > 0.99 * true[5000:].sum()
+    whole = table.where("vec_id < 5000").select(F.struct("vec_id").alias("key"), F.col("embedding").alias("vector"), F.lit(7).cast("long").alias("leaf"))
+    parts = vector_forest.split_large(whole, 0.25 * (0.2 / 64) ** 0.5)
+    sizes = [r["count"] for r in parts.groupBy("leaf").count().collect()]
+    assert max(sizes) <= 200 and parts.select("key").distinct().count() == 5000
+
+
 def test_boundaries_waste_least_padding(spark, texts):
     assert optimal_boundaries({2: 5, 3: 1, 9: 4, 10: 2}, 2) == [3, 10]
     assert optimal_boundaries({}, 3) == []
