@@ -19,7 +19,7 @@ import re
 import struct
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 import zstandard
@@ -33,6 +33,8 @@ DICTIONARY_BYTES = 64 << 10
 #: The dictionary of an archive is built from the start of up to so many of its first records.
 SAMPLE_RECORDS, SAMPLE_BYTES = 500, 8 << 10
 REVISIT_FROM = 1000
+#: An archive ends after so many records, because a reader loads whole archives.
+ARCHIVE_RECORDS = 10_000
 
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -76,7 +78,7 @@ def _dictionary(records: list[bytes]) -> bytes:
         return b"".join(sample)[-DICTIONARY_BYTES:]
 
 
-def _archive(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterator[pa.RecordBatch]:
+def _archives(batches: Iterator[pa.RecordBatch], date: str, level: int, most: int) -> Iterator[pa.RecordBatch]:
     def records() -> Iterator[bytes]:
         for batch in batches:
             for page_id, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -84,14 +86,12 @@ def _archive(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterat
 
     def rows() -> Iterator[bytes]:
         rest = records()
-        first = [r for _, r in zip(range(SAMPLE_RECORDS), rest, strict=False)]
-        if not first:
-            return
-        raw = _dictionary(first)
-        yield struct.pack("<II", DICTIONARY_MAGIC, len(raw)) + raw
-        writer = zstandard.ZstdCompressor(level, dict_data=zstandard.ZstdCompressionDict(raw))
-        for record in chain(first, rest):
-            yield writer.compress(record)
+        while first := list(islice(rest, min(SAMPLE_RECORDS, most))):
+            raw = _dictionary(first)
+            yield struct.pack("<II", DICTIONARY_MAGIC, len(raw)) + raw
+            writer = zstandard.ZstdCompressor(level, dict_data=zstandard.ZstdCompressionDict(raw))
+            for record in chain(first, islice(rest, most - len(first))):
+                yield writer.compress(record)
 
     block, size = [], 0
     for row in rows():
@@ -104,15 +104,16 @@ def _archive(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterat
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = REVISIT_FROM,
-                   date: str = "1970-01-01T00:00:00Z", level: int = 3) -> None:
-    """Write one record for each row of ``pages(page_id, url, html)``, one archive for each Spark partition.
+                   date: str = "1970-01-01T00:00:00Z", level: int = 3, most: int = ARCHIVE_RECORDS) -> None:
+    """Write one record for each row of ``pages(page_id, url, html)``, in archives of at most ``most`` records.
 
     A null ``html`` is an empty payload, a null ``url`` becomes ``about:blank``, and
     no pages give no records.  ``date`` is the capture date of all records.
     """
     rows = with_revisits(pages, least_bytes).withColumn("html", F.col("html").cast("binary"))
-    frames = rows.mapInArrow(lambda batches: _archive(batches, date, level), "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("compression", "none").text(folder)
+    frames = rows.mapInArrow(lambda batches: _archives(batches, date, level, most), "frame binary")
+    # A file takes the dictionary and the records that were compressed with it.
+    frames.select(F.col("frame").cast("string")).write.options(compression="none", maxRecordsPerFile=most + 1).text(folder)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

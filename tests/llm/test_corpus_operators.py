@@ -66,6 +66,13 @@ def test_archives_come_back_and_repeat_no_payload(spark, scratch):
             assert reader.read().startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_hold_a_bounded_number_of_records(spark, scratch):
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(23)], "page_id long, url string, html string").coalesce(1)
+    write_archives(pages, f"{scratch}/bounded", most=5)
+    files = spark.read.format("binaryFile").load(f"{scratch}/bounded").where("length > 0")
+    assert files.count() == 5 and sorted(r.page_id for r in read_archives(spark, f"{scratch}/bounded").collect()) == list(range(23))
+
+
 def test_near_copies_match_all_pairs(spark, texts):
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
