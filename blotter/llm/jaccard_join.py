@@ -5,6 +5,10 @@ family, similar documents form groups, and a matrix holds which shingles occur i
 each group.  A document's overlap with a group's union bounds its overlap with
 every member, so only groups that can hold a partner are opened and compared
 exactly.
+
+Loosely similar documents can chain into a family of any size.  Such a family is
+compared in blocks first, and then only where documents share a band and aren't
+united yet.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from blotter.llm.components import connected_components
 from blotter.llm.hashing import WORD_KINDS, mix, pieces, shingles, token_hashes
@@ -21,10 +25,12 @@ from blotter.llm.key_filter import split
 from blotter.llm.tables import cut, free_name
 
 WORDS, PERCENT = 5, 75
-#: A pair at the least similarity has no band in common in 1 of 190,000 cases, at 0.8 in 1 of 10 million.
-BANDS, ROWS = 32, 4
-#: A family with more documents or shingles is compared in pairs of blocks of so many, by as many tasks.
+#: A pair at the least similarity has no band in common in 1 of 37 billion cases.
+BANDS, ROWS = 64, 4
+#: A family with more than twice as many documents or shingles is crowded, and compared in blocks of so many.
 BLOCK, BLOCK_SHINGLES = 2_000, 1_000_000
+#: Documents of a crowded family that every block is compared with.
+HUBS = 8
 #: Documents in a group of the matrix.
 GROUP = 32
 
@@ -74,12 +80,11 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long, bands array<long>")
 
 
-def _families(classes: DataFrame) -> DataFrame:
-    """``(rep, family)`` for sets that share a band with another."""
+def _shared_bands(classes: DataFrame) -> DataFrame:
+    """``(band, rep, low)`` for sets that share a band with another; ``low`` is the smallest of them."""
     banded = classes.select("rep", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high").drop("high")
-    near = banded.join(shared, "band").select(F.col("rep").alias("a"), F.col("low").alias("b"))
-    return cut(connected_components(near).select(F.col("node").alias("rep"), F.col("component").alias("family")))
+    return banded.join(shared, "band")
 
 
 def matrix_links(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
@@ -118,19 +123,19 @@ def matrix_links(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return root
 
 
-def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(a, b)``: documents with the first of their component inside each part of a family."""
-    members = classes.select("rep", "a", "b", "n_shingles").join(families, "rep")
-    counted = members.groupBy("family").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    members = (members.drop("n_shingles").join(counted, "family")
-               .withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(F.lit(1))))
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(members, "rep")
+def _compare(docs: DataFrame, deals: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(a, b)``: documents with the first of their component among those they are compared with.
+
+    ``deals(rep, a, b, deals)`` says where each set goes: for every ``(part, own, first, last)``
+    to the tasks in which its block ``own`` of that part meets the blocks ``first`` to ``last``.
+    """
+    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(deals, "rep")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch["text"], words))
             same = [_digest(s) == d for s, d in zip(found, zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True), strict=True)]
-            rest = batch.select(["rep", "family", "blocks"]).append_column("found", pa.array([s.tobytes() for s in found], pa.binary()))
+            rest = batch.select(["rep", "deals"]).append_column("found", pa.array([s.tobytes() for s in found], pa.binary()))
             yield rest.filter(pa.array(same, pa.bool_()))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -139,11 +144,71 @@ def _links(docs: DataFrame, classes: DataFrame, families: DataFrame, words: int,
         root = matrix_links([np.frombuffer(table["found"][int(i)].as_buffer(), U64) for i in order], percent)
         return pa.table({"a": ids[order], "b": ids[order][root]})
 
-    dealt = texts.mapInArrow(sets, "rep long, family long, blocks long, found binary")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "block", "other")
-    return dealt.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
+    dealt = texts.mapInArrow(sets, f"rep long, deals {deals.schema['deals'].dataType.simpleString()}, found binary")
+    dealt = dealt.select("rep", "found", F.explode("deals").alias("deal")).select("rep", "found", "deal.*")
+    dealt = dealt.withColumn("other", F.explode(F.sequence("first", "last")))
+    dealt = dealt.select("rep", "found", "part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return dealt.groupBy("part", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def _deal(part: str, own: Column, first: Column, last: Column) -> Column:
+    return F.struct(F.col(part).alias("part"), *[c.cast("long").alias(name) for c, name in ((own, "own"), (first, "first"), (last, "last"))])
+
+
+def _blocks(documents: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(documents / BLOCK, shingles / BLOCK_SHINGLES))
+
+
+def _by_family(members: DataFrame, shared: DataFrame) -> DataFrame:
+    """Deals that compare each family whole, or a crowded one block by block, each block with the family's hubs.
+
+    A hub is a document that very many others share a band with.  It joins the near
+    copies of a large group across blocks.
+    """
+    crowded = members.where("blocks > 1").select("family", F.col("rep").alias("low")).distinct()
+    order = Window.partitionBy("family").orderBy(F.desc("n"), "low")
+    hubs = (shared.groupBy("low").agg(F.count("*").alias("n")).join(crowded, "low").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= HUBS).select(F.col("low").alias("rep"), F.lit(True).alias("hub")))
+    hub, block = F.lit(-1), F.pmod(F.xxhash64("rep"), F.col("blocks"))
+    deal = F.when(F.col("hub"), _deal("family", hub, F.lit(0), F.col("blocks") - 1)).otherwise(_deal("family", block, hub, hub))
+    return members.join(hubs, "rep", "left").select("rep", "a", "b", F.array(deal).alias("deals"))
+
+
+def by_band(members: DataFrame, classes: DataFrame, united: DataFrame) -> DataFrame:
+    """Deals that compare the documents of crowded families that share a band and aren't united yet.
+
+    In each band, those outside its largest component meet all others.  So a chain of
+    loosely similar documents is compared in small parts, and a large group of near
+    copies isn't compared in all pairs.
+    """
+    rows = (classes.join(members.where("blocks > 1").select("rep").distinct(), "rep").join(united.withColumnRenamed("node", "rep"), "rep")
+            .select("rep", "a", "b", "n_shingles", "component", F.explode("bands").alias("band")))
+    parts = (rows.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+             .groupBy("band").agg(F.max(F.struct("n", "size", "component")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                  F.count("*").alias("components")).where("components > 1"))
+    parts = parts.select("band", F.col("main.component").alias("main"), (_blocks(F.col("n"), F.col("size")) <= 2).alias("small"),
+                         _blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("loose"),
+                         _blocks(F.col("main.n"), F.col("main.size")).alias("rest"))
+    name, loose, rest, united_there = F.xxhash64("rep"), F.col("loose"), F.col("rest"), F.col("component") == F.col("main")
+    own = F.when(F.col("small"), 0).when(united_there, loose + F.pmod(name, rest)).otherwise(F.pmod(name, loose))
+    last = F.when(F.col("small"), 0).when(united_there, loose - 1).otherwise(loose + rest - 1)
+    return rows.join(parts, "band").groupBy("rep", "a", "b").agg(F.collect_list(_deal("band", own, F.lit(0), last)).alias("deals"))
+
+
+def _united(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(node, component)`` for sets that share a band with another."""
+    shared = _shared_bands(classes)
+    families = cut(connected_components(shared.select(F.col("rep").alias("a"), F.col("low").alias("b")))
+                   .select(F.col("node").alias("rep"), F.col("component").alias("family")))
+    members = classes.select("rep", "a", "b", "n_shingles").join(families, "rep")
+    sizes = members.groupBy("family").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    members = cut(members.join(sizes, "family").withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(F.lit(1))))
+    if members.where("blocks > 1").isEmpty():
+        whole = F.array(_deal("family", F.lit(0), F.lit(0), F.lit(0))).alias("deals")
+        return connected_components(_compare(docs, members.select("rep", "a", "b", whole), words, percent))
+    links = cut(_compare(docs, _by_family(members, shared), words, percent))
+    others = _compare(docs, by_band(members, classes, cut(connected_components(links))), words, percent)
+    return connected_components(links.union(others))
 
 
 def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -158,8 +223,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     profiles = cut(_profiles(docs, words))
     classes = cut(profiles.where("n_shingles > 0 and doc_id is not null").groupBy("a", "b")
                   .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
-    families = _families(classes)
-    united = connected_components(_links(docs, classes, families, words, percent))
+    united = _united(docs, classes, words, percent)
     near = classes.select("a", "b", "rep").join(united.withColumnRenamed("node", "rep"), "rep", "left")
     near = near.select("a", "b", F.coalesce("component", "rep").alias("component"))
     rows = profiles.drop("bands").join(near, ["a", "b"], "left")

@@ -272,6 +272,34 @@ def test_near_copies_of_very_long_texts_are_compared_in_blocks(spark, monkeypatc
     assert got == {0}
 
 
+def test_crowded_families_lose_no_link(spark, monkeypatch):
+    """Made-up texts: a long chain of loosely similar ones, some with a near copy, and two large groups of near copies that the chain touches."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 12)
+    rng = random.Random(3)
+    base, rows, groups = words(rng, 200), [], {}
+
+    def add(group: str, text: list[str]) -> None:
+        groups.setdefault(group, []).append(len(rows))
+        rows.append((len(rows), " ".join(text), None))
+
+    for i in range(120):
+        add(f"chain {i}", base)
+        if i % 7 == 0:
+            add(f"chain {i}", base[:-1] + ["end"])
+        if i in (40, 80):
+            for _ in range(50):
+                at = rng.randrange(200)
+                add(f"chain {i}", base[:at] + words(rng, 1) + base[at + 1:])
+        base = base[80:] + words(rng, 80)
+    dealt = []
+    plain = jaccard_join.by_band
+    monkeypatch.setattr(jaccard_join, "by_band", lambda *args: dealt.append(plain(*args)) or dealt[-1])
+    got = {r.doc_id: r.component_id for r in near_copies(docs_of(spark, rows)).collect()}
+    assert got == {i: members[0] for members in groups.values() for i in members}
+    copies = dealt[0].selectExpr("explode(deals) deal").selectExpr("sum(deal.last - deal.first + 1)").first()[0]
+    assert copies < jaccard_join.BANDS * len(rows)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, 60 + i) for i in range(9)] + [(99, 99), (None, 1)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
