@@ -92,17 +92,20 @@ def _places(texts: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
     return texts.select("key", "text").mapInArrow(run, "key long, size long, name long, around long, first long, last long")
 
 
-def _partly_repeated(texts: DataFrame, mixed: np.ndarray, length: int) -> DataFrame:
+def _partly_repeated(texts: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
     """``(around, low, high)``: runs of long strings that repeat, counted from the start of ``around``.
 
-    Of all places with the same bytes around them one is taken, and each of its
-    long strings is named, sorted and compared with its neighbour.
+    ``mixed(around)`` names the surroundings to look into.  Of all places with the same
+    bytes around them one is taken, and each of its long strings is named, sorted and
+    compared with its neighbour.
     """
+    wanted = key_filter(mixed, "around")
+
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in pieces(batch["text"]):
-                name, first, last, _, around = samples(data, offsets, length)
-                some = np.flatnonzero(may_hold(mixed, name))
+                _, first, last, _, around = samples(data, offsets, length)
+                some = np.flatnonzero(may_hold(wanted, around))
                 some = some[np.unique(around[some], return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(around[some].view(np.int64)), pa.array([data[first[i]:last[i] + length].tobytes() for i in some], pa.binary())], ["around", "bytes"])
@@ -134,7 +137,7 @@ def _partly_repeated(texts: DataFrame, mixed: np.ndarray, length: int) -> DataFr
             yield held.select(["around", "at"])
 
     around = texts.select("text").mapInArrow(surroundings, "around long, bytes binary").groupBy("around").agg(F.first("bytes").alias("bytes"))
-    named = around.mapInArrow(suffixes, "prefix long, around long, at int")
+    named = around.join(mixed, "around", "left_semi").mapInArrow(suffixes, "prefix long, around long, at int")
     ordered = named.repartition("prefix").sortWithinPartitions("prefix")
     found = ordered.mapInArrow(neighbours, "around long, at int").groupBy("around").agg(F.sort_array(F.collect_list("at")).alias("at"))
     runs = F.expr("""filter(transform(at, (x, i) -> struct(x as low, i as i)), s -> s.i = 0 or at[cast(s.i as int) - 1] < s.low - 1)""")
@@ -152,9 +155,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("key"), "text").where(F.octet_length("text") >= length)
     repeated = _sampled(texts, length).groupBy("name").count().where("count > 1")
     places = cut(_places(texts, key_filter(repeated, "name"), length))
-    mixed = places.groupBy("name").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low < high")
-    whole = places.groupBy("around").count().where("count > 1").select("around", F.lit(0).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
-    part = _partly_repeated(texts, key_filter(mixed, "name"), length).join(whole, "around", "left_anti")
+    around = cut(places.groupBy("around").agg(F.first("name").alias("name"), F.count("*").alias("n")))
+    several = around.groupBy("name").count().where("count > 1")
+    mixed = cut(around.join(several, "name", "left_semi").select("around"))  # nothing follows the join in its stage, so that a hot name can be split
+    whole = around.where("n > 1").select("around", F.lit(0).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
+    part = _partly_repeated(texts, mixed, length).join(whole, "around", "left_anti")
     high = F.coalesce(F.col("first") + F.col("high"), "last")
     spans = places.drop("name").join(whole.union(part), "around").select(
         "key", "size", F.struct((F.col("first") + F.col("low")).alias("start"), (high + length).alias("end")).alias("span"))
