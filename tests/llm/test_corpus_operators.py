@@ -14,7 +14,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from blotter.llm import jaccard_join, vector_forest
+from blotter.llm import jaccard_join, repeated_strings, vector_forest
 from blotter.llm.bpe import encode
 from blotter.llm.components import connected_components
 from blotter.llm.jaccard_join import near_copies, one_of_each
@@ -87,7 +87,12 @@ def test_near_copies_match_all_pairs(spark, texts):
     assert kept.columns == ["doc_id", "text", "kept"]
 
 
-def test_repeated_strings_match_brute_force(spark, texts):
+@pytest.mark.parametrize("full", [False, True])
+def test_repeated_strings_match_brute_force(spark, texts, monkeypatch, full):
+    """Also where the filter of keys lets all rows through, as it does once a corpus fills it."""
+    if full:
+        plain = repeated_strings.key_filter
+        monkeypatch.setattr(repeated_strings, "key_filter", lambda *args: plain(*args) | ~np.uint64(0))
     length, data = 200, [(i, (t or "").encode()) for i, t, _ in texts]
     seen = {}
     for _, t in data:
