@@ -6,7 +6,7 @@ partner; the join decides about the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +30,21 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) != 0
 
 
-def split(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows that may have a partner in ``keys``, and the others; both read ``rows`` anew.  ``key`` is never null."""
+def split(rows: DataFrame, key: str, keys: DataFrame, finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None,
+          schema: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows that may have a partner in ``keys``, and the others; both read ``rows`` anew.  ``key`` is never null.
+
+    ``finish`` turns the others into rows of ``schema`` at once.  A second ``mapInArrow``
+    would keep two Python workers in every task, each with batches of its own.
+    """
     bits = rows.sparkSession.sparkContext.broadcast(key_filter(keys, keys.columns[0]))
 
-    def only(wanted: bool) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(may_hold(bits.value, np.asarray(batch[key])) == wanted))
+    def only(batches: Iterator[pa.RecordBatch], wanted: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(bits.value, np.asarray(batch[key])) == wanted))
 
-        return rows.mapInArrow(run, rows.schema)
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = only(batches, False)
+        return finish(rest) if finish else rest
 
-    return only(True), only(False)
+    return rows.mapInArrow(lambda batches: only(batches, True), rows.schema), rows.mapInArrow(others, schema or rows.schema)

@@ -27,6 +27,9 @@ from blotter.llm.tables import cut
 LENGTH = 50
 #: Words of an anchor.
 ANCHOR = 16
+#: Texts are hashed in pieces of about this many bytes, and cut this many at a time, to bound a task's memory.
+PIECE_BYTES = 1 << 18
+ROWS = 256
 BYTES = Polynomial(3)
 
 
@@ -76,7 +79,7 @@ def _blocks(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = np.asarray(batch["doc_id"]), np.asarray(batch["key"])
-            for begin, data, offsets in pieces(batch["text"]):
+            for begin, data, offsets in pieces(batch["text"], PIECE_BYTES):
                 words = Words(data, offsets)
                 anchor, first, last = words.blocks(length, min(ANCHOR, length))
                 text = words.text[first]
@@ -94,7 +97,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys, listed = np.asarray(batch["doc_id"]), np.asarray(batch["key"]), batch["blocks"].to_pylist()
-            for begin, data, offsets in pieces(batch["text"]):
+            for begin, data, offsets in pieces(batch["text"], PIECE_BYTES):
                 words = Words(data, offsets)
                 rows = [(i, b["anchor"], b["first"], b["last"]) for i in range(len(offsets) - 1) for b in listed[begin + i]]
                 text, anchor, first, last = np.array(rows, np.int64).reshape(-1, 4).T
@@ -156,16 +159,16 @@ def cut_shared_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     found = cut(factors(docs.where("doc_id is not null"), length).groupBy("doc_id", "key").agg(
         F.collect_set(F.struct("first", "last")).alias("spans")))
-    some, others = split(docs, "key", found.select("key"))
-    parsed = some.join(found, ["doc_id", "key"], "left").select("doc_id", "text", "spans")
-    parsed = parsed.union(others.select("doc_id", "text", F.lit(None).cast(found.schema["spans"].dataType)))
+    schema = "doc_id long, n_words long, n_removed long, kept string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             texts = batch["text"].cast(pa.binary()).to_pylist()
-            rows = [_without(text or b"", spans, length) for text, spans in zip(texts, batch["spans"].to_pylist(), strict=True)]
-            kept, n, removed = zip(*rows, strict=True) if rows else ((), (), ())
+            listed = batch["spans"].to_pylist() if "spans" in batch.schema.names else [None] * len(texts)
+            kept, n, removed = zip(*(_without(text or b"", spans, length) for text, spans in zip(texts, listed, strict=True)), strict=True)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept"])
 
-    return parsed.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
+    some, others = split(docs, "key", found.select("key"), run, schema)
+    parsed = some.join(found, ["doc_id", "key"], "left").select("doc_id", "text", "spans")
+    return parsed.mapInArrow(run, schema).union(others)

@@ -54,6 +54,20 @@ def test_middles_are_cut_at_words_and_restored(spark):
     assert all(r.n == len(r.back) for r in by_letter)
 
 
+def test_cutting_passages_takes_one_python_worker_a_task(spark):
+    """Chained workers each hold batches of whole texts."""
+    plan = cut_shared_passages(docs_of(spark, [(1, "a b c d"), (2, "a b c e")]), 3)._jdf.queryExecution().executedPlan().toString()
+    above = []
+    for line in plan.splitlines():
+        name = line.lstrip(" :+-")
+        depth = len(line) - len(name)
+        above = [x for x in above if x[0] < depth]
+        if name.startswith(("MapInArrow", "Exchange")):
+            above.append((depth, name.split()[0]))
+            assert [x[1] for x in above[-2:]] != ["MapInArrow", "MapInArrow"], plan
+    assert "MapInArrow" in plan
+
+
 def test_passages_of_earlier_documents_go(spark):
     rng, length = random.Random(2), 20
     vocabulary = ["".join(rng.choices("abcdé", k=rng.randint(1, 6))) for _ in range(400)]
