@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from blotter.llm.hashing import Polynomial, pieces
+from blotter.llm.hashing import Polynomial, mix, pieces
 from blotter.llm.key_filter import key_filter, may_hold, split
 from blotter.llm.tables import cut, free_name
 
@@ -27,6 +27,8 @@ LENGTH = 200
 #: Length of the sampled strings.
 SEED = 72
 BYTES = Polynomial(2)
+#: Texts are sampled in pieces of about this many bytes, so that their hashes stay in the processor's cache.
+PIECE_BYTES = 1 << 18
 U64 = np.uint64
 _PLACE = U64((1 << 24) - 1)
 
@@ -51,26 +53,28 @@ def samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     if len(data) < length:
         return (np.zeros(0, U64),) + (np.zeros(0, np.int64),) * 3 + (np.zeros(0, U64),)
     sums = BYTES.prefixes(data)
-    at = np.arange(len(data) - seed + 1)
-    names = BYTES.spans(sums, at, at + seed)
-    chosen = _least((names & ~_PLACE) | (at.astype(U64) & _PLACE), length - seed + 1)
-    place = np.arange(len(chosen))
-    text = np.searchsorted(offsets, place, "right") - 1
-    inside = place + length <= offsets[text + 1]
+    n = len(data) - seed + 1
+    names = mix((sums[seed:] - sums[:n]) * BYTES.inverses[:n] + U64(seed))
+    chosen = _least((names & ~_PLACE) | (np.arange(n, dtype=U64) & _PLACE), length - seed + 1)
     edge = np.ones(len(chosen) + 1, bool)
-    edge[1:-1] = (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])
-    edge[1:-1] |= inside[1:] != inside[:-1]
+    edge[1:-1] = chosen[1:] != chosen[:-1]
+    ends = offsets[1:] - length + 1  # behind the last long string of each text
+    edge[offsets[offsets < len(edge)]] = True
+    edge[ends[ends > 0]] = True
     cuts = np.flatnonzero(edge)
-    first, last = cuts[:-1][inside[cuts[:-1]]], cuts[1:][inside[cuts[:-1]]] - 1
+    first, last = cuts[:-1], cuts[1:] - 1
+    text = np.searchsorted(offsets, first, "right") - 1
+    inside = first + length <= offsets[text + 1]
+    first, last, text = first[inside], last[inside], text[inside]
     anchor = first + ((chosen[first] - first.astype(U64)) & _PLACE).astype(np.int64)
-    return names[anchor], first, last, text[first], BYTES.spans(sums, first, last + length)
+    return names[anchor], first, last, text, BYTES.spans(sums, first, last + length)
 
 
 def _sampled(texts: DataFrame, length: int) -> DataFrame:
     """The name of every sampled position."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in pieces(batch["text"]):
+            for _, data, offsets in pieces(batch["text"], PIECE_BYTES):
                 yield pa.RecordBatch.from_arrays([pa.array(samples(data, offsets, length)[0].view(np.int64))], ["name"])
 
     return texts.select("text").mapInArrow(run, "name long")
@@ -81,7 +85,7 @@ def _places(texts: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = np.asarray(batch["key"])
-            for begin, data, offsets in pieces(batch["text"]):
+            for begin, data, offsets in pieces(batch["text"], PIECE_BYTES):
                 name, first, last, text, around = samples(data, offsets, length)
                 some = may_hold(repeated, name)
                 first, last, text = first[some], last[some], text[some]
@@ -95,15 +99,16 @@ def _places(texts: DataFrame, repeated: np.ndarray, length: int) -> DataFrame:
 def _partly_repeated(texts: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
     """``(around, low, high)``: runs of long strings that repeat, counted from the start of ``around``.
 
-    ``mixed(around)`` names the surroundings to look into.  Of all places with the same
-    bytes around them one is taken, and each of its long strings is named, sorted and
-    compared with its neighbour.
+    ``mixed(around, key)`` names the surroundings to look into, and a text that holds each.
+    Of all places with the same bytes around them one is taken, and each of its long
+    strings is named, sorted and compared with its neighbour.
     """
-    wanted = key_filter(mixed, "around")
+    wanted, holders = key_filter(mixed, "around"), key_filter(mixed.select("key").distinct(), "key")
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in pieces(batch["text"]):
+            held = batch["text"].filter(pa.array(may_hold(holders, np.asarray(batch["key"]))))
+            for _, data, offsets in pieces(held, PIECE_BYTES):
                 _, first, last, _, around = samples(data, offsets, length)
                 some = np.flatnonzero(may_hold(wanted, around))
                 some = some[np.unique(around[some], return_index=True)[1]]
@@ -112,7 +117,7 @@ def _partly_repeated(texts: DataFrame, mixed: DataFrame, length: int) -> DataFra
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, data, offsets in pieces(batch["bytes"]):
+            for begin, data, offsets in pieces(batch["bytes"], PIECE_BYTES):
                 counts = np.diff(offsets) - length + 1
                 row = np.repeat(np.arange(len(counts)), counts)
                 at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -136,7 +141,7 @@ def _partly_repeated(texts: DataFrame, mixed: DataFrame, length: int) -> DataFra
         if held is not None and equal:
             yield held.select(["around", "at"])
 
-    around = texts.select("text").mapInArrow(surroundings, "around long, bytes binary").groupBy("around").agg(F.first("bytes").alias("bytes"))
+    around = texts.select("key", "text").mapInArrow(surroundings, "around long, bytes binary").groupBy("around").agg(F.first("bytes").alias("bytes"))
     named = around.join(mixed, "around", "left_semi").mapInArrow(suffixes, "prefix long, around long, at int")
     ordered = named.repartition("prefix").sortWithinPartitions("prefix")
     found = ordered.mapInArrow(neighbours, "around long, at int").groupBy("around").agg(F.sort_array(F.collect_list("at")).alias("at"))
@@ -153,11 +158,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     starts and ends of the strings' runs, which may overlap.
     """
     texts = docs.select(F.xxhash64("text").alias("key"), "text").where(F.octet_length("text") >= length)
-    repeated = _sampled(texts, length).groupBy("name").count().where("count > 1")
+    repeated = cut(_sampled(texts, length).groupBy("name").count().where("count > 1").select("name"))
     places = cut(_places(texts, key_filter(repeated, "name"), length))
-    around = cut(places.groupBy("around").agg(F.first("name").alias("name"), F.count("*").alias("n")))
+    around = cut(places.groupBy("around").agg(F.first("name").alias("name"), F.min("key").alias("key"), F.count("*").alias("n")))
     several = around.groupBy("name").count().where("count > 1")
-    mixed = cut(around.join(several, "name", "left_semi").select("around"))  # nothing follows the join in its stage, so that a hot name can be split
+    mixed = cut(around.join(several, "name", "left_semi").select("around", "key"))  # nothing follows the join in its stage, so that a hot name can be split
     whole = around.where("n > 1").select("around", F.lit(0).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
     part = _partly_repeated(texts, mixed, length).join(whole, "around", "left_anti")
     high = F.coalesce(F.col("first") + F.col("high"), "last")

@@ -18,6 +18,7 @@ from blotter.llm import jaccard_join, repeated_strings, vector_forest
 from blotter.llm.bpe import encode
 from blotter.llm.components import connected_components
 from blotter.llm.jaccard_join import near_copies, one_of_each
+from blotter.llm.key_filter import key_filter, may_hold
 from blotter.llm.licenses import LICENSES, find_licenses, known_licenses
 from blotter.llm.order_minhash import fingerprints, likeness, with_next
 from blotter.llm.packing import optimal_boundaries, pack
@@ -106,6 +107,15 @@ def test_repeated_strings_match_brute_force(spark, texts, monkeypatch, full):
     assert sorted(got) == sorted(expected)
 
 
+def test_the_filter_of_keys_grows_with_them(spark):
+    """A filter that fills up lets nearly every row through to the shuffle."""
+    keys = spark.range(3_000_000).select(F.xxhash64("id").alias("key"))
+    bits = key_filter(keys, "key")
+    others = spark.range(3_000_000, 3_100_000).select(F.xxhash64("id").alias("key"))
+    assert may_hold(bits, np.asarray(keys.limit(100_000).toArrow()["key"])).all()
+    assert may_hold(bits, np.asarray(others.toArrow()["key"])).mean() < 0.02
+
+
 def test_vectors_link_at_the_given_cosine(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(300, 16))
