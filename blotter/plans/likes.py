similar_movies: count pairs of movies where they are made

Symptom: similar_movies shuffled far more data than it read, since every pair of movies that a user likes went through the shuffle, in two passes.
Evidence: Over 800,000 ratings, 11.3 million partly summed pairs made up 127 of the 177 MB of shuffle written.
Fix: Movies are dealt into blocks, and all likes of two blocks meet in one task, which counts their pairs itself. Only likes are shuffled, and one pass replaces the two. The number of blocks grows with the number of pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 933 -> 655 s, shuffle 2.76 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 889 -> 512 MB; at 6 GB of input CPU 5770 -> 3447 s, shuffle 23.66 -> 9.20 GB, spill 9.77 -> 6.20 GB, read 0.33 -> 0.33 GB, longest task 133 -> 44 s, peak JVM execution memory of a task 2919 -> 2249 MB; with hot keys, at 1 GB of input CPU 2993 -> 1412 s, shuffle 5.08 -> 0.79 GB, spill 3.13 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 46 -> 6 s, peak JVM execution memory of a task 1250 -> 411 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,8 @@ from blotter.operators.aggregate import latest_by_key
 from blotter.session import work_dir
 
 LIKED, NEIGHBOURS, RECOMMENDED = 4, 10, 10
-#: A user who likes more movies is dealt with in pairs of blocks of so many.
+#: A task counts about ``BLOCK * BLOCK`` pairs of likes.
 BLOCK = 1000
-#: Movies with at least this ratio between their numbers of users are compared first.
-CLOSE = 0.5
 
 
 def latest_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -21,19 +21,24 @@ def latest_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return latest.join(movies.select("movie_id").distinct(), "movie_id", "left_semi").select("user_id", "movie_id", "rating")
 
 
-def _both(likes: DataFrame, wanted: str) -> DataFrame:
-    """``(a, n_a, b, n_b, both)``: users who like both movies of each pair that fulfils ``wanted``; ``a`` has fewer users, or the smaller id.
+def _both(likes: DataFrame, blocks: int) -> DataFrame:
+    """``(a, n_a, b, n_b, both)``: users who like both movies of each pair that any user likes; each pair comes once.
 
-    Every user's likes are dealt into blocks, and each pair of blocks is a join key of
-    its own, so the pairs of a user who likes a great part of the catalog spread over many tasks.
+    Movies are dealt into ``blocks``, and all likes of two blocks meet in one task, which
+    counts their pairs where it makes them: the shuffle holds likes, not pairs.  A like
+    goes only to those blocks in which its user has likes.  A join of the likes with
+    themselves would deal them out by user as well, and the counts would need a shuffle.
     """
-    sides = []
-    for own, other, name in (("i", "j", "a"), ("j", "i", "b")):
-        side = likes.select("user_id", F.col("movie_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bound").alias(f"bound_{name}"),
-                            F.pmod(F.xxhash64("movie_id"), F.col("blocks")).alias(own), "blocks")
-        sides.append(side.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
-    pairs = sides[0].join(sides[1], ["user_id", "i", "j"]).where("(n_a < n_b or n_a = n_b and a < b)").where(wanted)
-    return pairs.groupBy("a", "n_a", "b", "n_b").agg(F.count(F.lit(1)).alias("both"))
+    placed = likes.withColumn("block", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)))
+    others = placed.groupBy("user_id").agg(F.collect_set("block").alias("others"))
+    met = placed.join(others, "user_id").withColumn("other", F.explode("others")).select(
+        "user_id", "movie_id", "n", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    # By range and with spare partitions, each pair of blocks gets one of its own.
+    users = met.repartitionByRange(blocks * (blocks + 1), "i", "j").groupBy("i", "j", "user_id").agg(
+        *[F.collect_list(F.when(F.col("block") == F.col(side), F.struct("movie_id", "n"))).alias(f"in_{side}") for side in ("i", "j")])
+    pairs = users.withColumn("a", F.explode("in_i")).withColumn("b", F.explode("in_j")).where("i < j or a.movie_id < b.movie_id")
+    return pairs.groupBy("i", "j", F.col("a.movie_id").alias("a"), F.col("a.n").alias("n_a"), F.col("b.movie_id").alias("b"), F.col("b.n").alias("n_b")).agg(
+        F.count(F.lit(1)).alias("both")).drop("i", "j")
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -51,19 +56,14 @@ def similar_by_likes(likes: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Each movie's ``k`` most similar ones by the users of ``likes(user_id, movie_id)``, which holds no row twice.
 
     The similarity of two movies is the share of users who like both among those who
-    like at least one, so it is at most the ratio of their numbers of users.  Movies of
-    similar numbers are compared first.  Their k-th best similarity is a bound for the
-    rest: a pair whose ratio stays below the bounds of both movies can't rank and isn't counted.
+    like at least one.
     """
     work_dir(likes.sparkSession)
     sizes = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    blocks = likes.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    sized = likes.join(sizes, "movie_id").join(blocks, "user_id").checkpoint()
-    close = _both(sized.withColumn("bound", F.lit(0.0)), f"n_a >= {CLOSE} * n_b").checkpoint()
-    bounds = _ranked(close, k).where(F.col("rank") == k).select("movie_id", F.col("similarity").alias("bound"))
-    bounded = sized.join(bounds, "movie_id", "left").withColumn("bound", F.coalesce("bound", F.lit(0.0)))
-    far = _both(bounded, f"n_a < {CLOSE} * n_b and n_a / n_b >= least(bound_a, bound_b)")
-    return _ranked(close.union(far), k)
+    sized = likes.join(sizes, "movie_id").checkpoint()
+    users = sized.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = users.agg(F.sum(F.col("n") * (F.col("n") - 1))).first()[0] or 0
+    return _ranked(_both(sized, max(1, ceil(sqrt(pairs) / BLOCK))), k)
 
 
 def similar_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -70,6 +70,23 @@ def test_similar_movies_of_heavy_users(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_likes_not_pairs_are_shuffled_to_count_them(spark):
+    rows = spark.createDataFrame([(1, 1, 1), (1, 2, 1)], "user_id long, movie_id long, n long")
+    after_shuffles = likes._both(rows, 2)._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert "count(1)" in after_shuffles and "explode(in_i" in after_shuffles and "explode(in_j" in after_shuffles
+
+
+def test_likes_with_nulls_repeats_and_later_ratings(spark):
+    """Made-up ratings: user 2 changes their mind, user 3 also has a rating without a value."""
+    movies = spark.createDataFrame([(1,), (2,), (3,), (3,)], "movie_id long")
+    ratings = spark.createDataFrame([(1, 1, 5, 1), (1, 1, 5, 1), (1, 2, 4, 1), (None, 1, 5, 1), (None, 2, 5, 1), (2, 1, 5, 1), (2, 1, 1, 2),
+                                     (3, 9, 5, 1), (3, 1, 5, 1), (3, None, 5, 1), (3, 2, None, 1), (3, 3, 5, 1)],
+                                    "user_id long, movie_id long, rating int, rated_at long")
+    assert sorted(map(tuple, likes.similar_movies(movies, ratings).collect())) == [(1, 1, 2, 0.5), (1, 2, 3, 0.5), (2, 1, 1, 0.5), (3, 1, 1, 0.5)]
+    assert list(map(tuple, likes.movie_recommendations(movies, ratings).collect())) == [(1, 1, 3, 0.5)]
+    assert likes.similar_movies(movies, ratings.where("rating > 5")).collect() == likes.movie_recommendations(movies, ratings.where("rating > 5")).collect() == []
+
+
 def test_later_weeks_change_no_surge(spark, sf01):
     crimes = read_table(spark, sf01, "crimes")
     early = {tuple(r) for r in surges.crime_surges(crimes.where("year < '2008'")).where("week < '2007-06-01'").collect()}
