movie_recommendations: sum and rank a user's scores after one shuffle

Symptom: movie_recommendations shuffled its scores to sum them, shuffled the ratings to leave out rated movies, and then shuffled what was left to rank it.
Evidence: Over 800,000 ratings, these three shuffles wrote 36 of the 84 MB that were left after the pairs of movies were no longer shuffled (217 MB before that).
Fix: The parts of the scores and the rated movies are dealt out together by user. Their sums, the choice of unrated movies and the ranks then need no further shuffle and no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1104 -> 760 s, shuffle 3.28 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 889 -> 512 MB; at 6 GB of input CPU 6021 -> 3811 s, shuffle 27.45 -> 11.48 GB, spill 9.77 -> 6.20 GB, read 0.33 -> 0.33 GB, longest task 120 -> 44 s, peak JVM execution memory of a task 2919 -> 2249 MB; with hot keys, at 1 GB of input CPU 2863 -> 1546 s, shuffle 5.48 -> 1.07 GB, spill 3.14 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 44 -> 6 s, peak JVM execution memory of a task 968 -> 436 MB.

@@ -81,11 +81,14 @@ def movie_recommendations(movies: DataFrame, ratings: DataFrame, k: int = RECOMM
     latest = latest_ratings(movies, ratings).checkpoint()
     likes = latest.where(F.col("rating") >= LIKED).drop("rating")
     near = similar_by_likes(likes).select("movie_id", "similar_id", "similarity")
-    scores = likes.join(near, "movie_id").groupBy("user_id", F.col("similar_id").alias("movie_id")).agg(
-        F.round(F.sum("similarity"), 9).alias("score"))
+    # All that concerns a user meets once: the scores' parts, and the movies that the user rated.
+    parts = likes.join(near, "movie_id").select("user_id", F.col("similar_id").alias("movie_id"), "similarity")
+    parts = parts.union(latest.select("user_id", "movie_id", F.lit(None).cast("double"))).repartition("user_id")
+    scores = parts.groupBy("user_id", "movie_id").agg(
+        F.round(F.sum("similarity"), 9).alias("score"), F.count_if(F.col("similarity").isNull()).alias("rated"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
-    new = scores.where("score > 0").join(latest.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "score")
+    return (scores.where("rated = 0 and score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "movie_id", "score"))
 
 
 _SIMILAR = """

@@ -76,6 +76,12 @@ def test_likes_not_pairs_are_shuffled_to_count_them(spark):
     assert "count(1)" in after_shuffles and "explode(in_i" in after_shuffles and "explode(in_j" in after_shuffles
 
 
+def test_scores_of_a_user_are_summed_and_ranked_after_one_shuffle(spark, sf01):
+    found = likes.movie_recommendations(read_table(spark, sf01, "movies"), read_table(spark, sf01, "movie_ratings"))
+    after_shuffles = found._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert "sum(similarity" in after_shuffles and "Window" in after_shuffles and "Join" not in after_shuffles
+
+
 def test_likes_with_nulls_repeats_and_later_ratings(spark):
     """Made-up ratings: user 2 changes their mind, user 3 also has a rating without a value."""
     movies = spark.createDataFrame([(1,), (2,), (3,), (3,)], "movie_id long")
